@@ -12,13 +12,16 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_SHORT_DECIMAL = r"^-?+[0-9]{1,15}+\.?+[0-9]*+\z"
-_ANY_DECIMAL = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_PLAIN_DECIMAL = r"^-?\d++\.?\d*+\z"
+_ANY_DECIMAL = r"^\p{IsWhite_Space}*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\p{IsWhite_Space}*+\z"
 
 
 def strip(text: ColumnOrName) -> Column:
-    """The text without surrounding Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without surrounding Unicode white space. Most has visible ASCII at both ends and is skipped."""
+    text = as_column(text)
+    octets = text.cast("binary")
+    bare = octets.between(b"!", b"\x7f") & F.substring(octets, -1, 1).between(b"!", b"\x7f")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def has_text(text: ColumnOrName) -> Column:
@@ -28,18 +31,16 @@ def has_text(text: ColumnOrName) -> Column:
 
 def is_placeholder(text: ColumnOrName, *words: str) -> Column:
     """Whether the text is null, blank or one of the upper-case ``words`` in any case."""
-    return F.coalesce(F.upper(strip(text)).isin("", *words), F.lit(True))
+    return F.coalesce(F.upper(F.btrim(text, F.lit(WHITE_SPACE))).isin("", *words), F.lit(True))
 
 
 def to_number(text: ColumnOrName) -> Column:
     """The text as a double if it is a finite ASCII decimal, else null.
 
     A plain cast would also accept ``NaN``, ``12d`` and ``0x1p3``. Nearly all values take the
-    first branch, which needs neither trimming nor a check for overflow.
+    first branch, which needs no trimming.
     """
     text = as_column(text)
-    bare = strip(text)
-    number = bare.try_cast("double")
-    return F.when(text.rlike(_SHORT_DECIMAL), text.try_cast("double")).when(
-        bare.rlike(_ANY_DECIMAL) & (F.abs(number) < float("inf")), number
-    )
+    digits = F.when(text.rlike(_PLAIN_DECIMAL), text).when(text.rlike(_ANY_DECIMAL), F.btrim(text, F.lit(WHITE_SPACE)))
+    # The remainder leaves a finite number as it is, and is NaN for one that overflowed.
+    return F.nanvl(digits.cast("double") % float("inf"), F.lit(None))

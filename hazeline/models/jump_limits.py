@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline import rules
-from hazeline.operators.joins import lookup_join
+from hazeline.operators.joins import fits_broadcast, lookup_join
 from hazeline.operators.sensor_checks import follows_closely
 from hazeline.session import checkpointed
 
@@ -28,6 +28,7 @@ def fit_jump_limits(jumps: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame
     )
     next_limit = LIMIT_IN_RMS * F.sqrt(F.sum(size * size * F.col("jumps")) / F.sum("jumps"))
     fitted = sizes.withColumns({"jump_limit": F.lit(float("inf")), "passes": F.lit(0), "settled": F.lit(False)})
+    few_pollutants = fits_broadcast(fitted.drop("size", "jumps").distinct())
     for _ in range(max_passes):
         limits = checkpointed(
             fitted.where(size <= limit)
@@ -38,7 +39,7 @@ def fit_jump_limits(jumps: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame
                 (F.max(size) <= next_limit).alias("settled"),
             )
         )
-        fitted = lookup_join(sizes, limits, ["pollutant"])
+        fitted = lookup_join(sizes, limits, ["pollutant"], small=few_pollutants)
         if limits.where(~F.col("settled")).isEmpty():
             break
     return fitted.groupBy("pollutant").agg(

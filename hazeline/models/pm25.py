@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.scale import clamp_to_scale
 from hazeline.functions.times import instant
 from hazeline.models.linear import fit_linear
-from hazeline.operators.joins import lookup_join
+from hazeline.operators.joins import fits_broadcast, lookup_join
 from hazeline.session import checkpointed
 
 _GASES = ("no2", "co", "so2")
@@ -27,7 +27,7 @@ def estimate_pm25(hourly: DataFrame, split: datetime) -> DataFrame:
     known = (F.col("hour_ts") < instant(split)) & F.col("pm25").isNotNull()
     ratio = F.try_divide(F.sum("pm25"), F.sum("pm10"))
     network_ratio = rows.where(known).agg(F.coalesce(ratio, F.lit(1.0))).first()[0]
-    stations = (
+    stations = checkpointed(
         rows.where(known)
         .groupBy("station")
         .agg(
@@ -42,7 +42,7 @@ def estimate_pm25(hourly: DataFrame, split: datetime) -> DataFrame:
     for gas in _GASES:
         excess = F.try_divide(F.col(gas) - F.col(f"usual_{gas}"), F.col(gas) + F.col(f"usual_{gas}"))
         features[f"{gas}_excess"] = usual * F.zeroifnull(excess)
-    examples = lookup_join(rows, checkpointed(stations), ["station"], "left").withColumns(features)
+    examples = lookup_join(rows, stations, ["station"], "left", fits_broadcast(stations)).withColumns(features)
     gap = fit_linear(examples.where(known), ["pm10", *features], F.col("pm25") - F.col("pm10"))
     return examples.where(F.col("hour_ts") >= instant(split)).select(
         "station", "hour_ts", "pm10", "pm25", clamp_to_scale(F.col("pm10") + gap).alias("estimated_pm25")

@@ -32,5 +32,6 @@ def cluster_profiles(profiles: DataFrame, kinds: int = KINDS) -> DataFrame:
     vectors = checkpointed(profiles).withColumn("features", array_to_vector("profile"))
     if vectors.isEmpty():
         return vectors.drop("features").withColumn("cluster_no", F.lit(0))
-    model = KMeans(k=kinds, seed=_SEED, maxIter=50, predictionCol="cluster_no").fit(vectors)
+    # The default solver fails when there are fewer distinct profiles than kinds.
+    model = KMeans(k=kinds, seed=_SEED, maxIter=50, solver="row", predictionCol="cluster_no").fit(vectors)
     return model.transform(vectors).drop("features")

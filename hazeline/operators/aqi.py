@@ -19,7 +19,7 @@ from hazeline.functions.scale import category
 STATION_HOUR = ("station", "hour_ts")
 LABELS = ("city", "state")
 POSITION = ("latitude", "longitude")
-TALLY_COLUMNS = (*STATION_HOUR, *LABELS, *POSITION, *rules.SUB_INDEX_COLUMNS, "other_pollutants")
+TALLY_COLUMNS = (*STATION_HOUR, *LABELS, *POSITION, *rules.SUB_INDEX_COLUMNS, "other_pollutants", "others_reporting")
 VERDICT_COLUMNS = ("pollutants_reporting", "aqi", "dominant", "category", "insufficient_reason")
 AQI_COLUMNS = (*STATION_HOUR, *LABELS, *POSITION, *rules.SUB_INDEX_COLUMNS, *VERDICT_COLUMNS)
 
@@ -41,36 +41,43 @@ def sub_index_maxima() -> list[Column]:
     ]
 
 
+def _others(names: Column, count: Column | None = None) -> list[Column]:
+    """The names of the other pollutants and their number. Spark drops the costly list where it goes unused."""
+    count = F.size(names) if count is None else count.cast("int")
+    return [F.sort_array(names).alias("other_pollutants"), count.alias("others_reporting")]
+
+
 def tally_aggregates() -> list[Column]:
     """The tally of a group of readings in a single aggregation, as a stream needs it."""
-    others = F.sort_array(F.collect_set(_other_pollutant())).alias("other_pollutants")
-    return [*_maxima(*LABELS, *POSITION), *sub_index_maxima(), others]
+    return [*_maxima(*LABELS, *POSITION), *sub_index_maxima(), *_others(F.collect_set(_other_pollutant()))]
 
 
 def tally_readings(readings: DataFrame) -> DataFrame:
     """One tally per station and time.
 
     The first aggregation keeps all text in its key. That leaves it only numbers to update, so the
-    bulk of the rows is reduced by generated code, without sorting.
+    bulk of the rows is reduced by generated code, without sorting. A reading of an unknown pollutant
+    enters it a second time, under that name and without labels, so each name comes out just once.
     """
+    unnamed = F.array(F.lit(None).cast("string"))
+    entries = F.when(_other_pollutant().isNull(), unnamed).otherwise(F.array(F.lit(None), "pollutant"))
+    labels = [F.when(F.col("other").isNull(), F.col(name)).alias(name) for name in LABELS]
     return (
-        readings.groupBy("station", F.col("ts").alias("hour_ts"), *LABELS, _other_pollutant().alias("other"))
+        readings.withColumn("other", F.explode(entries))
+        .groupBy("station", F.col("ts").alias("hour_ts"), *labels, "other")
         .agg(*_maxima(*POSITION), *sub_index_maxima())
         .groupBy(*STATION_HOUR)
-        .agg(
-            *_maxima(*LABELS, *POSITION, *rules.SUB_INDEX_COLUMNS),
-            F.sort_array(F.collect_set("other")).alias("other_pollutants"),
-        )
+        .agg(*_maxima(*LABELS, *POSITION, *rules.SUB_INDEX_COLUMNS), *_others(F.collect_list("other"), F.count("other")))
     )
 
 
 def merge_tallies(*tallies: DataFrame) -> DataFrame:
     """One tally per station-hour, as if the readings behind all ``tallies`` had come together."""
-    others = F.sort_array(F.array_distinct(F.flatten(F.collect_set("other_pollutants"))))
+    names = F.array_distinct(F.flatten(F.collect_set("other_pollutants")))
     return (
         reduce(DataFrame.unionByName, (frame.select(*TALLY_COLUMNS) for frame in tallies))
         .groupBy(*STATION_HOUR)
-        .agg(*_maxima(*LABELS, *POSITION, *rules.SUB_INDEX_COLUMNS), others.alias("other_pollutants"))
+        .agg(*_maxima(*LABELS, *POSITION, *rules.SUB_INDEX_COLUMNS), *_others(names))
     )
 
 
@@ -99,17 +106,9 @@ def with_index(frame: DataFrame) -> DataFrame:
 def with_verdict(tallies: DataFrame) -> DataFrame:
     """Add the verdict columns to tallies. Unknown pollutants count as reporting but never set the index."""
     known = [F.col(name).isNotNull().cast("int") for name in rules.SUB_INDEX_COLUMNS]
-    return with_index(tallies.withColumn("pollutants_reporting", reduce(add, known, F.size("other_pollutants"))))
+    return with_index(tallies.withColumn("pollutants_reporting", reduce(add, known, F.col("others_reporting"))))
 
 
 def station_aqi(readings: DataFrame) -> DataFrame:
     """The AQI of every station and time at which it reported. Repeats change nothing."""
     return with_verdict(tally_readings(readings)).select(*AQI_COLUMNS)
-
-
-def feed_clock(hourly: DataFrame) -> Column:
-    """The newest ``hour_ts`` of the network, as a scalar subquery.
-
-    Health is measured by this clock, so that an outage of the whole feed darkens no station.
-    """
-    return hourly.agg(F.max("hour_ts")).scalar()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline import rules
 from hazeline.functions.columns import first_label, percent
 from hazeline.functions.times import HOUR, hour_start
-from hazeline.operators.aqi import STATION_HOUR, station_aqi, sub_index_maxima, with_index
+from hazeline.operators.aqi import LABELS, POSITION, STATION_HOUR, station_aqi, sub_index_maxima, with_index
 from hazeline.operators.keyed import latest_per_key
 from hazeline.operators.sensor_checks import with_stuck
 from hazeline.operators.timeline import Lookback
@@ -43,7 +43,8 @@ def silver_gold_drift(silver: DataFrame, hourly: DataFrame) -> DataFrame:
     def side(frame: DataFrame, name: str) -> DataFrame:
         return frame.select(*STATION_HOUR, F.col("aqi").alias(f"{name}_aqi"), F.lit(True).alias(f"in_{name}"))
 
-    from_silver = station_aqi(silver.withColumnsRenamed({"event_time": "ts", "sub_index_avg": "idx"}))
+    placeless = silver.withColumns(dict.fromkeys((*LABELS, *POSITION), F.lit(None)))
+    from_silver = station_aqi(placeless.withColumnsRenamed({"event_time": "ts", "sub_index_avg": "idx"}))
     difference = first_label(
         [
             (F.col("in_silver").isNull(), "gold_only"),

@@ -7,7 +7,7 @@ from hazeline.functions.columns import evaluated_once
 from hazeline.functions.scale import on_scale
 from hazeline.functions.text import to_number
 from hazeline.functions.times import parse_utc_seconds
-from hazeline.operators.keyed import first_per_key
+from hazeline.operators.keyed import arrival_rank, first_per_key
 from hazeline.rules import ARRIVAL_ORDER, SENSOR
 
 READING_KEY = (*SENSOR, "ts")
@@ -37,14 +37,13 @@ def clean_readings(messages: DataFrame) -> DataFrame:
 
 def dedup_readings(readings: DataFrame) -> DataFrame:
     """The first message of each sensor and time, even if only a later one has a value."""
-    return first_per_key(readings, READING_KEY, ARRIVAL_ORDER)
+    return first_per_key(readings, READING_KEY, readings.columns, arrival_rank())
 
 
 def first_values(readings: DataFrame) -> DataFrame:
     """:func:`dedup_readings` narrowed, before the shuffle, to the sensor, ``hour_ts`` and ``idx``."""
-    narrow = readings.select(*READING_KEY, *ARRIVAL_ORDER, "idx")
-    first_idx = F.min_by("idx", F.struct(*ARRIVAL_ORDER)).alias("idx")
-    return narrow.groupBy(*READING_KEY).agg(first_idx).withColumnRenamed("ts", "hour_ts")
+    firsts = first_per_key(readings, READING_KEY, [*READING_KEY, "idx"], arrival_rank())
+    return firsts.withColumnRenamed("ts", "hour_ts")
 
 
 def sensor_values(readings: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def sensor_values(readings: DataFrame) -> DataFrame:
 
 def conflicting_repeats(readings: DataFrame) -> DataFrame:
     """Readings that were sent with more than one value, a missing value counting as one."""
-    arrival = F.struct(*ARRIVAL_ORDER)
+    arrival = arrival_rank()
     comparable = F.coalesce("idx", F.lit(float("-inf")))
     return (
         readings.select(*READING_KEY, *ARRIVAL_ORDER, "idx")

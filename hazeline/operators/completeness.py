@@ -1,15 +1,20 @@
 """The 16-of-24-hours rule, over windows of 24 hours that end at every whole UTC hour."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline import rules
-from hazeline.functions.times import HOUR, MINUTE, period_no, period_start, shifted
+from hazeline.functions.times import HOUR, MINUTE, hour_start, period_no, period_start, shifted
 from hazeline.operators.keyed import latest_per_key
 
 _WINDOWS_PER_BLOCK = 96
 
 
+def valid_reports(readings: DataFrame) -> DataFrame:
+    """One row per station and ``ts`` at which any of its pollutants has a value."""
+    return readings.where(F.col("idx").isNotNull()).select("station", "ts").distinct()
+
+
 def over_windows(reports: DataFrame, *aggregates: Column, hours: int = rules.COMPLETENESS_HOURS) -> DataFrame:
     """Aggregate the ``reports``, one row per station and ``ts``, by station and ``window_end``.
 
@@ -44,12 +49,33 @@ def completeness(
     readings: DataFrame, hours: int = rules.COMPLETENESS_HOURS, required: int = rules.REQUIRED_HOURS
 ) -> DataFrame:
     """For each station and window with a value, the number of distinct times that have one."""
-    reports = readings.where(F.col("idx").isNotNull()).select("station", "ts").distinct()
-    windows = over_windows(reports, F.sum("reports").cast("int").alias("hours_reported"), hours=hours)
+    windows = over_windows(valid_reports(readings), F.sum("reports").cast("int").alias("hours_reported"), hours=hours)
     return with_rule_verdict(windows, required)
 
 
+def _last_closed_end(clock: Column) -> Column:
+    return hour_start(shifted(clock, -rules.LATENESS_MINUTES * MINUTE))
+
+
 def latest_closed(windows: DataFrame, clock: Column) -> DataFrame:
     """Each station's newest window among those for which late readings have been waited for."""
-    closed = F.col("window_end") <= shifted(clock, -rules.LATENESS_MINUTES * MINUTE)
-    return latest_per_key(windows.where(closed), ["station"], "window_end")
+    return latest_per_key(windows.where(F.col("window_end") <= _last_closed_end(clock)), ["station"], "window_end")
+
+
+def count_latest_closed(reports: DataFrame, clock: Column) -> DataFrame:
+    """:func:`latest_closed` straight from the reports, without computing any other window.
+
+    The window function sees one row per clock hour of a station, so the calendar bounds it.
+    """
+    span = rules.COMPLETENESS_HOURS * HOUR
+    last_hour = F.max("hour").over(Window.partitionBy("station"))
+    counted = (
+        reports.groupBy("station", hour_start("ts").alias("hour"))
+        .count()
+        .where(F.col("hour") < _last_closed_end(clock))
+        .withColumn("window_end", F.least(shifted(last_hour, span), _last_closed_end(clock)))
+        .where(F.col("hour") >= shifted("window_end", -span))
+        .groupBy("station", "window_end")
+        .agg(F.sum("count").cast("int").alias("hours_reported"))
+    )
+    return with_rule_verdict(counted)

@@ -19,11 +19,11 @@ def _listed_sites(locations: DataFrame) -> DataFrame:
     return as_sites(locations.select("location_id", "coordinates.*").where(on_globe()).distinct())
 
 
-def nearest_locations(stations: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add ``location_id`` and ``distance_km`` of the nearest location below 1 km to located stations."""
+def _nearest_locations(stations: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each position of a station with ``location_id`` and ``distance_km`` of the nearest location below 1 km."""
     points = stations.select(*POINT).distinct()
     nearest = nearest_sites(points, _listed_sites(locations), 1, "location_id", SAME_PLACE_KM)
-    return lookup_join(stations, nearest.select(*POINT, "location_id", "distance_km"), POINT, "left")
+    return nearest.select(*POINT, "location_id", "distance_km")
 
 
 def match_stations(stations: DataFrame, locations: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def match_stations(stations: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy(*POINT)
         .agg(F.sum(F.when(F.col("roamer").isNull(), F.col("weight")).otherwise(1)).alias("candidates"))
     )
-    return lookup_join(nearest_locations(stations, locations), counts, POINT, "left").select(
+    matches = _nearest_locations(stations, locations).join(counts, list(POINT))
+    return lookup_join(stations, matches, POINT, "left").select(
         "station", "location_id", "distance_km", F.zeroifnull("candidates").alias("candidates")
     )
 
@@ -74,7 +75,8 @@ def paired_values(values: DataFrame, stations: DataFrame, locations: DataFrame,
 
     Measurements take on their station's name first, so the large join has the time in its key.
     """
-    matches = nearest_locations(checkpointed(stations.select("station", *POINT)), locations)
+    stations = checkpointed(stations.select("station", *POINT))
+    matches = lookup_join(stations, _nearest_locations(stations, locations), POINT)
     other = converted_measurements(measurements).join(matches.select("station", "location_id"), "location_id")
     return values.where(F.col("pollutant").isin("PM2.5", "PM10")).join(other, [*SENSOR, "hour_ts"])
 

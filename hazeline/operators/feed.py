@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.columns import evaluated_once
 from hazeline.functions.times import format_iso, parse_feed_time
 from hazeline.operators.keyed import first_per_key
 from hazeline.operators.messages import envelope_json
@@ -18,26 +17,28 @@ _FETCH_ORDER = ("polled_at", "page_offset", "page_id", "record_no")
 _RECORD_NO_BITS = 20
 
 
-def complete_polls(pages: DataFrame) -> DataFrame:
-    """The pages of those polls in which no fetch failed."""
-    failures = pages.where(F.col("records").isNull()).select("poll_id")
-    return pages.join(failures, "poll_id", "left_anti")
+def _fields_of(pages: DataFrame) -> DataFrame:
+    """The pages with one array per record field, so that Spark reads only the fields a query goes on to use."""
+    arrays = pages.withColumns({name: F.col(f"records.{name}") for name in RECORD_FIELDS}).drop("records")
+    return arrays.withColumn("record_count", F.array_size("pollutant_id"))
 
 
 def snapshot_rows(pages: DataFrame) -> DataFrame:
-    """One row per record of every complete poll, untouched, with its time in UTC as ``event_ts``."""
-    page_columns = ("poll_id", "polled_at", "page_offset")
+    """One row per record, untouched, with its time in UTC as ``event_ts``. A poll with a failed fetch gives none."""
+    pages = _fields_of(pages)
+    failures = pages.where(F.col("record_count").isNull()).select("poll_id")
+    fields = [F.get(name, F.col("record_no")).alias(name) for name in RECORD_FIELDS]
     return (
-        complete_polls(pages)
-        .select("page_id", *page_columns, F.posexplode("records").alias("record_no", "record"))
-        .select("page_id", "record_no", *page_columns, "record.*")
-        .select("*", evaluated_once(parse_feed_time("last_update")).alias("event_ts"))
+        pages.join(failures, "poll_id", "left_anti")
+        .select("*", F.posexplode("pollutant_id").alias("record_no", "_"))
+        .select("page_id", "record_no", "poll_id", "polled_at", "page_offset", *fields)
+        .withColumn("event_ts", parse_feed_time("last_update"))
     )
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
     """The first fetch of each reading among the snapshot rows. Later revisions are left out."""
-    return first_per_key(rows, FINGERPRINT, _FETCH_ORDER)
+    return first_per_key(rows, FINGERPRINT, rows.columns, F.struct(*_FETCH_ORDER))
 
 
 def envelopes(rows: DataFrame, source: str = FEED_SOURCE) -> DataFrame:
@@ -64,12 +65,13 @@ def envelopes(rows: DataFrame, source: str = FEED_SOURCE) -> DataFrame:
 
 def poll_totals(pages: DataFrame) -> DataFrame:
     """One row per poll: its start, its pages, whether it failed and how many records it fetched."""
-    failed = F.bool_or(F.col("records").isNull())
-    return pages.groupBy("poll_id").agg(
+    failed = F.bool_or(F.col("record_count").isNull())
+    polls = _fields_of(pages).groupBy("poll_id")
+    return polls.agg(
         F.min("polled_at").alias("polled_at"),
         F.count("*").alias("page_count"),
         failed.alias("failed"),
-        F.when(failed, 0).otherwise(F.sum(F.array_size("records"))).alias("fetched"),
+        F.when(failed, 0).otherwise(F.sum("record_count")).alias("fetched"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.columns import first_label, percent
+from hazeline.functions.columns import evaluated_once, first_label, percent
 from hazeline.functions.text import has_text, is_placeholder
 from hazeline.functions.times import DAY, HOUR, MICROS_PER_SECOND, micros_between
 from hazeline.operators.feed import snapshot_rows
@@ -68,16 +68,15 @@ def freshness_profile(rows: DataFrame) -> DataFrame:
 
 def freshness_histogram(rows: DataFrame) -> DataFrame:
     """Per poll: its dated records in each of the five age bands, empty bands included."""
-    band = first_label(
-        (_age_micros() < hours * HOUR * MICROS_PER_SECOND, name) for name, hours in AGE_BANDS.items()
-    ).otherwise(OLDEST_BAND)
+    limits = [(F.col("age") < hours * HOUR * MICROS_PER_SECOND, name) for name, hours in AGE_BANDS.items()]
     counts = [
         F.struct(F.lit(name).alias("age_band"), F.count_if(F.col("band") == name).alias("record_count"))
         for name in (*AGE_BANDS, OLDEST_BAND)
     ]
     return (
-        rows.where(F.col("event_ts").isNotNull())
-        .withColumn("band", band)
+        rows.select("poll_id", evaluated_once(_age_micros()).alias("age"))
+        .where(F.col("age").isNotNull())
+        .withColumn("band", first_label(limits).otherwise(OLDEST_BAND))
         .groupBy("poll_id")
         .agg(F.array(*counts).alias("bands"), F.count("*").alias("dated"))
         .select("poll_id", "dated", F.inline("bands"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazeline import rules
 from hazeline.functions.columns import first_label, percent
 from hazeline.functions.times import (
+    DAY,
     HOUR,
     MICROS_PER_SECOND,
     MINUTE,
@@ -19,7 +20,6 @@ from hazeline.functions.times import (
     whole_units_between,
 )
 from hazeline.operators.keyed import latest_per_key
-from hazeline.operators.timeline import with_previous
 from hazeline.session import checkpointed
 
 
@@ -122,18 +122,28 @@ def network_health_hourly(hourly: DataFrame, faults: DataFrame) -> DataFrame:
 
 
 def station_scorecard(hourly: DataFrame, faults: DataFrame) -> DataFrame:
-    """One reliability record per station over its whole history."""
-    opens_hour = ~period_no("prev_hour_ts", HOUR).eqNullSafe(period_no("hour_ts", HOUR))
+    """One reliability record per station over its whole history, summed up day by day."""
+    in_day = Window.partitionBy("station", "day").orderBy("hour_ts")
+    overnight = whole_units_between(F.lag("last_seen").over(Window.partitionBy("station").orderBy("day")), "first_seen", MINUTE)
     presence = checkpointed(
-        with_previous(hourly.select("station", "hour_ts", "aqi"), ["station"], "hour_ts", ["hour_ts"])
-        .groupBy("station")
+        hourly.withColumn("day", period_no("hour_ts", DAY))
+        .withColumn("before", F.lag("hour_ts").over(in_day))
+        .groupBy("station", "day")
         .agg(
             F.min("hour_ts").alias("first_seen"),
             F.max("hour_ts").alias("last_seen"),
             F.count("*").alias("station_hours"),
             F.count("aqi").alias("hours_with_aqi"),
-            F.max(whole_units_between("prev_hour_ts", "hour_ts", MINUTE)).alias("longest_gap_minutes"),
-            F.count_if(opens_hour).alias("hours_present"),
+            F.count_if(~period_no("before", HOUR).eqNullSafe(period_no("hour_ts", HOUR))).alias("hours_present"),
+            F.max(whole_units_between("before", "hour_ts", MINUTE)).alias("gap"),
+        )
+        .withColumn("gap", F.greatest("gap", overnight))
+        .groupBy("station")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            *(F.sum(name).alias(name) for name in ("station_hours", "hours_with_aqi", "hours_present")),
+            F.max("gap").alias("longest_gap_minutes"),
         )
     )
     fault_counts = faults.groupBy("station").agg(

@@ -8,19 +8,29 @@ from pyspark.sql import functions as F
 from hazeline.functions.times import HOUR, MINUTE, period_no, shifted
 from hazeline.session import shuffle_width
 
+BROADCAST_BYTES = 32 * 2**20
+
 _PERIOD_BLOCK = 12 * HOUR
 _REQUESTS_PER_SHARD = 128
 _SHORT_INTERVAL = 8 * MINUTE
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure whether a frame, best a checkpointed one, is small enough to send to every executor."""
+    size = frame.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    return size <= BROADCAST_BYTES
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", small: bool = False
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
-    Adaptive execution broadcasts a lookup that turns out small, and otherwise splits the hot
-    partitions of ``rows``. It only splits when both sides come straight from a shuffle, which a
-    lookup that was just aggregated by the same keys does not; rebalancing it restores that.
+    A lookup that :func:`fits_broadcast` found ``small`` spares ``rows`` the shuffle. Otherwise
+    adaptive execution splits their hot partitions. It only does so when both sides come straight
+    from a shuffle, which a lookup just aggregated by the same keys does not; rebalancing restores that.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    return rows.join(lookup.hint("broadcast" if small else "rebalance"), list(keys), how)
 
 
 def period_join(requests: DataFrame, rows: DataFrame, key: str, time: str) -> DataFrame:

@@ -6,11 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that sorts first by the ``order`` columns. Null keys equal each other."""
-    others = [name for name in frame.columns if name not in keys]
-    winners = frame.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("winner"))
-    return winners.select(*(name if name in keys else f"winner.{name}" for name in frame.columns))
+def arrival_rank() -> Column:
+    """A number that orders messages as the log received them: by ``arrived_at``, then ``message_id``.
+
+    Unlike a struct of the two it has a fixed width, so aggregates over it need no sorting.
+    """
+    return F.expr(f"CAST(unix_micros(arrived_at) AS DECIMAL(19, 0)) * {2**64} + message_id")
+
+
+def first_per_key(frame: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Column) -> DataFrame:
+    """The ``columns`` of each key's first row by ``order``. Null keys equal each other."""
+    others = [name for name in columns if name not in keys]
+    groups = frame.withColumn("_order", order).groupBy(*keys)
+    if len(others) == 1:
+        return groups.agg(F.min_by(others[0], "_order").alias(others[0])).select(*columns)
+    winners = groups.agg(F.min_by(F.struct(*others), "_order").alias("winner"))
+    return winners.select(*(name if name in keys else f"winner.{name}" for name in columns))
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], time: str = "hour_ts") -> DataFrame:

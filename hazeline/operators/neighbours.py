@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline import rules
-from hazeline.operators.joins import lookup_join
+from hazeline.operators.joins import fits_broadcast, lookup_join
 from hazeline.operators.spatial import POINT, as_sites, nearest_sites
+from hazeline.session import checkpointed
 
 NEIGHBOURS = 5
 MIN_WITNESSES = 3
@@ -17,7 +18,7 @@ def nearest_neighbours(stations: DataFrame, count: int = NEIGHBOURS) -> DataFram
     sites = as_sites(stations.select(F.col("station").alias("neighbour"), *POINT))
     # One more than asked for, since a station is among the nearest to its own position.
     around = nearest_sites(stations.select(*POINT).distinct(), sites, count + 1, "neighbour", rules.INDICATIVE_KM)
-    return (
+    return checkpointed(
         lookup_join(stations.select("station", *POINT), around, POINT)
         .where(F.col("neighbour") != F.col("station"))
         .withColumn("turn", F.row_number().over(Window.partitionBy("station").orderBy("nearness")))
@@ -35,7 +36,7 @@ def with_neighbour_median(series: DataFrame, neighbours: DataFrame, value: str)
     alike = [name for name in series.columns if name not in ("station", value)]
     witnesses = series.select(F.col("station").alias("neighbour"), *alike, F.col(value).alias("witnessed"))
     return (
-        lookup_join(series, neighbours, ["station"])
+        lookup_join(series, neighbours, ["station"], small=fits_broadcast(neighbours))
         .join(witnesses, ["neighbour", *alike])
         .groupBy(*series.columns)
         .agg(F.count("*").cast("int").alias("neighbours"), F.median("witnessed").alias("neighbour_median"))

@@ -21,20 +21,20 @@ _LOOKBACKS_PER_SLICE = 4
 
 
 def with_previous(frame: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
-    """Add ``prev_<column>`` from the key's preceding row, however long ago that was.
+    """Add ``prev_<column>`` from the preceding row of the same non-null key, however long ago that was.
 
-    The last row of each day is lent to the next day on which the key has rows.
+    The rows are shuffled once, by key and day. The first row of a day gets its predecessor from a
+    small table of each day's last row, which is read off the same shuffle.
     """
-    rows = frame.withColumn("_day", period_no(time, DAY))
-    next_day = F.lead("_day").over(Window.partitionBy(*keys).orderBy("_day"))
-    lent = latest_per_key(rows, [*keys, "_day"], time).withColumn("_day", next_day).dropna(subset="_day")
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    return (
-        rows.unionByName(lent)
-        .withColumns({f"prev_{name}": F.lag(name).over(in_day) for name in columns})
-        .where(F.col("_day") == period_no(time, DAY))
-        .drop("_day")
-    )
+    day = [*keys, "_day"]
+    rows = frame.withColumn("_day", period_no(time, DAY)).repartition(*day)
+    days = Window.partitionBy(*keys).orderBy("_day")
+    handed_over = latest_per_key(rows, day, time).select(*day, *(F.lag(name).over(days).alias(f"_{name}") for name in columns))
+    in_day = Window.partitionBy(*day).orderBy(time)
+    lagged = rows.withColumns({f"prev_{name}": F.lag(name).over(in_day) for name in (time, *columns)})
+    opens_day = F.col(f"prev_{time}").isNull()
+    previous = [F.when(opens_day, F.col(f"_{name}")).otherwise(F.col(f"prev_{name}")).alias(f"prev_{name}") for name in columns]
+    return lagged.join(handed_over, day, "left").select(*frame.columns, *previous)
 
 
 @dataclass(frozen=True)

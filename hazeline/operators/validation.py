@@ -1,5 +1,7 @@
 """The silver rules: refuse messages without an identity, flag and keep all others."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from hazeline.functions.geo import on_globe
 from hazeline.functions.scale import on_scale
 from hazeline.functions.text import has_text, is_placeholder, strip, to_number
 from hazeline.functions.times import hour_start, parse_iso
-from hazeline.operators.keyed import first_per_key
+from hazeline.operators.keyed import arrival_rank, first_per_key
 from hazeline.operators.messages import archive_messages, decode_log, envelope_json
 
 SILVER_KEY = (*rules.SENSOR, "event_time")
@@ -27,69 +29,77 @@ SILVER_COLUMNS = (
 )
 
 
-def _with_reason(messages: DataFrame, malformed: Column) -> DataFrame:
-    """Add the typed ``identity`` of each message and the ``reason`` to refuse it, if any."""
-    identity = F.struct(
+def _identity() -> Column:
+    return F.struct(
         strip("station").alias("station"),
         strip("pollutant_id").alias("pollutant"),
         parse_iso("event_time").alias("event_time"),
         parse_iso("ingested_at").alias("ingested_at"),
     )
+
+
+def _refusal_reason(malformed: Column) -> Column:
     named = has_text("identity.station") & has_text("identity.pollutant") & has_text("event_time")
     dated = F.col("identity.event_time").isNotNull() & F.col("identity.ingested_at").isNotNull()
-    reason = first_label([(malformed, "bad_json"), (~named, "missing_identity"), (~dated, "bad_time")])
-    return messages.select("*", evaluated_once(identity).alias("identity")).withColumn("reason", reason)
-
-
-def _with_flags(messages: DataFrame) -> DataFrame:
-    """Type the values of each message, blank those that cannot be right and list what was wrong."""
-    numbers = messages.select(
-        *rules.ARRIVAL_ORDER,
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
-        "identity.*",
-        "city",
-        "state",
-        "avg_value",
-        to_number("latitude").alias("latitude"),
-        to_number("longitude").alias("longitude"),
-        to_number("min_value").alias("low"),
-        to_number("max_value").alias("high"),
-        to_number("avg_value").alias("mean"),
-    )
-    low, high, mean = F.col("low"), F.col("high"), F.col("mean")
-    not_reported = is_placeholder("avg_value", "NA")
+    return first_label([(malformed, "bad_json"), (~named, "missing_identity"), (~dated, "bad_time")])
+
+
+def _checked_values() -> list[Column]:
+    """The typed coordinates and sub-indices, blanked where they cannot be right, and the flags that say why.
+
+    Spark parses each number once, in a small method of its own, because it recurs in this one
+    projection. Parsed in an earlier one, all five would land in a method too large to compile well.
+    """
+    north, east, low, high, mean = map(to_number, ("latitude", "longitude", "min_value", "max_value", "avg_value"))
+    placed = on_globe(north, east)
+    not_reported = F.when(mean.isNull(), is_placeholder("avg_value", "NA"))
     findings = {
-        "UNKNOWN_POLLUTANT": ~F.col("pollutant").isin(*rules.POLLUTANT_COLUMNS),
-        "NA": mean.isNull() & not_reported,
-        "UNPARSEABLE": mean.isNull() & ~not_reported,
+        "UNKNOWN_POLLUTANT": ~F.col("identity.pollutant").isin(*rules.POLLUTANT_COLUMNS),
+        "NA": not_reported,
+        "UNPARSEABLE": ~not_reported,
         "OUT_OF_INDEX_RANGE": ~on_scale(mean),
         "MIN_GT_MAX": low > high,
         "AVG_OUT_OF_RANGE": on_scale(mean) & (low <= high) & ~mean.between(low, high),
-        "BAD_COORDINATES": ~on_globe(),
+        "BAD_COORDINATES": ~placed,
     }
     flags = F.array(*(F.when(found, flag).otherwise("") for flag, found in findings.items()))
-    return numbers.withColumns(
-        {
-            "latitude": F.when(on_globe(), F.col("latitude")),
-            "longitude": F.when(on_globe(), F.col("longitude")),
-            "sub_index_min": F.when(low > high, None).otherwise(low),
-            "sub_index_max": F.when(low > high, None).otherwise(high),
-            "sub_index_avg": F.when(on_scale(mean), mean),
-            "quality_flags": F.array_remove(flags, ""),
-        }
-    ).select("message_id", "arrived_at", "reason", "payload", *SILVER_COLUMNS)
+    return [
+        F.when(placed, north).alias("latitude"),
+        F.when(placed, east).alias("longitude"),
+        F.when(low > high, None).otherwise(low).alias("sub_index_min"),
+        F.when(low > high, None).otherwise(high).alias("sub_index_max"),
+        F.when(on_scale(mean), mean).alias("sub_index_avg"),
+        F.array_remove(flags, "").alias("quality_flags"),
+    ]
+
+
+def _screen(messages: DataFrame, malformed: Column, payload: Column) -> DataFrame:
+    return (
+        messages.withColumn("identity", _identity())
+        .withColumn("identity", evaluated_once(F.col("identity")))
+        .withColumn("reason", _refusal_reason(malformed))
+        .select(
+            "message_id",
+            "arrived_at",
+            "reason",
+            F.when(F.col("reason").isNotNull(), payload).alias("payload"),
+            *(f"identity.{name}" for name in SILVER_KEY),
+            "city",
+            "state",
+            *_checked_values(),
+            "identity.ingested_at",
+        )
+    )
 
 
 def screen_log(log: DataFrame) -> DataFrame:
     """Every row of the JSON log, typed and flagged. Refused ones carry a ``reason`` and their ``payload``."""
-    return _with_flags(_with_reason(decode_log(log), malformed=~F.col("well_formed")))
+    return _screen(decode_log(log), ~F.col("well_formed"), F.col("payload"))
 
 
 def screen_archive(archive: DataFrame) -> DataFrame:
     """:func:`screen_log` for the decoded archive. The payloads of refused messages are encoded anew."""
-    screened = _with_reason(archive_messages(archive), malformed=F.lit(False))
-    return _with_flags(screened.withColumn("payload", envelope_json()))
+    return _screen(archive_messages(archive), F.lit(False), envelope_json())
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -102,9 +112,9 @@ def refused(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull()).select("message_id", "arrived_at", "payload", "reason")
 
 
-def silver_readings(screened: DataFrame) -> DataFrame:
-    """The first accepted message of each station, pollutant and instant."""
-    return first_per_key(accepted(screened), SILVER_KEY, rules.ARRIVAL_ORDER).select(*SILVER_COLUMNS)
+def silver_readings(screened: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """The first accepted message of each station, pollutant and instant. Only ``columns`` are shuffled."""
+    return first_per_key(accepted(screened), SILVER_KEY, columns, arrival_rank())
 
 
 def message_counters() -> list[Column]:

@@ -36,7 +36,8 @@ def completeness_late_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_gold_drift(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The station-hours on which silver and gold disagree because they clean and deduplicate differently."""
-    return audits.silver_gold_drift(open_silver(spark, data_dir, lake), open_gold(spark, data_dir, lake).hourly())
+    silver = open_silver(spark, data_dir, lake, "sub_index_avg")
+    return audits.silver_gold_drift(silver, open_gold(spark, data_dir, lake).hourly())
 
 
 def pm_inversion_share(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

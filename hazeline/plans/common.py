@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.messages import archive_messages, log_messages
-from hazeline.operators.validation import screen_archive, silver_readings
+from hazeline.operators.validation import SILVER_KEY, screen_archive, silver_readings
 from hazeline.sources.gold import DerivedGold, Gold, StoredGold
 from hazeline.sources.inputs import read_input, stream_input
 from hazeline.sources.lake import SILVER, Lake
@@ -27,11 +27,12 @@ def logged_readings(spark: SparkSession, data_dir: str, streaming: bool = False)
     return clean_readings(log_messages(read(spark, data_dir, "topic_messages")))
 
 
-def open_silver(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """The silver table stored in ``lake``, or else the one that the archive gives."""
+def open_silver(spark: SparkSession, data_dir: str, lake: Lake | None, *columns: str) -> DataFrame:
+    """The key and ``columns`` of the silver table stored in ``lake``, or else of the one that the archive gives."""
+    wanted = [*SILVER_KEY, *columns]
     if lake:
-        return lake.table(SILVER).read()
-    return silver_readings(screen_archive(read_input(spark, data_dir, "readings_raw")))
+        return lake.table(SILVER).read().select(*wanted)
+    return silver_readings(screen_archive(read_input(spark, data_dir, "readings_raw")), wanted)
 
 
 def open_gold(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> Gold:

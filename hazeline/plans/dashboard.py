@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from hazeline import rules
 from hazeline.functions.times import instant
-from hazeline.operators import history, latest
-from hazeline.operators.completeness import latest_closed
+from hazeline.operators import history, latest, nearest
 from hazeline.plans.common import DEFAULT_AS_OF, open_gold
-from hazeline.session import checkpointed
 from hazeline.sources.gold import Gold
 from hazeline.sources.inputs import read_input
 from hazeline.sources.lake import Lake
@@ -25,9 +23,9 @@ def stations_latest(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Every station's latest AQI, its latest 16-of-24-hours verdict and the pollutants that jumped lately."""
-    gold = open_gold(spark, data_dir, lake)
-    verdicts = latest_closed(gold.completeness(), gold.clock())
-    states = latest.station_states(latest.latest_hours(gold.hourly()), verdicts, _jump_flags(gold, as_of))
+    gold = open_gold(spark, data_dir, lake).with_hours_at_hand()
+    hours = latest.latest_hours(gold.hourly())
+    states = latest.station_states(hours, gold.latest_completeness(), _jump_flags(gold, as_of))
     return states.orderBy(*latest.worst_first())
 
 
@@ -51,8 +49,7 @@ def station_cards(
 
 def latest_completeness(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each station's newest closed completeness window, which shows how old its verdict is."""
-    gold = open_gold(spark, data_dir, lake)
-    return latest_closed(gold.completeness(), gold.clock())
+    return open_gold(spark, data_dir, lake).latest_completeness()
 
 
 def jump_flags(
@@ -82,3 +79,15 @@ def jump_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     """For every jump request, the station's reading-to-reading swings before it."""
     requests = read_input(spark, data_dir, "history_requests")
     return history.jump_history(requests, open_gold(spark, data_dir, lake).jumps())
+
+
+def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of all endpoints that get no answer because their parameters are invalid, and why."""
+    places = read_input(spark, data_dir, "nearest_requests").withColumn("endpoint", F.lit("nearest"))
+    periods = read_input(spark, data_dir, "history_requests")
+    columns = ("endpoint", "request_id", "requested_at")
+    return (
+        places.select(*columns, nearest.refusal_reason().alias("reason"))
+        .unionByName(periods.select(*columns, history.refusal_reason().alias("reason")))
+        .where(F.col("reason").isNotNull())
+    )

@@ -3,11 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.jobs import health_report
 from hazeline.operators import episodes, health, latest
 from hazeline.plans.common import DEFAULT_AS_OF, open_gold
-from hazeline.session import new_work_folder
+from hazeline.session import checkpointed, new_work_folder
 from hazeline.sources.lake import Lake
 
 
@@ -32,8 +33,8 @@ def quality_summary(
 
 def dark_stations(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The stations silent for six hours or more by the feed's own clock."""
-    gold = open_gold(spark, data_dir, lake)
-    return health.dark_stations(health.last_sightings(gold.hourly()), gold.clock())
+    sightings = checkpointed(health.last_sightings(open_gold(spark, data_dir, lake).hourly()).drop("aqi"))
+    return health.dark_stations(sightings, sightings.agg(F.max("last_seen")).scalar())
 
 
 def stuck_now(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -66,9 +66,9 @@ def silver_insert_if_absent(spark: SparkSession, data_dir: str, lake: Lake | Non
 
 def quality_flag_counts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """How often and when each sensor earned each quality flag."""
-    return validation.quality_flag_counts(open_silver(spark, data_dir, lake))
+    return validation.quality_flag_counts(open_silver(spark, data_dir, lake, "quality_flags"))
 
 
 def ingest_latency_approx(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Per hour: the delay from measurement to publication, with approximate percentiles."""
-    return statistics.ingest_latency(open_silver(spark, data_dir, lake))
+    return statistics.ingest_latency(open_silver(spark, data_dir, lake, "ingested_at"))

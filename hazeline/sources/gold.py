@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hazeline import rules
 from hazeline.functions.times import HOUR, MINUTE, shifted
-from hazeline.operators.aqi import AQI_COLUMNS, feed_clock, station_aqi
+from hazeline.operators.aqi import AQI_COLUMNS, station_aqi
 from hazeline.operators.cleaning import sensor_values
-from hazeline.operators.completeness import completeness
+from hazeline.operators.completeness import completeness, count_latest_closed, latest_closed, valid_reports
 from hazeline.operators.sensor_checks import (
     JUMP_COLUMNS,
     STUCK_COLUMNS,
@@ -19,6 +19,7 @@ from hazeline.operators.sensor_checks import (
     with_jumps,
     with_stuck,
 )
+from hazeline.session import checkpointed
 from hazeline.sources.lake import COMPLETENESS, HOURLY_AQI, JUMPS, STUCK, Lake
 
 
@@ -33,6 +34,10 @@ class Gold(ABC):
     def completeness(self) -> DataFrame:
         """The 16-of-24-hours verdict of every station and window."""
 
+    @abstractmethod
+    def latest_completeness(self) -> DataFrame:
+        """Each station's newest closed row of :meth:`completeness`."""
+
     @abstractmethod
     def values(self) -> DataFrame:
         """Every sensor's series of sub-indices."""
@@ -57,9 +62,16 @@ class Gold(ABC):
     def stuck_after(self, moment: Column) -> DataFrame:
         """The rows of :meth:`stuck` later than ``moment``, at the cost of that period only."""
 
+    @abstractmethod
     def clock(self) -> Column:
-        """The newest hour of the whole network."""
-        return feed_clock(self.hourly())
+        """The newest hour of the whole network, as a scalar subquery.
+
+        Health is measured by this clock, so that an outage of the whole feed darkens no station.
+        """
+
+    def with_hours_at_hand(self) -> "Gold":
+        """The same tables, for a report that goes back to the hourly one several times."""
+        return self
 
 
 class DerivedGold(Gold):
@@ -74,6 +86,9 @@ class DerivedGold(Gold):
     def completeness(self) -> DataFrame:
         return completeness(self.readings)
 
+    def latest_completeness(self) -> DataFrame:
+        return count_latest_closed(valid_reports(self.readings), self.clock())
+
     def values(self) -> DataFrame:
         return sensor_values(self.readings)
 
@@ -93,10 +108,34 @@ class DerivedGold(Gold):
     def stuck_after(self, moment: Column) -> DataFrame:
         return self._since(shifted(moment, -rules.STUCK_HOURS * HOUR)).stuck().where(F.col("hour_ts") > moment)
 
+    def clock(self) -> Column:
+        return self.readings.agg(F.max("ts")).scalar()
+
+    def with_hours_at_hand(self) -> Gold:
+        return _CheckpointedHours(self.readings)
+
     def _since(self, moment: Column) -> "DerivedGold":
         return DerivedGold(self.readings.where(F.col("ts") >= moment))
 
 
+class _CheckpointedHours(DerivedGold):
+    """Computes the hourly table once, and answers from it what would otherwise scan the readings again."""
+
+    def __init__(self, readings: DataFrame):
+        super().__init__(readings)
+        self._hourly = checkpointed(super().hourly())
+
+    def hourly(self) -> DataFrame:
+        return self._hourly
+
+    def latest_completeness(self) -> DataFrame:
+        reports = self._hourly.where(F.col("pollutants_reporting") > 0).withColumnRenamed("hour_ts", "ts")
+        return count_latest_closed(reports, self.clock())
+
+    def clock(self) -> Column:
+        return self._hourly.agg(F.max("hour_ts")).scalar()
+
+
 class StoredGold(Gold):
     """The gold tables as the jobs left them in a lake."""
 
@@ -109,6 +148,9 @@ class StoredGold(Gold):
     def completeness(self) -> DataFrame:
         return self.lake.table(COMPLETENESS).read().select("station", "window_end", "hours_reported", "meets_16h_rule")
 
+    def latest_completeness(self) -> DataFrame:
+        return latest_closed(self.completeness(), self.clock())
+
     def values(self) -> DataFrame:
         return self.stuck().select(*VALUE_COLUMNS)
 
@@ -128,5 +170,8 @@ class StoredGold(Gold):
     def stuck_after(self, moment: Column) -> DataFrame:
         return self._after(STUCK, moment).select(*STUCK_COLUMNS)
 
+    def clock(self) -> Column:
+        return self.hourly().agg(F.max("hour_ts")).scalar()
+
     def _after(self, name: str, moment: Column) -> DataFrame:
         return self.lake.table(name).read_between(moment).where(F.col("hour_ts") > moment)

@@ -2,12 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.sources.schemas import INPUT_TABLES
+from hazeline.sources.schemas import INPUT_TABLES, LOG
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _spread_payloads(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Spread a JSON log over all cores if its files are too few and small to occupy them.
+
+    JSON compresses well and decodes slowly, so its size on disk understates the work. A log of any
+    real size has more splits than there are cores, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if INPUT_TABLES[name] != LOG or _scan(rows.sparkSession, data_dir, name).rdd.getNumPartitions() * 2 >= cores:
+        return rows
+    return rows.repartition(cores, "message_id")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread_payloads(_scan(spark, data_dir, name), data_dir, name)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -20,4 +36,4 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a plain path only if it is a folder; a pattern may match a single file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread_payloads(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)

@@ -89,17 +89,19 @@ class KeyedTable:
             wanted &= (F.col("day") <= _day(end)) & (moment <= end)
         return self._current(self._live(), wanted)
 
-    def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the clock hours in which ``rows`` lie, and so all that can share a key with them.
+    def read_alongside(self, rows: DataFrame, margin_hours: int = 0) -> DataFrame:
+        """The current rows of the clock hours in which ``rows`` lie, and of ``margin_hours`` around them.
 
-        Only the list of those hours is collected, and only their days are opened.
+        These include all that share a key with ``rows``. Only the list of hours is collected, and
+        only their days are opened.
         """
         commits = self._live()
         if not commits or self.layout.time is None:
             return self._current(commits)
         hour = period_no(self.layout.time, HOUR)
         touched = {row[0] for row in rows.select(hour).distinct().collect()}
-        hours = sorted(touched - {None})
+        steps = range(-margin_hours, margin_hours + 1)
+        hours = sorted({number + step for number in touched - {None} for step in steps})
         undated = F.col("day").isNull() & F.lit(None in touched)
         in_days = F.unix_date("day").isin(sorted({number * HOUR // DAY for number in hours}))
         return self._current(commits, (in_days | undated) & (hour.isin(hours) | undated))

@@ -27,7 +27,7 @@ _PLACE = "city string, state string, latitude double, longitude double"
 _SUB_INDICES = ", ".join(f"{name} double" for name in SUB_INDEX_COLUMNS)
 _STATION_HOUR = (
     f"station string, hour_ts timestamp, {_PLACE}, {_SUB_INDICES}, pollutants_reporting int, aqi int, "
-    "dominant string, category string, insufficient_reason string, other_pollutants array<string>"
+    "dominant string, category string, insufficient_reason string, other_pollutants array<string>, others_reporting int"
 )
 _READING = "station string, pollutant string, hour_ts timestamp"
 _READING_KEY = ("station", "pollutant", "hour_ts")

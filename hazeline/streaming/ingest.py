@@ -1,4 +1,4 @@
-"""The two ingestion streams: polled pages into the raw log, and the log into the silver table."""
+"""The ingestion streams: polled pages into the raw log, and the log into the silver table."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.jobs.ingest import IngestCounts, PollCounts, ingest_messages, publish_polls
+from hazeline.sources.kafka import Topic
 from hazeline.sources.lake import RAW_LOG, SILVER, Lake
 from hazeline.streaming.runner import log_counts, start_job
 
@@ -19,6 +20,11 @@ def start_feed_publisher(
     return start_job(RAW_LOG, pages, lake, lambda batch: report(publish_polls(batch, lake)), every_seconds)
 
 
+def start_log_forwarder(topic: Topic, lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
+    """Send everything that is published to the lake's raw log on to a Kafka topic."""
+    return start_job(f"{RAW_LOG}_to_{topic.name}", lake.table(RAW_LOG).read_stream(), lake, topic.send, every_seconds)
+
+
 def start_silver_ingest(
     log: DataFrame, lake: Lake, every_seconds: int | None = None, report: Callable[[IngestCounts], None] = log_counts
 ) -> StreamingQuery:
