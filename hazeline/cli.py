@@ -56,6 +56,10 @@ def _run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     rebuild_gold(archived_readings(spark, args.data), lake)
 
 
+def _run_import_directory(spark: SparkSession, args: argparse.Namespace) -> None:
+    landing.directory_locations(spark, args.landed).write.parquet(f"{args.data}/directory_locations.parquet")
+
+
 def _interval(args: argparse.Namespace) -> int | None:
     return None if args.once else args.every
 
@@ -139,7 +143,8 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
             if option.name == "lake":
                 command.add_argument(flag, help="use the stored tables of this lake")
             elif isinstance(default, tuple):
-                command.add_argument(flag, default=default, type=type(default[0]), nargs="+", help="default: %(default)s")
+                parse = type(default[0])
+                command.add_argument(flag, default=default, type=parse, nargs="+", help="default: %(default)s")
             else:
                 parse = datetime.fromisoformat if isinstance(default, datetime) else type(default)
                 command.add_argument(flag, default=default, type=parse, help="default: %(default)s")
@@ -176,6 +181,11 @@ def build_parser() -> argparse.ArgumentParser:
     _add_queries(commands.add_parser("query", help="run a query and show or save its result"))
     _add_streams(commands.add_parser("stream", help="keep tables of the lake current"))
 
+    directory = commands.add_parser("import-directory", help="turn the second provider's JSON into an input table")
+    directory.set_defaults(run=_run_import_directory)
+    directory.add_argument("--landed", required=True, help="the folder of the saved JSON responses")
+    directory.add_argument("--data", required=True, help="a data folder that has no directory_locations yet")
+
     backfill = lake_command("backfill", _run_backfill, "rebuild the silver and gold tables from the archive")
     backfill.add_argument("--data", required=True, help="the folder of the input tables")
 

@@ -68,9 +68,10 @@ def anomaly_scores(faults: DataFrame, neighbours: DataFrame, alarm_score: float
     shifts = checkpointed(_shifts(_sensor_days(faults)))
     regional = with_neighbour_median(shifts.select(*_SENSOR_DAY, "trait", "shift"), neighbours, "shift").drop("shift")
     witnessed = F.zeroifnull("neighbours") >= MIN_WITNESSES
+    weather = F.when(witnessed, F.col("neighbour_median")).otherwise(0)
     residuals = checkpointed(
         shifts.join(regional, [*_SENSOR_DAY, "trait"], "left").withColumns(
-            {"witnessed": witnessed, "residual": F.col("shift") - F.when(witnessed, F.col("neighbour_median")).otherwise(0)}
+            {"witnessed": witnessed, "residual": F.col("shift") - weather}
         )
     )
     # Without witnesses the weather stays in the residual, so those days have a spread of their own.

@@ -50,7 +50,8 @@ def forecast_aqi(hourly: DataFrame, split: datetime) -> DataFrame:
     """Learn from the rows before ``split`` and forecast from every later one, beside what really came."""
     series = checkpointed(hourly.where(F.col("aqi").isNotNull()).select("station", "hour_ts", "aqi"))
     outcomes = series.select("station", F.col("hour_ts").alias("target_ts"), F.col("aqi").alias("actual_aqi"))
-    timed = series.withColumns({"hour": period_no("hour_ts", HOUR), "target_ts": shifted("hour_ts", HORIZON_HOURS * HOUR)})
+    target_ts = shifted("hour_ts", HORIZON_HOURS * HOUR)
+    timed = series.withColumns({"hour": period_no("hour_ts", HOUR), "target_ts": target_ts})
     memory = _station_memory(timed)
     features = memory.drop("station", "hour").columns
     examples = checkpointed(
@@ -61,5 +62,5 @@ def forecast_aqi(hourly: DataFrame, split: datetime) -> DataFrame:
     training = examples.where(F.col("actual_aqi").isNotNull() & (F.col("target_ts") < instant(split)))
     change = fit_linear(training, features, F.col("actual_aqi") - F.col("aqi"))
     return examples.where(F.col("hour_ts") >= instant(split)).select(
-        "station", "hour_ts", "aqi", "target_ts", "actual_aqi", clamp_to_scale(F.col("aqi") + change).alias("predicted_aqi")
+        *series.columns, "target_ts", "actual_aqi", clamp_to_scale(F.col("aqi") + change).alias("predicted_aqi")
     )

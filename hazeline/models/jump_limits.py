@@ -24,7 +24,9 @@ def fit_jump_limits(jumps: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame
     """
     size, limit = F.col("size"), F.col("jump_limit")
     sizes = checkpointed(
-        jumps.where(follows_closely()).groupBy("pollutant", F.abs("jump").alias("size")).agg(F.count("*").alias("jumps"))
+        jumps.where(follows_closely())
+        .groupBy("pollutant", F.abs("jump").alias("size"))
+        .agg(F.count("*").alias("jumps"))
     )
     next_limit = LIMIT_IN_RMS * F.sqrt(F.sum(size * size * F.col("jumps")) / F.sum("jumps"))
     fitted = sizes.withColumns({"jump_limit": F.lit(float("inf")), "passes": F.lit(0), "settled": F.lit(False)})

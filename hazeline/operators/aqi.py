@@ -67,7 +67,10 @@ def tally_readings(readings: DataFrame) -> DataFrame:
         .groupBy("station", F.col("ts").alias("hour_ts"), *labels, "other")
         .agg(*_maxima(*POSITION), *sub_index_maxima())
         .groupBy(*STATION_HOUR)
-        .agg(*_maxima(*LABELS, *POSITION, *rules.SUB_INDEX_COLUMNS), *_others(F.collect_list("other"), F.count("other")))
+        .agg(
+            *_maxima(*LABELS, *POSITION, *rules.SUB_INDEX_COLUMNS),
+            *_others(F.collect_list("other"), F.count("other")),
+        )
     )
 
 

@@ -110,9 +110,8 @@ def trusted_aqi(hourly: DataFrame, faults: DataFrame) -> DataFrame:
     )
     day = Lookback(["station"], "hour_ts", rules.COMPLETENESS_HOURS * HOUR)
     published = hourly.select(*STATION_HOUR, F.col("aqi").alias("published_aqi"))
-    rated = with_index(
-        published.join(sound, list(STATION_HOUR), "left").withColumn("pollutants_reporting", F.zeroifnull("sound_readings"))
-    )
+    joined = published.join(sound, list(STATION_HOUR), "left")
+    rated = with_index(joined.withColumn("pollutants_reporting", F.zeroifnull("sound_readings")))
     hours_reported = day.trailing_count(F.col("sound_readings"), include_start=False).cast("int")
     too_few_hours = F.when(F.col("hours_reported") < rules.REQUIRED_HOURS, rules.TOO_FEW_HOURS)
     trusted = F.col("withheld_reason").isNull()

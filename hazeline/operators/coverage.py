@@ -5,27 +5,32 @@ from pyspark.sql import functions as F
 
 from hazeline import rules
 from hazeline.functions.columns import percent
-from hazeline.functions.geo import CONFIDENCE_NOTES, NOT_COVERED, confidence
+from hazeline.functions.geo import CONFIDENCE_NOTES, NOT_COVERED, confidence, on_globe
 from hazeline.operators.graph import component_roots
 from hazeline.operators.joins import lookup_join
-from hazeline.operators.nearest import demand_points
-from hazeline.operators.spatial import POINT, SITE, as_sites, weight_within, with_cube
+from hazeline.operators.spatial import POINT, SITE, as_sites, nearest_sites, weight_within, with_cube
 from hazeline.session import checkpointed
 
 SITE_GRID_DEGREES = 0.25
 _PICKS_SCHEMA = "pick_no int, latitude double, longitude double, newly_covered bigint, still_uncovered bigint"
 
 
+def _demand_points(requests: DataFrame, live: DataFrame) -> DataFrame:
+    """Each valid position asked about, its ``requests`` and ``distance_km`` to the station that covers it, if any."""
+    points = requests.where(on_globe()).groupBy(*POINT).agg(F.count("*").alias("requests"))
+    found = nearest_sites(points, as_sites(live.select("station", *POINT)), 1, "station", rules.INDICATIVE_KM)
+    return points.join(found.select(*POINT, "distance_km"), list(POINT), "left")
+
+
 def coverage_gaps(requests: DataFrame, live: DataFrame) -> DataFrame:
     """Per one-degree cell, the requests by the confidence label of their nearest ``live`` station."""
     label = F.coalesce(confidence("distance_km"), F.lit(NOT_COVERED))
     return (
-        demand_points(requests, live, rules.INDICATIVE_KM)
-        .withColumn("label", label)
+        _demand_points(requests, live)
         .groupBy(*(F.floor(name).cast("int").alias(f"cell_{name}") for name in POINT))
         .agg(
             F.sum("requests").alias("requests"),
-            *(F.sum(F.when(F.col("label") == name, F.col("requests")).otherwise(0)).alias(name) for name in CONFIDENCE_NOTES),
+            *(F.sum(F.when(label == name, F.col("requests")).otherwise(0)).alias(name) for name in CONFIDENCE_NOTES),
         )
         .withColumn("not_covered_pct", percent(NOT_COVERED, "requests"))
     )
@@ -57,9 +62,7 @@ def new_monitor_sites(requests: DataFrame, live: DataFrame, monitors: int) -> Da
     Candidates lie on a grid, so only a few are in range of any request. Requests with the same
     candidates in range are summed once, and every pick is one aggregation over those sums.
     """
-    uncovered = checkpointed(
-        demand_points(requests, live, rules.INDICATIVE_KM).where(F.col("distance_km").isNull()).drop("distance_km")
-    )
+    uncovered = checkpointed(_demand_points(requests, live).where(F.col("distance_km").isNull()).drop("distance_km"))
     on_grid = [(F.floor(F.col(name) / SITE_GRID_DEGREES) * SITE_GRID_DEGREES).alias(name) for name in POINT]
     candidates = uncovered.select(*on_grid).distinct().withColumns({"site": F.struct(*POINT), "weight": F.lit(1)})
     demand = checkpointed(

@@ -56,7 +56,7 @@ def converted_measurements(measurements: DataFrame) -> DataFrame:
         & (F.col("units") == MASS_UNITS)
         & F.col("concentration").between(0, MAX_CONCENTRATION)
     )
-    converted = F.when(is_fine, sub_index("greatest", PM25_BREAKPOINTS)).otherwise(sub_index("greatest", PM10_BREAKPOINTS))
+    fine, coarse = sub_index("greatest", PM25_BREAKPOINTS), sub_index("greatest", PM10_BREAKPOINTS)
     return (
         measurements.where(usable)
         .groupBy("location_id", "parameter_name", "measured_at")
@@ -65,7 +65,7 @@ def converted_measurements(measurements: DataFrame) -> DataFrame:
             "location_id",
             F.when(is_fine, "PM2.5").otherwise("PM10").alias("pollutant"),
             F.col("measured_at").alias("hour_ts"),
-            converted.alias("other_idx"),
+            F.when(is_fine, fine).otherwise(coarse).alias("other_idx"),
         )
     )
 

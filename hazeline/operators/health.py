@@ -124,7 +124,8 @@ def network_health_hourly(hourly: DataFrame, faults: DataFrame) -> DataFrame:
 def station_scorecard(hourly: DataFrame, faults: DataFrame) -> DataFrame:
     """One reliability record per station over its whole history, summed up day by day."""
     in_day = Window.partitionBy("station", "day").orderBy("hour_ts")
-    overnight = whole_units_between(F.lag("last_seen").over(Window.partitionBy("station").orderBy("day")), "first_seen", MINUTE)
+    days = Window.partitionBy("station").orderBy("day")
+    overnight = whole_units_between(F.lag("last_seen").over(days), "first_seen", MINUTE)
     presence = checkpointed(
         hourly.withColumn("day", period_no("hour_ts", DAY))
         .withColumn("before", F.lag("hour_ts").over(in_day))

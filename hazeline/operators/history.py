@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import first_label
 from hazeline.functions.times import HOUR, shifted
 from hazeline.operators.joins import period_join
 from hazeline.operators.sensor_checks import JUMP_COLUMNS
 from hazeline.rules import SUB_INDEX_COLUMNS
 
+HISTORY_ENDPOINT = "history"
+JUMPS_ENDPOINT = "jumps"
 DEFAULT_HOURS = 48
 MAX_HOURS = 336
 
@@ -25,7 +28,8 @@ _HISTORY_COLUMNS = (
 
 def refusal_reason() -> Column:
     """Why a request cannot be answered, or null."""
-    return F.when(~F.col("window_hours").between(1, MAX_HOURS), "bad_window")
+    unknown = ~F.col("endpoint").isin(HISTORY_ENDPOINT, JUMPS_ENDPOINT)
+    return first_label([(unknown, "unknown_endpoint"), (~F.col("window_hours").between(1, MAX_HOURS), "bad_window")])
 
 
 def _answer(requests: DataFrame, endpoint: str, rows: DataFrame) -> DataFrame:
@@ -41,9 +45,9 @@ def _answer(requests: DataFrame, endpoint: str, rows: DataFrame) -> DataFrame:
 
 def station_history(requests: DataFrame, hourly: DataFrame) -> DataFrame:
     """For each ``history`` request, the station's hourly rows in the hours before it."""
-    return _answer(requests, "history", hourly.select(*_HISTORY_COLUMNS))
+    return _answer(requests, HISTORY_ENDPOINT, hourly.select(*_HISTORY_COLUMNS))
 
 
 def jump_history(requests: DataFrame, jumps: DataFrame) -> DataFrame:
     """For each ``jumps`` request, the station's swings in the hours before it, flagged or not."""
-    return _answer(requests, "jumps", jumps.select(*JUMP_COLUMNS))
+    return _answer(requests, JUMPS_ENDPOINT, jumps.select(*JUMP_COLUMNS))

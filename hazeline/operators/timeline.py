@@ -29,11 +29,14 @@ def with_previous(frame: DataFrame, keys: Sequence[str], time: str, columns: Seq
     day = [*keys, "_day"]
     rows = frame.withColumn("_day", period_no(time, DAY)).repartition(*day)
     days = Window.partitionBy(*keys).orderBy("_day")
-    handed_over = latest_per_key(rows, day, time).select(*day, *(F.lag(name).over(days).alias(f"_{name}") for name in columns))
+    from_day_before = [F.lag(name).over(days).alias(f"_{name}") for name in columns]
+    handed_over = latest_per_key(rows, day, time).select(*day, *from_day_before)
     in_day = Window.partitionBy(*day).orderBy(time)
     lagged = rows.withColumns({f"prev_{name}": F.lag(name).over(in_day) for name in (time, *columns)})
     opens_day = F.col(f"prev_{time}").isNull()
-    previous = [F.when(opens_day, F.col(f"_{name}")).otherwise(F.col(f"prev_{name}")).alias(f"prev_{name}") for name in columns]
+    previous = [
+        F.when(opens_day, F.col(f"_{name}")).otherwise(F.col(f"prev_{name}")).alias(f"prev_{name}") for name in columns
+    ]
     return lagged.join(handed_over, day, "left").select(*frame.columns, *previous)
 
 

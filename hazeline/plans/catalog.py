@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hazeline.plans import audits, bulletins, dashboard, directory, feed, gold, health, learning, places, silver, streams
+from hazeline.plans import (
+    audits,
+    bulletins,
+    dashboard,
+    directory,
+    feed,
+    gold,
+    health,
+    learning,
+    places,
+    silver,
+    streams,
+)
 
 _MODULES = (feed, silver, gold, streams, dashboard, places, health, audits, bulletins, directory, learning)
 

@@ -6,5 +6,6 @@ WITH weighted AS (
 )
 SELECT state, city, local_day, count(DISTINCT station) AS stations, count(*) AS station_hours,
        fsum(aqi * weight) / stations AS mean_aqi, max(aqi) AS peak_aqi,
-       first(station ORDER BY aqi DESC, hour_ts, station) AS peak_station, first(hour_ts ORDER BY aqi DESC, hour_ts) AS peak_at
+       first(station ORDER BY aqi DESC, hour_ts, station) AS peak_station,
+       first(hour_ts ORDER BY aqi DESC, hour_ts) AS peak_at
 FROM weighted GROUP BY state, city, local_day

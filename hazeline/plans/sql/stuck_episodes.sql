@@ -4,6 +4,7 @@ WITH numbered AS (
     FROM stuck_sensors WINDOW sensor AS (PARTITION BY station, pollutant ORDER BY hour_ts)
 )
 SELECT station, pollutant, min(hour_ts) AS first_flagged, max(hour_ts) AS last_flagged, min(idx) AS frozen_idx,
-       count(*) AS flagged_readings, count(*) FILTER (dominant = pollutant) AS hours_dominant, bool_or(is_last) AS ongoing
+       count(*) AS flagged_readings, count(*) FILTER (dominant = pollutant) AS hours_dominant,
+       bool_or(is_last) AS ongoing
 FROM numbered JOIN station_aqi_hourly USING (station, hour_ts)
 WHERE stuck GROUP BY station, pollutant, episode

@@ -4,7 +4,8 @@ WITH reports AS (
 ), counted AS (
     SELECT station, hour_ts, published.aqi AS published_aqi, sound.aqi, sound.dominant, sound.insufficient_reason,
            coalesce(faulty, 0)::INTEGER AS faulty_readings,
-           (count(faulty) OVER (PARTITION BY station ORDER BY epoch(hour_ts) RANGE 86399 PRECEDING))::INTEGER AS hours_reported
+           (count(faulty) OVER (PARTITION BY station ORDER BY epoch(hour_ts) RANGE 86399 PRECEDING))::INTEGER
+                AS hours_reported
     FROM station_aqi_hourly published JOIN sound USING (station, hour_ts) LEFT JOIN reports USING (station, hour_ts)
 ), decided AS (
     SELECT *, coalesce(insufficient_reason, CASE WHEN hours_reported < 16 THEN 'fewer than 16 of 24 hours' END)
@@ -12,5 +13,6 @@ WITH reports AS (
     FROM counted
 )
 SELECT station, hour_ts, published_aqi, CASE WHEN withheld_reason IS NULL THEN aqi END AS trusted_aqi,
-       CASE WHEN withheld_reason IS NULL THEN dominant END AS trusted_dominant, faulty_readings, hours_reported, withheld_reason
+       CASE WHEN withheld_reason IS NULL THEN dominant END AS trusted_dominant, faulty_readings, hours_reported,
+       withheld_reason
 FROM decided

@@ -87,7 +87,8 @@ def start_all_streams(spark: SparkSession, data_dir: str, lake: Lake | None = No
 def live_gold_with_expiry(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Run the four gold jobs with a 48-hour memory on what has arrived, and return the status of their tables."""
     lake = lake or Lake.fresh(spark, "live")
-    await_jobs(*deployment.start_live_gold(archived_readings(spark, data_dir, streaming=True), lake, every_seconds=None))
+    arriving = archived_readings(spark, data_dir, streaming=True)
+    await_jobs(*deployment.start_live_gold(arriving, lake, every_seconds=None))
     return deployment.table_status(lake, GOLD_TABLES)
 
 

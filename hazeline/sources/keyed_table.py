@@ -23,6 +23,7 @@ from hazeline.sources.files import make_folder, matching_files
 
 # Every this many commits are folded into one, and so are every this many folds.
 FOLD_FACTOR = 8
+MAX_LISTED_HOURS = 5000
 
 
 @dataclass(frozen=True)
@@ -92,19 +93,20 @@ class KeyedTable:
     def read_alongside(self, rows: DataFrame, margin_hours: int = 0) -> DataFrame:
         """The current rows of the clock hours in which ``rows`` lie, and of ``margin_hours`` around them.
 
-        These include all that share a key with ``rows``. Only the list of hours is collected, and
-        only their days are opened.
+        These include all that share a key with ``rows``, and only their days are opened. If the hours
+        are too many to list, the whole table is returned.
         """
         commits = self._live()
         if not commits or self.layout.time is None:
             return self._current(commits)
         hour = period_no(self.layout.time, HOUR)
-        touched = {row[0] for row in rows.select(hour).distinct().collect()}
-        steps = range(-margin_hours, margin_hours + 1)
-        hours = sorted({number + step for number in touched - {None} for step in steps})
+        touched = {row[0] for row in rows.select(hour).distinct().take(MAX_LISTED_HOURS + 1)}
+        if len(touched) > MAX_LISTED_HOURS:
+            return self._current(commits)
+        hours = {number + step for number in touched - {None} for step in range(-margin_hours, margin_hours + 1)}
         undated = F.col("day").isNull() & F.lit(None in touched)
         in_days = F.unix_date("day").isin(sorted({number * HOUR // DAY for number in hours}))
-        return self._current(commits, (in_days | undated) & (hour.isin(hours) | undated))
+        return self._current(commits, (in_days | undated) & (hour.isin(sorted(hours)) | undated))
 
     def read_changes(self, after: datetime) -> DataFrame:
         """The current rows that were stamped, or became visible, later than ``after``.
@@ -114,7 +116,8 @@ class KeyedTable:
         """
         cursor = to_micros(after)
         running = [commit.started_micros - 1 for commit in self._finished() if commit.finished_micros > cursor]
-        return self._current(self._live(), F.col(self.layout.stamp) > F.timestamp_micros(F.lit(min([cursor, *running]))))
+        reach = F.timestamp_micros(F.lit(min([cursor, *running])))
+        return self._current(self._live(), F.col(self.layout.stamp) > reach)
 
     def read_stream(self) -> DataFrame:
         """Everything that is written to the table, as a stream with at-least-once delivery."""
@@ -131,7 +134,8 @@ class KeyedTable:
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` whose key is not stored. Null keys equal each other."""
         stored = self.read_alongside(rows).select(*(F.col(key).alias(f"stored_{key}") for key in self.layout.keys))
-        return rows.join(stored, [F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in self.layout.keys], "left_anti")
+        same_key = [F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in self.layout.keys]
+        return rows.join(stored, same_key, "left_anti")
 
     def insert_if_absent(self, rows: DataFrame) -> DataFrame:
         """Add those ``rows``, unique by key, whose key is not stored. Returns the added ones."""

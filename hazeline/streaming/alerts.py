@@ -35,7 +35,8 @@ def track_activity(readings: DataFrame, lake: Lake) -> None:
 
 def start_dark_alerts(readings: DataFrame, lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
     """Raise and close dark-station alerts from a stream of clean readings."""
-    return start_job(ACTIVITY, readings.select("station", "ts"), lake, lambda batch: track_activity(batch, lake), every_seconds)
+    signs_of_life = readings.select("station", "ts")
+    return start_job(ACTIVITY, signs_of_life, lake, lambda batch: track_activity(batch, lake), every_seconds)
 
 
 def dark_alerts(lake: Lake) -> DataFrame:

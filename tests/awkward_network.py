@@ -28,6 +28,7 @@ STATIONS = {
 POLLUTANTS = ("PM2.5", "PM10", "NO2", "SO2", "CO", "OZONE", "NH3", "BENZENE", " PM10", "")
 JUNK_NUMBERS = (None, "", "NA", " na ", "None", "12d", "NaN", "1e999", "-1", "500.01", "4,5", "٤٢", "1_0")
 ODD_NUMBERS = ("0", "500", "50.9", "1e2", "+200", " 300\t", ".5", "400.", "20", "170", "171")
+ODD_CONCENTRATIONS = (None, float("nan"), -999.0, 0.0, 250.0, 2000.0, 2001.0)
 JUNK_TIMES = (None, "", "soon", "2025-11-31T00:30:00Z", "2025-11-07 00:30:00", "2025-11-07T24:00:00")
 # Minutes between reports: mostly an hour, and often just on or off one of the rules' limits.
 STEPS = (60,) * 60 + (30, 120, 120 + 59 / 60, 121, 180, 360, 360 + 1 / 60, 24 * 60, 48 * 60, 49 * 60)
@@ -102,7 +103,8 @@ def _pages(rng, records):
         slots = {(item["station"], item["pollutant_id"]): item for moment, item in records if moment <= polled_at}
         snapshot = [{**item, "last_update": _sometimes(rng, item["last_update"], odd_times)} for item in slots.values()]
         for offset in range(0, len(snapshot), 20):
-            chunk = [_sometimes(rng, item, (None, {**item, "avg_value": "7"})) for item in snapshot[offset : offset + 21]]
+            overlapping = snapshot[offset : offset + 21]
+            chunk = [_sometimes(rng, item, (None, {**item, "avg_value": "7"})) for item in overlapping]
             yield {
                 "page_id": next(page_ids),
                 "poll_id": poll,
@@ -143,7 +145,7 @@ def _measurements(rng):
             "location_id": rng.randint(1, 31),
             "measured_at": FIRST_HOUR + timedelta(hours=rng.randrange(120)),
             "parameter_name": _sometimes(rng, rng.choice(("pm25", "pm10")), ("no2", "PM25", None)),
-            "concentration": _sometimes(rng, rng.uniform(0, 550), (None, float("nan"), -999.0, 0.0, 250.0, 2000.0, 2001.0)),
+            "concentration": _sometimes(rng, rng.uniform(0, 550), ODD_CONCENTRATIONS),
             "units": _sometimes(rng, "ug/m3", ("ppb", None)),
         }
 

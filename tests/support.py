@@ -122,12 +122,16 @@ def run_sql(sql, data_dir):
     return list(relation.columns), rows
 
 
+def _roughly(value):
+    return pytest.approx(value, abs=1e-5, nan_ok=True) if isinstance(value, float) else value
+
+
 def assert_same_rows(actual, expected):
     """Both hold the same tuples as often, in any order, up to floating-point error."""
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         if got != wanted:
-            close = [pytest.approx(value, abs=1e-5, nan_ok=True) if isinstance(value, float) else value for value in wanted]
+            assert list(got) == [_roughly(value) for value in wanted]
             assert list(got) == close
 
 

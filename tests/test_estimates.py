@@ -24,7 +24,8 @@ def assert_ranks(rows, groups, quantiles, error):
         values = sorted(groups[row[:-5]])
         assert row[-5:-3] == (len(values), values[-1])
         for quantile, estimate in zip(quantiles, row[-3:]):
-            first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), error * len(values) + 1
+            first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            slack = error * len(values) + 1
             assert first <= last and first - slack <= quantile * len(values) <= last + slack
 
 
@@ -40,13 +41,15 @@ def test_quantiles_of_a_group_far_larger_than_the_sketch(spark):
     values = spark.range(size, numPartitions=7).select(
         F.lit("CO").alias("pollutant"), instant(at()).alias("hour_ts"), (F.col("id") * 7919 % size).alias("idx")
     )
-    assert_ranks(tuples(statistics.subindex_quantiles(values)), {("CO", at().date()): range(size)}, (0.5, 0.9, 0.98), 0.002)
+    groups = {("CO", at().date()): range(size)}
+    assert_ranks(tuples(statistics.subindex_quantiles(values)), groups, (0.5, 0.9, 0.98), 0.002)
 
 
 def test_ingest_latency(spark, awkward_data):
     groups = defaultdict(list)
     for _, _, measured, *_, ingested in run_sql(statement("silver_readings"), awkward_data)[1]:
-        groups[(ingested.replace(minute=0, second=0, microsecond=0),)].append((ingested - measured) // timedelta(seconds=1))
+        hour = ingested.replace(minute=0, second=0, microsecond=0)
+        groups[(hour,)].append((ingested - measured) // timedelta(seconds=1))
     assert_ranks(tuples(silver.ingest_latency_approx(spark, awkward_data)), groups, (0.5, 0.95, 0.99), 0.002)
 
 

@@ -27,7 +27,8 @@ def test_strip_removes_unicode_white_space_at_the_ends_only(spark):
 
 def test_gold_time_is_the_first_nineteen_characters(spark):
     same = ("2025-11-03T01:30:00", "2025-11-03T01:30:00+05:30", "2025-11-03T01:30:00.9Z", "2025-11-03T01:30:00 or so")
-    junk = (None, "2025-11-03", "2025-11-03 01:30:00", "2025-11-31T01:30:00", "2025-11-03T24:00:00", "2025-11-03T01:30:60")
+    junk = (None, "2025-11-03", "2025-11-03 01:30:00")
+    junk += ("2025-11-31T01:30:00", "2025-11-03T24:00:00", "2025-11-03T01:30:60")
     assert_maps(spark, times.parse_utc_seconds, "string", dict.fromkeys(same, at(1, 30)) | dict.fromkeys(junk))
 
 

@@ -24,7 +24,7 @@ def test_index_rules(spark):
         "tie": {"PM10": 1, "NO2": 300, "OZONE": 300},
         "unknown": {"PM10": 7, "BENZENE": 499, "": 0},
     }
-    readings = [reading(at(), idx, name, station) for station, values in stations.items() for name, idx in values.items()]
+    readings = [reading(at(), idx, name, station) for station in stations for name, idx in stations[station].items()]
     assert tuples(aqi.station_aqi(frame(spark, READINGS, readings)), "station", *aqi.VERDICT_COLUMNS) == [
         ("fraction", 3, 50, "PM2.5", "Satisfactory", None),
         ("no dust", 3, None, None, None, "neither PM2.5 nor PM10 available"),

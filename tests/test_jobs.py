@@ -65,7 +65,8 @@ def test_a_late_reading_completes_its_hour_and_leaves_others_untouched(spark, la
     late = frame(spark, READINGS, [reading(at(0), 10), reading(at(0), 6, "BENZENE"), reading(at(0), 120, "CO")])
     for _ in range(2):
         merge_hourly_aqi(late, lake)
-        assert tuples(table.read(), "hour_ts", "pm25", "pollutants_reporting", "aqi") == [(at(0), 80, 3, 120), (at(1), 9, 1, None)]
+        merged = tuples(table.read(), "hour_ts", "pm25", "pollutants_reporting", "aqi")
+        assert merged == [(at(0), 80, 3, 120), (at(1), 9, 1, None)]
     after = dict(tuples(table.read(), "hour_ts", "updated_at"))
     assert after[at(0)] > before[at(0)] and after[at(1)] == before[at(1)]
 
@@ -76,7 +77,8 @@ def test_an_interrupted_repair_can_be_run_again_and_equals_a_rebuild(spark, lake
     def some(count):
         spans = {"dense": 60, "sparse": 2000}
         stations = rng.choices(list(spans), k=count)
-        return [reading(at(rng.randrange(spans[name])), rng.choice((None, 300, *[30] * 9)), station=name) for name in stations]
+        values = (None, 300, *[30] * 9)
+        return [reading(at(rng.randrange(spans[name])), rng.choice(values), station=name) for name in stations]
 
     old, new = some(80), [*some(60), reading(at(-50), 1, station="sparse"), reading(at(3000), 2, station="sparse")]
     backfill.rebuild_sensor_checks(frame(spark, READINGS, old), lake)
@@ -105,11 +107,14 @@ class TestPublishing:
 
     @staticmethod
     def change(lake, *stations):
-        schema = "station string, hours_reported int, updated_at timestamp, window_end timestamp, meets_16h_rule boolean"
+        schema = (
+            "station string, hours_reported int, updated_at timestamp, window_end timestamp, meets_16h_rule boolean"
+        )
         lake.table(COMPLETENESS).upsert(frame(lake.spark, schema, [(*row, at(0), False) for row in stations]))
 
     def test_runs_copy_changes_since_an_overlapping_cursor(self, lake, target):
-        self.change(lake, ("ancient", 1, at(-168)), ("old", 1, at(0, -2)), ("overlap", 1, at(0)), ("changing", 1, at(-5)))
+        stamps = {"ancient": at(-168), "old": at(0, -2), "overlap": at(0), "changing": at(-5)}
+        self.change(lake, *((station, 1, stamp) for station, stamp in stamps.items()))
         assert publish.publish_gold(lake, target, [COMPLETENESS], at(0)) == {COMPLETENESS: 3}
         self.change(lake, ("changing", 2, at(1)), ("future", 1, at(3)))
         assert publish.publish_gold(lake, target, [COMPLETENESS], at(2)) == {COMPLETENESS: 2}

@@ -83,7 +83,8 @@ def test_folding_changes_neither_the_rows_nor_the_stream(table, monkeypatch, tmp
 
     streamed = []
     writer = table.read_stream().writeStream.foreachBatch(lambda batch, _: streamed.extend(content(batch)))
-    writer.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
+    job = writer.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start()
+    job.awaitTermination()
     assert streamed == sorted(writes)
 
 

@@ -31,7 +31,9 @@ def test_only_the_text_fields_in_use_are_read(spark, small_data, static_plans, q
     assert set(re.findall(r"(\w+):string", " ".join(schemas))) == fields
 
 
-@pytest.mark.parametrize("query", [gold.station_aqi_hourly, gold.completeness_24h, gold.pollutant_jumps, gold.stuck_sensors])
+@pytest.mark.parametrize(
+    "query", [gold.station_aqi_hourly, gold.completeness_24h, gold.pollutant_jumps, gold.stuck_sensors]
+)
 def test_gold_tables_scan_the_archive_once(spark, small_data, static_plans, query):
     assert physical_plan(query(spark, small_data)).count("FileScan") == 1
 
@@ -53,7 +55,7 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.col("id") * (F.col("id") % 2))
     with settings(spark, tiny_limits):
         joined = joins.lookup_join(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 30_000

@@ -16,7 +16,8 @@ def test_landed_responses_become_pages_and_a_broken_one_fails_its_poll(spark, tm
     good, bad = (int(at(hour).timestamp()) for hour in (1, 2))
     response = json.dumps({"total": 2, "other": 1, "records": [record(), record(avg_value=None)]}, indent=1)
     # The last response is cut off on purpose.
-    for poll, offset, text in ((good, 0, response), (good, 25, '{"records": []}'), (bad, 0, response), (bad, 25, response[:-3])):
+    landed = [(good, 0, response), (good, 25, '{"records": []}'), (bad, 0, response), (bad, 25, response[:-3])]
+    for poll, offset, text in landed:
         (tmp_path / str(poll)).mkdir(exist_ok=True)
         (tmp_path / str(poll) / f"{offset}.json").write_text(text)
     pages = landing.feed_pages(spark, str(tmp_path))
@@ -28,7 +29,7 @@ def test_landed_responses_become_pages_and_a_broken_one_fails_its_poll(spark, tm
 def test_directory_responses_become_locations(spark, tmp_path):
     sensors = [{"parameter": {"name": "pm25", "units": "ug/m3"}}]
     results = [
-        {"id": 1, "coordinates": {"latitude": 1, "longitude": 2.5}, "sensors": sensors, "datetimeLast": {"utc": "then"}},
+        {"id": 1, "coordinates": {"latitude": 1}, "sensors": sensors, "datetimeLast": {"utc": "then"}},
         {"id": 2, "name": "Rooftop", "datetimeLast": "now"},
         {"id": 3, "datetimeLast": None},
     ]

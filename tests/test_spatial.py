@@ -51,27 +51,36 @@ def station_frame(spark, sites):
     return frame(spark, STATIONS, [(name, *position) for name, position in sites.items()])
 
 
+def search(spark, points, sites, k, below_km):
+    placed = spatial.as_sites(station_frame(spark, sites))
+    found = spatial.nearest_sites(frame(spark, POINTS, points), placed, k, "station", below_km)
+    return found.select(*spatial.POINT, "nearness", "station", "distance_km")
+
+
 def brute_nearest(points, sites, k, below_km):
+    def ranking(point):
+        return sorted((kilometres(point, position), name) for name, position in sites.items())
+
     return [
         (*point, nearness, name, distance)
         for point in points
-        for nearness, (distance, name) in enumerate(sorted((kilometres(point, at), name) for name, at in sites.items())[:k], 1)
+        for nearness, (distance, name) in enumerate(ranking(point)[:k], 1)
         if distance < below_km
     ]
 
 
 @pytest.mark.parametrize(("k", "below_km"), [(1, math.inf), (10, math.inf), (5, 25)])
 def test_nearest_sites(spark, points, sites, k, below_km):
-    found = spatial.nearest_sites(frame(spark, POINTS, points), spatial.as_sites(station_frame(spark, sites)), k, "station", below_km)
-    assert tuples(found, *spatial.POINT, "nearness", "station", "distance_km") == brute_nearest(points, sites, k, below_km)
+    found = search(spark, points, sites, k, below_km)
+    assert tuples(found) == brute_nearest(points, sites, k, below_km)
 
 
 def test_nearest_sites_when_nothing_is_small_enough_to_broadcast(spark, points, sites, monkeypatch):
     monkeypatch.setattr(spatial, "BROADCAST_CELLS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = spatial.nearest_sites(frame(spark, POINTS, points), spatial.as_sites(station_frame(spark, sites)), 3, "station")
+        found = search(spark, points, sites, 3, math.inf)
         assert "Broadcast" not in physical_plan(found)
-        assert tuples(found, *spatial.POINT, "nearness", "station", "distance_km") == brute_nearest(points, sites, 3, math.inf)
+        assert tuples(found) == brute_nearest(points, sites, 3, math.inf)
 
 
 def test_weight_within_counts_whole_cells_and_rim_sites_once(spark, points, sites):

@@ -148,7 +148,8 @@ def test_the_board_completes_and_advances_rows_but_never_goes_back(spark, lake,
 
 def test_silver_survives_redelivery_and_a_crash_and_reports_its_counts(spark, lake, tmp_path):
     def drain(report):
-        await_jobs(ingest.start_silver_ingest(stream_input(spark, str(tmp_path), "topic_messages"), lake, report=report))
+        log = stream_input(spark, str(tmp_path), "topic_messages")
+        await_jobs(ingest.start_silver_ingest(log, lake, report=report))
 
     def report_then_crash(counts):
         reports.append(counts)

@@ -16,7 +16,8 @@ SCHEMA = "key string, time timestamp, label int, amount bigint"
 def histories():
     rng = random.Random(5)
     result = {}
-    for key, steps in {"": (1, 59, 3600), "daily": (86_400, 3 * 86_400), "mixed": (1, 7200, 21_600, 21_601, 200_000)}.items():
+    paces = {"": (1, 59, 3600), "daily": (86_400, 3 * 86_400), "mixed": (1, 7200, 21_600, 21_601, 200_000)}
+    for key, steps in paces.items():
         moment, label, result[key] = at(), 0, []
         for _ in range(250):
             moment += timedelta(seconds=rng.choice(steps))
@@ -87,7 +88,12 @@ def test_period_join_answers_every_request_when_blocks_are_salted(spark, rows, h
         (number, rng.choice(("", "", "", "mixed", None)), start, start + timedelta(hours=rng.choice((0, 1, 30))))
         for number, start in enumerate(starts)
     ]
-    expected = [(number, row[1]) for number, key, after, until in requests for row in histories.get(key, []) if after < row[1] <= until]
+    expected = [
+        (number, row[1])
+        for number, key, after, until in requests
+        for row in histories.get(key, [])
+        if after < row[1] <= until
+    ]
     asked = frame(spark, "request_id bigint, key string, after timestamp, until timestamp", requests)
     assert tuples(joins.period_join(asked, rows, "key", "time"), "request_id", "time") == expected
 
@@ -96,7 +102,7 @@ def test_interval_join_finds_short_and_long_intervals_once(spark, histories):
     times = [row[1] for row in histories[""]]
     intervals = [("", start, end, number) for number, (start, end) in enumerate(zip(times, times[1:])) if number % 5]
     events = [("", moment + timedelta(seconds=offset)) for moment in times for offset in (-0.25, 0, 0.5)]
-    expected = [(moment, number) for _, moment in events for _, start, end, number in intervals if start <= moment < end]
+    expected = [(time, number) for _, time in events for _, start, end, number in intervals if start <= time < end]
     result = joins.interval_join(
         frame(spark, "key string, time timestamp", events),
         frame(spark, "key string, valid_from timestamp, valid_to timestamp, number int", intervals),

@@ -35,6 +35,7 @@ REFUSALS = {
 }
 
 NO_AVERAGE = {"sub_index_avg": None}
+NO_RANGE = {"sub_index_min": None, "sub_index_max": None}
 NO_POSITION = {"latitude": None, "longitude": None}
 FINDINGS = {
     "nothing wrong": ({}, [], {"sub_index_avg": 55, "latitude": 10.25, "event_time": at(0, 30)}),
@@ -45,7 +46,7 @@ FINDINGS = {
     "junk": ({"avg_value": "55d"}, ["UNPARSEABLE"], NO_AVERAGE),
     "negative": ({"avg_value": "-0.1"}, ["OUT_OF_INDEX_RANGE"], NO_AVERAGE),
     "off the scale": ({"avg_value": "500.1"}, ["OUT_OF_INDEX_RANGE"], NO_AVERAGE),
-    "swapped": ({"min_value": "95"}, ["MIN_GT_MAX"], {"sub_index_min": None, "sub_index_max": None, "sub_index_avg": 55}),
+    "swapped": ({"min_value": "95"}, ["MIN_GT_MAX"], NO_RANGE | {"sub_index_avg": 55}),
     "average outside": ({"min_value": "56"}, ["AVG_OUT_OF_RANGE"], {"sub_index_avg": 55}),
     "no maximum": ({"min_value": "56", "max_value": "NA"}, [], {"sub_index_min": 56}),
     "latitude off": ({"latitude": "90.5"}, ["BAD_COORDINATES"], NO_POSITION),
@@ -86,13 +87,15 @@ def test_members_are_matched_by_exact_name_and_integers_become_text(spark):
         '{"raw": [1, 2], "schema_version": 2, "payload_seal": {"a": 1}}',
     ]
     decoded = log_messages(frame(spark, LOG, [logged(payload) for payload in payloads]))
-    assert tuples(decoded, "schema_version", "station", "city", "avg_value") == [(2, None, None, None), (9, None, "a\tb", "42")]
+    fields = tuples(decoded, "schema_version", "station", "city", "avg_value")
+    assert fields == [(2, None, None, None), (9, None, "a\tb", "42")]
 
 
 def test_first_accepted_message_of_an_instant_wins(spark):
+    same_instant = envelope("2025-11-03T06:00:00+05:30", station="Alder ", avg_value="32")
     log = [
         logged(envelope(ingested_at="never", avg_value="31"), arrived_at=at(1), message_id=1),
-        logged(envelope("2025-11-03T06:00:00+05:30", station="Alder ", avg_value="32"), arrived_at=at(2), message_id=2**63 - 1),
+        logged(same_instant, arrived_at=at(2), message_id=2**63 - 1),
         logged(envelope(avg_value="NA"), arrived_at=at(2), message_id=2**63 - 2),
         logged(envelope(avg_value="34"), arrived_at=at(2, seconds=1e-6), message_id=-(2**63)),
     ]
