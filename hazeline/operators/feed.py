@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import format_iso, parse_feed_time
+from hazeline.operators.joins import fits_broadcast, lookup_join
 from hazeline.operators.keyed import first_per_key
 from hazeline.operators.messages import envelope_json
+from hazeline.session import checkpointed
 from hazeline.sources.schemas import RECORD_FIELDS
 
 SCHEMA_VERSION = 1
@@ -26,10 +28,10 @@ def _fields_of(pages: DataFrame) -> DataFrame:
 def snapshot_rows(pages: DataFrame) -> DataFrame:
     """One row per record, untouched, with its time in UTC as ``event_ts``. A poll with a failed fetch gives none."""
     pages = _fields_of(pages)
-    failures = pages.where(F.col("record_count").isNull()).select("poll_id")
+    failures = checkpointed(pages.where(F.col("record_count").isNull()).select("poll_id"))
     fields = [F.get(name, F.col("record_no")).alias(name) for name in RECORD_FIELDS]
     return (
-        pages.join(failures, "poll_id", "left_anti")
+        lookup_join(pages, failures, ["poll_id"], "left_anti", fits_broadcast(failures))
         .select("*", F.posexplode("pollutant_id").alias("record_no", "_"))
         .select("page_id", "record_no", "poll_id", "polled_at", "page_offset", *fields)
         .withColumn("event_ts", parse_feed_time("last_update"))

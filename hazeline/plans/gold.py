@@ -10,7 +10,6 @@ from hazeline.operators import cleaning
 from hazeline.operators.aqi import AQI_COLUMNS, STATION_HOUR
 from hazeline.operators.sensor_checks import JUMP_COLUMNS, VALUE_KEY
 from hazeline.plans.common import archived_readings, logged_readings, open_gold
-from hazeline.sources.gold import StoredGold
 from hazeline.sources.lake import HOURLY_AQI, JUMPS, STUCK, Lake
 
 
@@ -72,9 +71,8 @@ def late_data_repair(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     if not (lake.table(JUMPS).has_commits() and lake.table(STUCK).has_commits()):
         rebuild_sensor_checks(archived_readings(spark, data_dir), lake)
     changed = repair_sensor_checks(logged_readings(spark, data_dir), lake)
-    repaired = StoredGold(lake)
     return (
-        changed.join(repaired.jumps(), list(VALUE_KEY))
-        .join(repaired.stuck().drop("idx"), list(VALUE_KEY))
+        changed.join(lake.table(JUMPS).read_alongside(changed), list(VALUE_KEY))
+        .join(lake.table(STUCK).read_alongside(changed).drop("idx"), list(VALUE_KEY))
         .select(*JUMP_COLUMNS, "readings_6h", "stuck", _outcome(F.col("inserted")))
     )
