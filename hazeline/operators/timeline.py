@@ -21,11 +21,14 @@ _LOOKBACKS_PER_SLICE = 4
 
 
 def with_previous(frame: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
-    """Add ``prev_<column>`` from the preceding row of the same non-null key, however long ago that was.
+    """Add ``prev_<column>`` from the key's preceding row, however long ago that was. Keys must not be null.
 
     The rows are shuffled once, by key and day. The first row of a day gets its predecessor from a
     small table of each day's last row, which is read off the same shuffle.
     """
+    # The join below implies this filter for one side. Both must have it to share their shuffle.
+    for key in keys:
+        frame = frame.where(F.col(key).isNotNull())
     day = [*keys, "_day"]
     rows = frame.withColumn("_day", period_no(time, DAY)).repartition(*day)
     days = Window.partitionBy(*keys).orderBy("_day")

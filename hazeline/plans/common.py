@@ -1,12 +1,15 @@
-"""The inputs that most queries start from."""
+"""The inputs and intermediate results that several queries start from."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.functions.times import instant
+from hazeline.operators import latest
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.messages import archive_messages, log_messages
 from hazeline.operators.validation import SILVER_KEY, screen_archive, silver_readings
+from hazeline.rules import LIVE_HOURS
 from hazeline.sources.gold import DerivedGold, Gold, StoredGold
 from hazeline.sources.inputs import read_input, stream_input
 from hazeline.sources.lake import SILVER, Lake
@@ -38,3 +41,16 @@ def open_silver(spark: SparkSession, data_dir: str, lake: Lake | None, *columns:
 def open_gold(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> Gold:
     """The gold tables stored in ``lake``, or else those that the archive gives."""
     return StoredGold(lake) if lake else DerivedGold(archived_readings(spark, data_dir))
+
+
+def recent_jump_flags(gold: Gold, as_of: datetime) -> DataFrame:
+    """Each station's pollutants with an implausible jump later than three hours before ``as_of``."""
+    recent = gold.implausible_after(instant(as_of - timedelta(hours=LIVE_HOURS)))
+    return latest.pollutant_lists(recent, "flagged_pollutants")
+
+
+def station_states(gold: Gold, as_of: datetime) -> DataFrame:
+    """The present state of every station, in no particular order."""
+    gold = gold.with_hours_at_hand()
+    hours = latest.latest_hours(gold.hourly())
+    return latest.station_states(hours, gold.latest_completeness(), recent_jump_flags(gold, as_of))

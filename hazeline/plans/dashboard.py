@@ -1,32 +1,21 @@
 """The queries behind the dashboard: the present state of stations and cities, and their recent past."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline import rules
-from hazeline.functions.times import instant
 from hazeline.operators import history, latest, nearest
-from hazeline.plans.common import DEFAULT_AS_OF, open_gold
-from hazeline.sources.gold import Gold
+from hazeline.plans.common import DEFAULT_AS_OF, open_gold, recent_jump_flags, station_states
 from hazeline.sources.inputs import read_input
 from hazeline.sources.lake import Lake
 
 
-def _jump_flags(gold: Gold, as_of: datetime) -> DataFrame:
-    recent = gold.implausible_after(instant(as_of - timedelta(hours=rules.LIVE_HOURS)))
-    return latest.pollutant_lists(recent, "flagged_pollutants")
-
-
 def stations_latest(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Every station's latest AQI, its latest 16-of-24-hours verdict and the pollutants that jumped lately."""
-    gold = open_gold(spark, data_dir, lake).with_hours_at_hand()
-    hours = latest.latest_hours(gold.hourly())
-    states = latest.station_states(hours, gold.latest_completeness(), _jump_flags(gold, as_of))
-    return states.orderBy(*latest.worst_first())
+    return station_states(open_gold(spark, data_dir, lake), as_of).orderBy(*latest.worst_first())
 
 
 def latest_by_city(
@@ -44,7 +33,7 @@ def station_cards(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The labels on each station's card: a band per pollutant and the wording of the 16-hour rule."""
-    return latest.station_cards(stations_latest(spark, data_dir, lake, as_of))
+    return latest.station_cards(station_states(open_gold(spark, data_dir, lake), as_of))
 
 
 def latest_completeness(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -56,7 +45,7 @@ def jump_flags(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The stations with an implausible jump in the last three hours, and the pollutants concerned."""
-    return _jump_flags(open_gold(spark, data_dir, lake), as_of)
+    return recent_jump_flags(open_gold(spark, data_dir, lake), as_of)
 
 
 def worst_stations(spark: SparkSession, data_dir: str, lake: Lake | None = None, size: int = 100) -> DataFrame:

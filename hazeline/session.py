@@ -26,12 +26,16 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="hazeline-")
     if context.getCheckpointDir() is None:
@@ -61,8 +65,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The partition count for shuffles that Spark cannot size at run time."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """The partition count for shuffles that Spark cannot size at run time.
+
+    It is the session's setting. Without one, a single machine takes one partition per core, and a
+    cluster, whose executors may not have started yet, no fewer than Spark's default.
+    """
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if chosen := spark.conf.get(key, None):
+        return int(chosen)
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(key)))
 
 
 @contextmanager

@@ -15,10 +15,10 @@ FEED_ZONE = timezone(timedelta(hours=5, minutes=30))
 STATIONS = {
     "Alder": ("Velmora", 10.0, 20.0),
     "alder": ("VELMARA", 10.0, 20.0),
-    " Alder ": ("Port Velmora", 10.02, 20.01),
+    " Alder\u00a0": ("Port Velmora", 10.02, 20.01),
     "Birch": ("Velmora", 10.09, 20.0),
     "\U0001f332 Fir": ("Velmora ", 10.17, 20.03),
-    "Ａsh": ("Velmora", 10.05, 19.9),
+    "\uff21sh": ("Velmora", 10.05, 19.9),
     "": ("", 0.0, 0.0),
     "East": ("Dateline", -16.5, 179.99),
     "West": ("Dateline", -16.5, -179.98),
@@ -26,8 +26,8 @@ STATIONS = {
     "Busy": ("Oakford", 48.0, -3.0),
 }
 POLLUTANTS = ("PM2.5", "PM10", "NO2", "SO2", "CO", "OZONE", "NH3", "BENZENE", " PM10", "")
-JUNK_NUMBERS = (None, "", "NA", " na ", "None", "12d", "NaN", "1e999", "-1", "500.01", "4,5", "٤٢", "1_0")
-ODD_NUMBERS = ("0", "500", "50.9", "1e2", "+200", " 300\t", ".5", "400.", "20", "170", "171")
+JUNK_NUMBERS = (None, "", "NA", " na ", "None", "12d", "NaN", "1e999", "-1", "500.01", "4,5", "\u0664\u0662", "1_0")
+ODD_NUMBERS = ("0", "500", "50.9", "1e2", "+200", "\u2003300\t", ".5", "400.", "20", "170", "171")
 ODD_CONCENTRATIONS = (None, float("nan"), -999.0, 0.0, 250.0, 2000.0, 2001.0)
 JUNK_TIMES = (None, "", "soon", "2025-11-31T00:30:00Z", "2025-11-07 00:30:00", "2025-11-07T24:00:00")
 # Minutes between reports: mostly an hour, and often just on or off one of the rules' limits.

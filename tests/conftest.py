@@ -20,7 +20,9 @@ def spark():
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
             # Tiny inputs never pay back the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -XX:+UseTransparentHugePages"
+            ),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Let all queries and streams share their generated classes.
             "spark.sql.codegen.cache.maxEntries": "2000",

@@ -132,7 +132,6 @@ def assert_same_rows(actual, expected):
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         if got != wanted:
             assert list(got) == [_roughly(value) for value in wanted]
-            assert list(got) == close
 
 
 def assert_matches_sql(result, sql, data_dir):

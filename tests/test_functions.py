@@ -15,14 +15,14 @@ def assert_maps(spark, expression, kind, cases):
 
 
 def test_only_finite_ascii_decimals_are_numbers(spark):
-    numbers = {"58": 58, "+7": 7, "-50.9": -50.9, ".5": 0.5, "5.": 5, "1e2": 100, "1E-1": 0.1, "  4\t\n": 4}
-    junk = (None, "", "NA", "NaN", "Infinity", "1e999", "9" * 400, "12d", "0x1p3", "4,5", "1_000", "1 2", ".", "٤")
+    numbers = {"58": 58, "+7": 7, "-50.9": -50.9, ".5": 0.5, "5.": 5, "1e2": 100, "1E-1": 0.1, "\u00a0 4\t\n": 4}
+    junk = (None, "", "NA", "NaN", "Infinity", "1e999", "9" * 400, "12d", "0x1p3", "4,5", "1_000", "1 2", ".", "\u0664")
     assert_maps(spark, text.to_number, "string", numbers | dict.fromkeys(junk))
 
 
 def test_strip_removes_unicode_white_space_at_the_ends_only(spark):
-    cases = {"a b": "a b", "　a b \t": "a b", "é ": "é", "​x": "​x", " ": "", "": "", None: None}
-    assert_maps(spark, text.strip, "string", cases)
+    cases = {"a b": "a b", "\u3000a\u00a0b\u2003\t": "a\u00a0b", "\u00e9 ": "\u00e9", "\u200bx": "\u200bx"}
+    assert_maps(spark, text.strip, "string", cases | {" ": "", "": "", None: None})
 
 
 def test_gold_time_is_the_first_nineteen_characters(spark):

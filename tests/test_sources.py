@@ -45,11 +45,11 @@ def test_directory_responses_become_locations(spark, tmp_path):
 
 def test_kafka_records_make_a_round_trip_through_the_log(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    records = [("é".encode(), b"first", 0, 7, at(0)), (None, None, 1, 7, at(0)), (b"", b"third", 0, 8, at(1))]
+    records = [("\u00e9".encode(), b"first", 0, 7, at(0)), (None, None, 1, 7, at(0)), (b"", b"third", 0, 8, at(1))]
     log = kafka.log_from_records(frame(spark, schema, records[::-1]))
     assert len(set(tuples(log, "message_id"))) == 3
     sent = kafka.records_from_log(log.coalesce(1))
-    assert [tuple(row) for row in sent.collect()] == [("é", "first"), (None, None), ("", "third")]
+    assert [tuple(row) for row in sent.collect()] == [("\u00e9", "first"), (None, None), ("", "third")]
 
 
 def stand_in_session(master, folder):

@@ -8,8 +8,10 @@ import pytest
 
 from hazeline.operators import coverage, nearest, spatial
 from hazeline.operators.graph import component_roots
+from hazeline.plans import places
+from hazeline.plans.sql import statement
 from hazeline.session import settings
-from tests.support import frame, physical_plan, tuples
+from tests.support import assert_matches_sql, frame, physical_plan, tuples
 
 POINTS = "latitude double, longitude double"
 STATIONS = f"station string, {POINTS}"
@@ -83,6 +85,12 @@ def test_nearest_sites_when_nothing_is_small_enough_to_broadcast(spark, points,
         assert tuples(found) == brute_nearest(points, sites, 3, math.inf)
 
 
+def test_cells_without_a_live_station_do_not_end_the_search(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(spatial, "LEAF_SITES", 4)
+    answers = places.nearest_at_request_time(spark, awkward_data)
+    assert_matches_sql(answers, statement("nearest_at_request_time"), awkward_data)
+
+
 def test_weight_within_counts_whole_cells_and_rim_sites_once(spark, points, sites):
     weighted = [(*position, number % 7, None if number % 3 else 1) for number, position in enumerate(sites.values())]
     expected = Counter()

@@ -26,7 +26,7 @@ REFUSALS = {
     "line break in a string": ('{"extra": "a\nb"}', "bad_json"),
     "empty object": ("{}", "missing_identity"),
     "raw is text": (envelope() | {"raw": "none"}, "missing_identity"),
-    "blank station": (envelope(station=" \t"), "missing_identity"),
+    "blank station": (envelope(station="\u00a0\t"), "missing_identity"),
     "empty pollutant": (envelope(pollutant_id=""), "missing_identity"),
     "no event time": (envelope(event_time=None), "missing_identity"),
     "blank event time": (envelope(event_time=" "), "bad_time"),
@@ -39,7 +39,7 @@ NO_RANGE = {"sub_index_min": None, "sub_index_max": None}
 NO_POSITION = {"latitude": None, "longitude": None}
 FINDINGS = {
     "nothing wrong": ({}, [], {"sub_index_avg": 55, "latitude": 10.25, "event_time": at(0, 30)}),
-    "padded names": ({"station": " Alder\t", "pollutant_id": " CO"}, [], {"station": "Alder", "pollutant": "CO"}),
+    "padded names": ({"station": " Alder\t", "pollutant_id": "\u00a0CO"}, [], {"station": "Alder", "pollutant": "CO"}),
     "top of the scale": ({"avg_value": "500", "max_value": "500"}, [], {"sub_index_avg": 500}),
     "not reported": ({"avg_value": " na "}, ["NA"], NO_AVERAGE),
     "null average": ({"avg_value": None}, ["NA"], NO_AVERAGE),
