@@ -1,30 +1,29 @@
-"""The two file-system calls that the DataFrame API lacks, on whichever store a path names."""
-
-from typing import NamedTuple
+"""The few file-system calls that the DataFrame API lacks, on whichever store a path names."""
 
 from pyspark.sql import SparkSession
 
 
-class FileEntry(NamedTuple):
-    """A file's full path and the time of its last change."""
-
-    path: str
-    modified_micros: int
-
-
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+class Folder:
+    """A folder that need not exist yet."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-def matching_files(spark: SparkSession, pattern: str) -> list[FileEntry]:
-    """The files and folders that match a glob pattern."""
-    store, location = _resolve(spark, pattern)
-    found = store.globStatus(location) or []
-    return [FileEntry(status.getPath().toString(), status.getModificationTime() * 1000) for status in found]
+    def create(self) -> None:
+        """Create the folder and its parents unless they exist."""
+        self._store.mkdirs(self._path)
 
+    def names(self) -> list[str]:
+        """The names in the folder. They are fetched as one text, since every call into the JVM is slow."""
+        if not self._store.exists(self._path):
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._store.listStatus(self._path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents unless they exist."""
-    store, location = _resolve(spark, path)
-    store.mkdirs(location)
+    def modified_micros(self, relative_path: str) -> int | None:
+        """When a file below the folder last changed, or None if there is no such file."""
+        file = self._path.suffix(f"/{relative_path}")
+        return self._store.getFileStatus(file).getModificationTime() * 1000 if self._store.exists(file) else None

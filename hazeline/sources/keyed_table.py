@@ -6,6 +6,7 @@ costs as much as the rows it changes, a write that stops midway leaves the table
 file is ever overwritten or removed. A table takes one writer at a time.
 """
 
+import re
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,12 +20,14 @@ from pyspark.sql.types import StructType
 
 from hazeline.functions.times import DAY, HOUR, period_no, to_micros
 from hazeline.operators.keyed import latest_per_key
-from hazeline.sources.files import make_folder, matching_files
+from hazeline.sources.files import Folder
 
 # Every this many commits are folded into one, and so are every this many folds.
 FOLD_FACTOR = 8
 MAX_LISTED_HOURS = 5000
 
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(\d+)-(\d+)-(?:rows|fold)")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -43,13 +46,12 @@ class Layout:
 
 
 class _Commit(NamedTuple):
-    """A finished write that stands for the commits numbered ``first`` to ``last``."""
+    """A write, finished or not, that stands for the commits numbered ``first`` to ``last``."""
 
+    folder: str
     last: int
     first: int
     started_micros: int
-    finished_micros: int
-    path: str
 
 
 def _day(moment: Column | str) -> Column:
@@ -63,6 +65,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.layout = layout
+        self._folder = Folder(spark, path)
         self._ddl = f"{layout.schema}, {layout.stamp} timestamp"
 
     @cached_property
@@ -72,11 +75,11 @@ class KeyedTable:
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        make_folder(self.spark, self.path)
+        self._folder.create()
 
     def has_commits(self) -> bool:
         """Whether any write to the table has finished."""
-        return bool(self._finished())
+        return bool(self._live())
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
@@ -114,10 +117,15 @@ class KeyedTable:
         A row is stamped when its write starts, so the search reaches back to the start of any write
         that was still running at that time.
         """
-        cursor = to_micros(after)
-        running = [commit.started_micros - 1 for commit in self._finished() if commit.finished_micros > cursor]
-        reach = F.timestamp_micros(F.lit(min([cursor, *running])))
-        return self._current(self._live(), F.col(self.layout.stamp) > reach)
+        cursor = reach = to_micros(after)
+        for commit in self._commits():
+            finished = self._finished_micros(commit)
+            if finished is None:
+                continue
+            if finished <= cursor:
+                break
+            reach = min(reach, commit.started_micros - 1)
+        return self._current(self._live(), F.col(self.layout.stamp) > F.timestamp_micros(F.lit(reach)))
 
     def read_stream(self) -> DataFrame:
         """Everything that is written to the table, as a stream with at-least-once delivery."""
@@ -151,26 +159,29 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The commits that later ones have absorbed, which a retention job may remove in due time."""
-        return sorted({commit.path for commit in self._finished()} - {commit.path for commit in self._live()})
+        finished = {commit for commit in self._commits() if self._finished_micros(commit) is not None}
+        return sorted(f"{self.path}/{commit.folder}" for commit in finished - set(self._live()))
+
+    def _commits(self) -> list[_Commit]:
+        """All writes, newest first."""
+        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, self._folder.names()))
+        commits = (_Commit(match[0], *map(int, match.groups())) for match in matches)
+        return sorted(commits, key=lambda commit: (-commit.last, commit.first))
 
-    def _finished(self) -> list[_Commit]:
-        commits = []
-        for marker in matching_files(self.spark, f"{self.path}/commit=*/_SUCCESS"):
-            folder = marker.path.removesuffix("/_SUCCESS")
-            last, first, started, _ = folder.rpartition("commit=")[2].split("-")
-            commits.append(_Commit(int(last), int(first), int(started), marker.modified_micros, folder))
-        return commits
+    def _finished_micros(self, commit: _Commit) -> int | None:
+        return self._folder.modified_micros(f"{commit.folder}/_SUCCESS")
 
     def _live(self) -> list[_Commit]:
-        """The fewest commits that stand for all, newest first."""
+        """The fewest finished commits that stand for all, newest first. Absorbed ones are not even looked at."""
         live = []
-        for commit in sorted(self._finished(), key=lambda commit: (-commit.last, commit.first)):
-            if not live or commit.last < live[-1].first:
+        for commit in self._commits():
+            if (not live or commit.last < live[-1].first) and self._finished_micros(commit) is not None:
                 live.append(commit)
         return live
 
     def _next_number(self) -> int:
-        return max((commit.last for commit in self._finished()), default=-1) + 1
+        live = self._live()
+        return live[0].last + 1 if live else 0
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         partitions = "commit string, day date" if self.layout.time else "commit string"
@@ -182,7 +193,7 @@ class KeyedTable:
             return self.spark.range(1).select(*blanks).limit(0)
 
         def rows_of(some: Sequence[_Commit]) -> DataFrame:
-            rows = self._scan([commit.path for commit in some])
+            rows = self._scan([f"{self.path}/{commit.folder}" for commit in some])
             return rows if wanted is None else rows.where(wanted)
 
         columns, keys = self.schema.names, list(self.layout.keys)

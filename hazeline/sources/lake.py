@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from hazeline.rules import SUB_INDEX_COLUMNS
 from hazeline.session import new_work_folder
+from hazeline.sources.files import Folder
 from hazeline.sources.keyed_table import KeyedTable, Layout
 from hazeline.sources.schemas import LOG
 
@@ -103,6 +104,10 @@ class Lake:
         """Where a stream keeps its offsets and state."""
         return f"{self.root}/progress/{job}"
 
+    def has_progress(self, job: str) -> bool:
+        """Whether that stream has ever been started on this lake."""
+        return bool(Folder(self.spark, self.progress_folder(job)).names())
+
 
 class ServingLake(Lake):
     """The copy of the gold tables that dashboards read. Each row also tells when it was copied."""

@@ -97,6 +97,12 @@ def test_reads_by_time_open_only_the_days_concerned(table):
         assert "PartitionFilters: []" not in physical_plan(found)
 
 
+def test_rows_spread_over_too_many_hours_to_list_still_find_their_keys(table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LISTED_HOURS", 1)
+    table.upsert(rows(table, *(("a", at(hour), 1) for hour in range(3))))
+    assert content(table.absent(rows(table, *(("a", at(hour), 2) for hour in range(4))))) == [("a", at(3), 2)]
+
+
 def test_changes_include_a_write_that_was_running_at_the_cursor(table):
     ((stamp,),) = tuples(table.upsert(rows(table, ("a", at(0), 1))), "updated_at")
     assert content(table.read_changes(stamp + timedelta(microseconds=1))) == [("a", at(0), 1)]

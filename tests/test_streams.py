@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazeline.jobs.backfill import rebuild_gold
 from hazeline.jobs.ingest import IngestCounts, PollCounts
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.messages import archive_messages
@@ -17,7 +18,19 @@ from hazeline.sources.lake import COMPLETENESS, LATEST_BOARD, RAW_LOG, REJECTS,
 from hazeline.streaming import alerts, deployment, gold, ingest
 from hazeline.streaming.runner import await_jobs
 from tests.awkward_network import awkward_tables
-from tests.support import archived, assert_matches_sql, at, envelope, land, logged, record, tuples
+from tests.support import (
+    READINGS,
+    archived,
+    assert_matches_sql,
+    at,
+    envelope,
+    frame,
+    land,
+    logged,
+    reading,
+    record,
+    tuples,
+)
 
 
 def readings_stream(lake, folder, files_per_batch=None):
@@ -75,6 +88,18 @@ def test_a_late_reading_counts_only_in_windows_that_are_still_open(lake, arrive)
     assert sum(progress.stateOperators[0].numRowsRemoved for progress in first.recentProgress) == 2
 
 
+def test_streams_on_a_backfilled_lake_never_replace_rows_with_partial_ones(spark, lake, arrive):
+    rebuild_gold(frame(spark, READINGS, [reading(at(hour), 100) for hour in range(3)]), lake)
+    resent_and_new = (archived(at(1), 499), archived(at(3), 110), tick(at(27, 30)))
+    arrive(gold.start_completeness, *resent_and_new)
+    arrive(gold.start_pollutant_jumps)
+    counts = dict(tuples(StoredGold(lake).completeness(), "window_end", "hours_reported"))
+    assert (counts[at(3)], counts[at(27)]) == (3, 1)
+    assert [jump for _, jump in tuples(StoredGold(lake).jumps(), "hour_ts", "jump")] == [None, 0, 0, 10]
+    with pytest.raises(ValueError, match="another job"):
+        arrive(gold.start_expiring_station_aqi)
+
+
 def test_jumps_wait_for_stragglers_then_drop_them_and_forget_idle_sensors(lake, arrive):
     start = gold.start_pollutant_jumps
     arrive(start, archived(at(2), 300), archived(at(0), 10))
