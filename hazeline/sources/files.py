@@ -23,6 +23,11 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of the folder a name that none has yet."""
+        if not self._store.rename(self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")):
+            raise OSError(f"could not rename {name} to {new_name} in {self._path.toString()}")
+
     def modified_micros(self, relative_path: str) -> int | None:
         """When a file below the folder last changed, or None if there is no such file."""
         file = self._path.suffix(f"/{relative_path}")
