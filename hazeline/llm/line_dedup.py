@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.arrays import changes, ranges, runs, whole_groups
+from hazeline.llm.arrays import changes, flat_bytes, ranges, runs, whole_groups
 from hazeline.llm.frames import DOCUMENT, Scratch, keyed, union, unpacked
-from hazeline.llm.line_signatures import BITMAP, PLACE, PLACE_FIELDS, folded, least_token, line_signatures
+from hazeline.llm.line_signatures import OUTLINE, PLACE, PLACE_FIELDS, folded, least_token, line_signatures
 from hazeline.operators.joins import fits_broadcast, lookup_join
 from hazeline.session import checkpointed, shuffle_width
 
@@ -31,6 +31,9 @@ _FOUND = f"{PLACE_FIELDS}, earlier_doc long, earlier_digest long, earlier_line i
 _FIRST_CANDIDATES = 4
 _EFFORT_GROWTH = 64
 _PARTNERS_PER_STEP = 32
+# The low bits of an entry's role: others may find it, it looks for others, and it sees only some parts of its
+# list. The token's position in the line stands above them.
+_LISTED, _ASKING, _PARTIAL, _POSITION = 1, 2, 4, 8
 
 
 def _precedes(place: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -43,11 +46,11 @@ def _precedes(place: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> n
 def _search_lists(entries: pa.RecordBatch, threshold: Fraction, quota: int) -> pa.RecordBatch:
     """Up to ``quota`` earlier candidates for each asking entry, and a row without one if there may be more."""
     above, below = threshold.numerator, threshold.denominator
-    size = entries["size"].to_numpy().astype(np.int64)
-    left = size - entries["position"].to_numpy()
-    place = [entries[name].to_numpy() for name in PLACE]
-    bitmaps = [entries[name].to_numpy().view(np.uint64) for name in BITMAP]
-    is_listed, asks, unfinished = (np.array(entries[name]) for name in ("listed", "asking", "partial"))
+    outlines, roles = flat_bytes(entries["outline"])[0].view(OUTLINE), entries["role"].to_numpy()
+    size, bitmaps = outlines["size"].astype(np.int64), outlines["bitmap"].T.copy()
+    left = size - roles // _POSITION
+    place = [outlines[name].copy() for name in PLACE]
+    is_listed, asks, unfinished = (roles & flag > 0 for flag in (_LISTED, _ASKING, _PARTIAL))
     lists = np.cumsum(changes(entries["part"].to_numpy())) << 32
 
     # The largest partner with which the words from an entry's position on can still make up a match.
@@ -77,13 +80,13 @@ def _search_lists(entries: pa.RecordBatch, threshold: Fraction, quota: int) -> p
     x, y = np.concatenate(pairs, axis=1)
     open_entries = np.flatnonzero(unfinished | (wanted <= 0))
     partners = pa.concat_arrays([pa.array(y), pa.nulls(len(open_entries), pa.int64())])
-    places = entries.select(PLACE)
+    places = pa.record_batch(place, PLACE)
     columns = places.take(np.append(x, open_entries)).columns + places.take(partners).columns
     return pa.record_batch(columns, PLACE + _EARLIER)
 
 
 def _entries(lines: DataFrame) -> DataFrame:
-    return lines.select(*PLACE, "size", *BITMAP, F.posexplode("prefix").alias("position", "token"))
+    return lines.select("outline", F.posexplode("prefix").alias("position", "token"))
 
 
 class _Join:
@@ -96,21 +99,17 @@ class _Join:
         self._long_lists = scratch.table(lengths.where(F.col("parts") > 1))
         self._few_long_lists = fits_broadcast(self._long_lists)
 
-    def _dealt(self, entries: DataFrame, listed: bool, asking: bool, reach: int = 1) -> DataFrame:
+    def _dealt(self, entries: DataFrame, role: int, reach: int = 1) -> DataFrame:
         """Send each entry to ``reach`` parts of its token's list, its own first."""
         parts = F.coalesce("parts", F.lit(1))
         step = F.explode(F.sequence(F.lit(0), F.least(parts, F.lit(reach)) - 1)) if reach > 1 else F.lit(0)
-        visited = (F.pmod(F.xxhash64(*PLACE), parts) + F.col("step")) % parts
+        visited = (F.pmod(F.xxhash64("outline"), parts) + F.col("step")) % parts
         entries = lookup_join(entries, self._long_lists, ["token"], "left", self._few_long_lists)
+        partial = F.when(F.lit(bool(role & _ASKING)) & (parts > reach), _PARTIAL).otherwise(0)
         return entries.withColumn("step", step).select(
             F.when(parts > 1, F.xxhash64("token", visited)).otherwise(F.col("token")).alias("part"),
-            *PLACE,
-            "size",
-            "position",
-            *BITMAP,
-            F.lit(listed).alias("listed"),
-            F.lit(asking).alias("asking"),
-            (F.lit(asking) & (parts > reach)).alias("partial"),
+            (F.col("position").cast("long") * _POSITION + role + partial).alias("role"),
+            "outline",
         )
 
     def _candidates(self, dealt: DataFrame, quota: int) -> DataFrame:
@@ -141,7 +140,7 @@ class _Join:
 
     def later_matches(self) -> DataFrame:
         """The places of all lines that match an earlier one, some more than once."""
-        dealt, effort, matched = self._dealt(_entries(self._lines), listed=True, asking=True), 1, []
+        dealt, effort, matched = self._dealt(_entries(self._lines), _LISTED | _ASKING), 1, []
         while True:
             found = self._candidates(dealt, _FIRST_CANDIDATES * effort)
             pairs = found.where(F.col("earlier_line").isNotNull())
@@ -155,18 +154,18 @@ class _Join:
             asking = self._scratch.table(_entries(asking))
             tokens = asking.select("token").distinct()
             listed = lookup_join(_entries(self._lines), tokens, ["token"], "left_semi", fits_broadcast(tokens))
-            dealt = self._dealt(listed, listed=True, asking=False)
-            dealt = dealt.union(self._dealt(asking, listed=False, asking=True, reach=effort))
+            dealt = self._dealt(listed, _LISTED).union(self._dealt(asking, _ASKING, reach=effort))
 
 
 def _later_lines(texts: DataFrame, threshold: Fraction, part_rows: int, scratch: Scratch) -> DataFrame:
     """The places of the lines that equal or match an earlier one."""
-    signatures = scratch.table(line_signatures(texts, threshold))
-    first = F.min(F.struct(*PLACE, "size", *BITMAP, "prefix")).alias("first")
-    distinct = signatures.groupBy("content").agg(first, F.count("*").alias("copies"))
-    distinct = scratch.table(distinct.select("first.*", F.when(F.col("copies") > 1, F.col("content")).alias("content")))
-    originals = distinct.where(F.col("content").isNotNull()).select("content", F.struct(*PLACE).alias("original"))
-    copies = signatures.join(originals, "content").where(F.struct(*PLACE) != F.col("original")).select(*PLACE)
+    first, place = F.min(F.struct(*PLACE, "outline", "prefix")).alias("first"), F.struct(*PLACE)
+    with Scratch(texts.sparkSession, "line-signatures") as brief:
+        signatures = brief.table(line_signatures(texts, threshold))
+        distinct = signatures.groupBy("content").agg(first, F.when(F.count("*") > 1, F.col("content")).alias("copied"))
+        distinct = scratch.table(distinct.select("first.*", "copied"))
+        copies = signatures.join(distinct.select(F.col("copied").alias("content"), place.alias("original")), "content")
+        copies = scratch.table(copies.where(place != F.col("original")).select(*PLACE))
     return copies.union(_Join(texts, distinct, threshold, part_rows, scratch).later_matches())
 
 

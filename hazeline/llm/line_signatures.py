@@ -20,14 +20,15 @@ from hazeline.llm.frames import DOCUMENT
 # Where a line stands, in the order that says which of two is the later.
 PLACE = [*DOCUMENT, "line"]
 PLACE_FIELDS = "doc long, digest long, line int"
-BITMAP = ["bitmap_low", "bitmap_high"]
+# What the filters need of a line. It travels as one value, because Spark pays for every column of every row.
+OUTLINE = np.dtype({"names": [*PLACE, "size", "bitmap"], "formats": ["<i8", "<i8", "<i4", "<i4", "(2,)<u8"]})
 
 # A token is a word's frequency class followed by bits of its hash, so tokens sort rarest first.
 _TOKEN_BITS, _HASH_BITS = 48, 40
 _CLASSES_PER_DOUBLING = 5
 _COUNTERS = 2**22
 _COUNTER_PAGES = 256
-_SIGNATURE = f"{PLACE_FIELDS}, content binary, size int, bitmap_low long, bitmap_high long, prefix array<long>"
+_SIGNATURE = f"{PLACE_FIELDS}, content binary, outline binary, prefix array<long>"
 
 
 def _frequency_class(counts: np.ndarray | int) -> np.ndarray:
@@ -79,8 +80,8 @@ def _word_classes(texts: DataFrame) -> np.ndarray:
     return classes
 
 
-def _describe_lines(lines: pa.Array, classes: np.ndarray, threshold: Fraction) -> dict[str, np.ndarray | pa.Array]:
-    """The signature columns for at most 2**16 lines, whose numbers share a sort key with the tokens."""
+def _sign_lines(places: pa.RecordBatch, lines: pa.Array, classes: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
+    """The signatures of at most 2**16 lines, whose numbers share a sort key with the tokens."""
     rows, hashes = word_hashes(lines)
     tokens = classes[_counter(hashes)].astype(np.uint64) << _HASH_BITS | hashes >> (64 - _HASH_BITS)
     ordered = np.sort(rows.view(np.uint64) << _TOKEN_BITS | tokens)
@@ -93,12 +94,13 @@ def _describe_lines(lines: pa.Array, classes: np.ndarray, threshold: Fraction) -
     spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
     lengths = np.minimum(spare + 1, sizes)
     prefixes = tokens[ranges(np.cumsum(sizes) - sizes, lengths)].view(np.int64)
-    return {
+    outlines = np.rec.fromarrays([*places.columns, sizes, bitmaps.reshape(-1, 2)], OUTLINE)
+    columns = {
         "content": pa.array(map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_pylist()), pa.binary()),
-        "size": sizes.astype(np.int32),
-        **dict(zip(BITMAP, bitmaps.view(np.int64).reshape(-1, 2).T)),
+        "outline": pa.array(np.frombuffer(outlines.tobytes(), f"V{OUTLINE.itemsize}").tolist(), pa.binary()),
         "prefix": pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), prefixes),
     }
+    return pa.record_batch(dict(zip(PLACE, places.columns)) | columns).filter(sizes > 0)
 
 
 def _sign_batch(batch: pa.RecordBatch, classes: np.ndarray, threshold: Fraction) -> Iterator[pa.RecordBatch]:
@@ -108,17 +110,15 @@ def _sign_batch(batch: pa.RecordBatch, classes: np.ndarray, threshold: Fraction)
         places = batch.select(DOCUMENT).take(np.repeat(first + np.arange(len(texts)), counts))
         places = places.append_column("line", pa.array(ranges(0, counts), pa.int32()))
         for start, lines in text_slices(split.flatten()):
-            columns = _describe_lines(lines, classes, threshold)
-            place = dict(zip(PLACE, places.slice(start, len(lines)).columns))
-            yield pa.record_batch(place | columns).filter(columns["size"] > 0)
+            yield _sign_lines(places.slice(start, len(lines)), lines, classes, threshold)
 
 
 def line_signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per line that has words, for keyed ``text``.
 
-    Beside its ``PLACE``, a line has a 128-bit hash of its ``content``, its ``size`` in distinct words,
-    a ``BITMAP`` in which each of them toggles one bit, and the ``prefix`` of its rarest tokens, of which
-    any two lines that reach ``threshold`` share one.
+    Beside its ``PLACE``, a line has a 128-bit hash of its ``content`` and the ``prefix`` of its rarest
+    tokens, of which any two lines that reach ``threshold`` share one. Its ``outline`` holds its size in
+    distinct words, and a bitmap in which each of them toggles one bit.
     """
     classes = texts.sparkSession.sparkContext.broadcast(_word_classes(texts))
 
