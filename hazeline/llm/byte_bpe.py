@@ -20,6 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.llm.arrays import text_slices
 from hazeline.llm.frames import packed, unpacked
 
 # The pre-token pattern that belongs to the public 50k byte-level vocabularies.
@@ -117,6 +118,18 @@ class _PreTokenIds(dict):
         return ids
 
 
+def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """The ids of all texts in order, in slices small enough that a task holds few at a time."""
+    pre_tokens, ids_of = regex.compile(vocabulary.pattern).findall, _PreTokenIds(vocabulary).__getitem__
+    for batch in batches:
+        for _, texts in text_slices(batch):
+            ids, borders = bytearray(), [0]
+            for text in texts.to_pylist():
+                ids += b"".join(map(ids_of, pre_tokens(text.decode(errors="replace"))))
+                borders.append(len(ids) // 4)
+            yield pa.ListArray.from_arrays(borders, np.frombuffer(ids, np.int32))
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the ids of each whole ``text``. Nothing is shuffled.
 
@@ -127,16 +140,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pre_tokens, ids_of = regex.compile(vocabulary.pattern).findall, _PreTokenIds(vocabulary).__getitem__
-        for texts in batches:
-            ids, borders = bytearray(), [0]
-            for text in texts:
-                ids += b"".join(map(ids_of, pre_tokens((text.as_py() or b"").decode(errors="replace"))))
-                borders.append(len(ids) // 4)
-            yield pa.ListArray.from_arrays(borders, np.frombuffer(ids, np.int32))
+        return _encoded(batches, vocabulary)
 
-    encoded = packed(documents).withColumn("ids", token_ids(F.col("row.text").cast("binary")))
-    return unpacked(encoded, token_ids=F.col("ids"))
+    return unpacked(packed(documents, ids=token_ids(F.col("text").cast("binary"))), token_ids=F.col("ids"))
 
 
 def _joined_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:
@@ -159,3 +165,16 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pa.concat_arrays([_joined_tokens(part, tokens) for part in parts])
 
     return unpacked(packed(rows).withColumn("bytes", decoded("row.token_ids")), decoded=F.col("bytes"))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python process per task instead of two."""
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = pa.array(vocabulary.tokens(), pa.binary())
+        for ids in _encoded(batches, vocabulary):
+            yield pa.StructArray.from_arrays([ids, _joined_tokens(ids, tokens)], ["token_ids", "decoded"])
+
+    both = packed(documents, both=there_and_back(F.col("text").cast("binary")))
+    return unpacked(both, token_ids=F.col("both.token_ids"), decoded=F.col("both.decoded"))
