@@ -7,7 +7,7 @@ treated as the stage's operator says, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm.byte_bpe import decode, encode
+from hazeline.llm.byte_bpe import round_trip
 from hazeline.llm.line_dedup import remove_similar_lines
 from hazeline.llm.mixing import mix_sources, source_rates
 from hazeline.llm.quality import drop_low_quality
@@ -42,8 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row into token ids, and say whether they decode to its text. A null text counts as empty."""
-    vocabulary = standard_vocabulary()
-    return decode(encode(docs.select(_COLUMNS), vocabulary), vocabulary).select(
+    return round_trip(docs.select(_COLUMNS), standard_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
