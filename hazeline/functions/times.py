@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline import rules
@@ -35,6 +35,20 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(to_micros(moment)))
 
 
+def _computed(frame: DataFrame, aggregate: Column) -> Column:
+    return F.timestamp_micros(F.lit(frame.agg(F.unix_micros(aggregate)).first()[0]).cast("long"))
+
+
+def newest(frame: DataFrame, time: ColumnOrName) -> Column:
+    """The greatest ``time`` in a frame, or null. It is computed at once, so that filters on it reach a scan."""
+    return _computed(frame, F.max(time))
+
+
+def oldest(frame: DataFrame, time: ColumnOrName) -> Column:
+    """Like :func:`newest`, for the least ``time``."""
+    return _computed(frame, F.min(time))
+
+
 def parse_utc_seconds(text: ColumnOrName) -> Column:
     """The leading ``yyyy-MM-ddTHH:mm:ss`` of the text read as UTC, whatever follows it."""
     in_utc = F.concat(F.substring(text, 1, 19), F.lit("Z"))

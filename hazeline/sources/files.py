@@ -15,11 +15,12 @@ class Folder:
         """Create the folder and its parents unless they exist."""
         self._store.mkdirs(self._path)
 
-    def names(self) -> list[str]:
+    def names(self, subfolder: str = "") -> list[str]:
         """The names in the folder. They are fetched as one text, since every call into the JVM is slow."""
-        if not self._store.exists(self._path):
+        folder = self._path.suffix(f"/{subfolder}") if subfolder else self._path
+        if not self._store.exists(folder):
             return []
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._store.listStatus(self._path))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._store.listStatus(folder))
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 

@@ -1,17 +1,20 @@
 """A Parquet table with a primary key, for clusters that have no table format with MERGE.
 
-Every write is an ordinary Spark write into a new numbered folder, a *commit*, and counts once Spark
-has left its ``_SUCCESS`` marker there. A key's row is the one in its newest commit. So an upsert
-costs as much as the rows it changes, a write that stops midway leaves the table as it was, and no
-file is ever overwritten or removed. A table takes one writer at a time.
+Every write is an ordinary Spark write into a hidden folder. Once that is complete, it is renamed to the
+next free number and is a *commit*. A key's row is the one in its newest commit. So an upsert costs as
+much as the rows it changes, a write that stops midway leaves the table as it was, writers that overlap
+both count, and no file is ever overwritten or removed. Like a stream's progress, this needs a store
+that renames folders atomically.
 """
 
 import re
+import threading
 import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +30,12 @@ FOLD_FACTOR = 8
 MAX_LISTED_HOURS = 5000
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(\d+)-(\d+)-(?:rows|fold)")
+_DAY_FOLDER = re.compile(r"day=(\d{4}-\d\d-\d\d)")
+_NUMBERING = threading.Lock()
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another writer got in the way. Nothing was added, and the write can be tried again."""
 
 
 @dataclass(frozen=True)
@@ -54,10 +63,26 @@ class _Commit(NamedTuple):
     started_micros: int
 
 
+class _Staged(NamedTuple):
+    """A complete write that no reader sees yet."""
+
+    folder: str
+    started_micros: int
+
+    def numbered(self, first: int, last: int, kind: str = "rows") -> _Commit:
+        folder = f"commit={last:010d}-{first:010d}-{self.started_micros}-{kind}"
+        return _Commit(folder, last, first, self.started_micros)
+
+
 def _day(moment: Column | str) -> Column:
     return F.date_from_unix_date(period_no(moment, DAY).cast("int"))
 
 
+def _among(expression: str, numbers: set[int]) -> Column:
+    """A membership test built in one call into the JVM, however many the numbers."""
+    return F.expr(f"{expression} IN ({', '.join(map(str, sorted(numbers))) or 'NULL'})")
+
+
 class KeyedTable:
     """One table of the lake. Frames read from it keep showing the state they were read in."""
 
@@ -97,7 +122,7 @@ class KeyedTable:
         """The current rows of the clock hours in which ``rows`` lie, and of ``margin_hours`` around them.
 
         These include all that share a key with ``rows``, and only their days are opened. If the hours
-        are too many to list, the whole table is returned.
+        are too many to list, all from the first to the last are returned.
         """
         commits = self._live()
         if not commits or self.layout.time is None:
@@ -105,11 +130,24 @@ class KeyedTable:
         hour = period_no(self.layout.time, HOUR)
         touched = {row[0] for row in rows.select(hour).distinct().take(MAX_LISTED_HOURS + 1)}
         if len(touched) > MAX_LISTED_HOURS:
-            return self._current(commits)
+            first, last = rows.agg(F.min(hour) - margin_hours, F.max(hour) + margin_hours).first()
+            in_days = F.unix_date("day").between(first * HOUR // DAY, last * HOUR // DAY)
+            return self._current(commits, in_days | F.col("day").isNull())
         hours = {number + step for number in touched - {None} for step in range(-margin_hours, margin_hours + 1)}
         undated = F.col("day").isNull() & F.lit(None in touched)
-        in_days = F.unix_date("day").isin(sorted({number * HOUR // DAY for number in hours}))
-        return self._current(commits, (in_days | undated) & (hour.isin(sorted(hours)) | undated))
+        in_days = _among("unix_date(day)", {number * HOUR // DAY for number in hours})
+        in_hours = _among(f"floor(unix_seconds({self.layout.time}) / {HOUR})", hours)
+        return self._current(commits, (in_days | undated) & (in_hours | undated))
+
+    def read_newest_day(self) -> DataFrame:
+        """The current rows of the last day that has any. Only folder names are looked at to find it."""
+        commits = self._live()
+        return self._current(commits, F.col("day") >= max(self._days(commits), default="1970-01-01"))
+
+    def greatest(self, column: str) -> int | None:
+        """The greatest value of a column that rises from write to write, from the newest commit with rows."""
+        found = (self._current([commit]).agg(F.max(column)).first()[0] for commit in self._live())
+        return next((value for value in found if value is not None), None)
 
     def read_changes(self, after: datetime) -> DataFrame:
         """The current rows that were stamped, or became visible, later than ``after``.
@@ -128,16 +166,24 @@ class KeyedTable:
         return self._current(self._live(), F.col(self.layout.stamp) > F.timestamp_micros(F.lit(reach)))
 
     def read_stream(self) -> DataFrame:
-        """Everything that is written to the table, as a stream with at-least-once delivery."""
+        """The rows of every finished write, as a stream with at-least-once delivery."""
         folders = "commit=*-rows/day=*" if self.layout.time else "commit=*-rows"
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/{folders}")
+        rows = self.spark.readStream.schema(self.schema).parquet(f"{self.path}/{folders}")
+        # A new commit appears whole. One that is there without its marker was damaged, or copied in part.
+        unfinished = [commit.folder for commit in self._commits() if self._finished_micros(commit) is None]
+        commit = F.regexp_extract("_metadata.file_path", _COMMIT_FOLDER.pattern, 0)
+        return rows.where(~commit.isin(unfinished)) if unfinished else rows
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows``, which must be unique by key. Returns them as written."""
-        number = self._next_number()
-        written = self._write(rows, number, number)
-        self._fold_after(number)
-        return written
+        """Insert or replace ``rows``, which must be unique by key. Returns them as written.
+
+        Of writes that overlap in time, the one that ends last wins the keys they share. In an
+        ``insert_only`` table it raises :class:`ConcurrentWrite` instead, since a key could be doubled.
+        """
+        expected = self._next_number() if self.layout.insert_only else None
+        commit = self._commit(self._stage(rows), expected=expected)
+        self._fold_after(commit.last)
+        return self._current([commit])
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` whose key is not stored. Null keys equal each other."""
@@ -151,7 +197,11 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table in one step. Returns them as written."""
-        return self._write(rows, 0, self._next_number())
+        return self._current([self._commit(self._stage(rows), first=0)])
+
+    def clear(self) -> None:
+        """Make the table empty, which supersedes all its commits."""
+        self.replace(self._current([]))
 
     def compact(self) -> None:
         """Fold all commits into one, after which reading the table is a plain scan."""
@@ -189,8 +239,8 @@ class KeyedTable:
 
     def _current(self, commits: Sequence[_Commit], wanted: Column | None = None) -> DataFrame:
         if not commits:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*blanks).limit(0)
+            blanks = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+            return self.spark.range(1).selectExpr(*blanks).limit(0)
 
         def rows_of(some: Sequence[_Commit]) -> DataFrame:
             rows = self._scan([f"{self.path}/{commit.folder}" for commit in some])
@@ -199,22 +249,46 @@ class KeyedTable:
         columns, keys = self.schema.names, list(self.layout.keys)
         if self.layout.insert_only or len(commits) == 1:
             return rows_of(commits).select(*columns)
-        # The oldest commit is usually the bulk of the table, and stays out of the aggregation.
+        # The oldest commit is usually the bulk of the table. It stays out of the aggregation, and its days
+        # before the first that has changed stay out of the join too.
         oldest, newer = rows_of(commits[-1:]), rows_of(commits[:-1])
-        untouched = oldest.join(newer.select(*keys), keys, "left_anti")
-        return untouched.select(*columns).unionByName(latest_per_key(newer, keys, "commit").select(*columns))
-
-    def _write(self, rows: DataFrame, first: int, last: int, kind: str = "rows") -> DataFrame:
-        folder = f"{self.path}/commit={last:010d}-{first:010d}-{time.time_ns() // 1000}-{kind}"
+        days = self._days(commits[:-1])
+        unchanged = (F.col("day") < min(days)).eqNullSafe(True) if days else F.lit(False)
+        untouched = oldest.where(~unchanged).join(newer.select(*keys), keys, "left_anti")
+        parts = oldest.where(unchanged), untouched, latest_per_key(newer, keys, "commit")
+        return reduce(DataFrame.unionByName, (part.select(*columns) for part in parts))
+
+    def _days(self, commits: Sequence[_Commit]) -> list[str]:
+        names = (name for commit in commits if self.layout.time for name in self._folder.names(commit.folder))
+        return [match[1] for match in map(_DAY_FOLDER.fullmatch, names) if match]
+
+    def _stage(self, rows: DataFrame) -> _Staged:
+        staged = _Staged(f"_staged-{uuid.uuid4().hex}", time.time_ns() // 1000)
         if self.layout.stamp not in rows.columns:
             rows = rows.withColumn(self.layout.stamp, F.current_timestamp())
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema))
         partitions = ["day"] if self.layout.time else []
         if partitions:
             rows = rows.withColumn("day", _day(self.layout.time))
         writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self._scan([folder]).select(*self.schema.names)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{staged.folder}")
+        return staged
+
+    def _commit(self, staged: _Staged, first: int | None = None, expected: int | None = None) -> _Commit:
+        """Give a staged write the next number, which must be the ``expected`` one if any."""
+        with _NUMBERING:
+            number = self._next_number()
+            if expected not in (None, number):
+                raise ConcurrentWrite(f"{self.path} changed while rows were being added to it")
+            commit = staged.numbered(number if first is None else first, number)
+            self._folder.rename(staged.folder, commit.folder)
+            # Another process may have taken the number in the same instant. Whoever sees that steps back.
+            rivals = (other for other in self._commits() if other.last == number and other != commit)
+            if any(self._finished_micros(other) is not None for other in rivals if other.folder.endswith("rows")):
+                self._folder.rename(commit.folder, staged.folder)
+                raise ConcurrentWrite(f"another writer took commit {number} of {self.path}")
+        return commit
 
     def _fold_after(self, number: int) -> None:
         """Keep the live commits few, while rewriting each row only a logarithmic number of times."""
@@ -226,4 +300,5 @@ class KeyedTable:
 
     def _fold(self, commits: Sequence[_Commit]) -> None:
         if len(commits) > 1:
-            self._write(self._current(commits), commits[-1].first, commits[0].last, "fold")
+            staged = self._stage(self._current(commits))
+            self._folder.rename(staged.folder, staged.numbered(commits[-1].first, commits[0].last, "fold").folder)

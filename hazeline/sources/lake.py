@@ -21,6 +21,10 @@ BLANK_READINGS = "blank_readings"
 LATEST_BOARD = "latest_board"
 ACTIVITY = "station_activity"
 PUBLISH_CURSORS = "publish_cursors"
+REPORT_TIMES = "report_times"
+FAILED_POLLS = "failed_polls"
+FORWARDED = "forwarded_messages"
+KEY_POSITIONS = "forwarded_keys"
 
 GOLD_TABLES = (HOURLY_AQI, COMPLETENESS, JUMPS, STUCK)
 
@@ -70,11 +74,19 @@ LAYOUTS = {
     ),
     STUCK: Layout(f"{_READING}, idx double, readings_6h int, stuck boolean", keys=_READING_KEY, time="hour_ts"),
     # Readings whose first message had no value. They keep a resent value out of the two tables above.
-    BLANK_READINGS: Layout(_READING, keys=_READING_KEY, time="hour_ts", insert_only=True),
+    BLANK_READINGS: Layout(_READING, keys=_READING_KEY, time="hour_ts"),
+    # The times that batch jobs counted toward completeness, to which a stream adds those that it sees.
+    REPORT_TIMES: Layout("station string, ts timestamp", keys=("station", "ts"), time="ts", insert_only=True),
+    FAILED_POLLS: Layout("poll_id bigint", keys=("poll_id",), insert_only=True),
+    FORWARDED: Layout(
+        f"{LOG}, topic_partition int, key_position bigint", keys=("message_id",), time="arrived_at", insert_only=True
+    ),
+    KEY_POSITIONS: Layout("msg_key string, last_position bigint", keys=("msg_key",)),
     LATEST_BOARD: Layout(_STATION_HOUR, keys=("station",)),
     ACTIVITY: Layout(
         "station string, first_seen timestamp, last_seen timestamp, back_at timestamp, status string",
-        keys=("station", "first_seen"),
+        keys=("station", "back_at"),
+        time="back_at",
     ),
     PUBLISH_CURSORS: Layout("table_name string, cursor timestamp", keys=("table_name",)),
 }
@@ -104,9 +116,14 @@ class Lake:
         """Where a stream keeps its offsets and state."""
         return f"{self.root}/progress/{job}"
 
-    def has_progress(self, job: str) -> bool:
-        """Whether that stream has ever been started on this lake."""
-        return bool(Folder(self.spark, self.progress_folder(job)).names())
+    def state_table(self, job: str, name: str, schema: str) -> KeyedTable:
+        """Rows that a stream keeps for itself between micro-batches. They are only ever added or replaced whole."""
+        return KeyedTable(self.spark, f"{self.root}/state/{job}-{name}", Layout(schema, keys=(), insert_only=True))
+
+    def superseded_state(self) -> list[str]:
+        """The folders of stream state that later state has replaced."""
+        names = (name.rpartition("-") for name in Folder(self.spark, f"{self.root}/state").names())
+        return [folder for job, _, name in names for folder in self.state_table(job, name, "").superseded_folders()]
 
 
 class ServingLake(Lake):

@@ -1,14 +1,17 @@
 """Keyed writes to the lake's tables."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import instant
+from hazeline.session import concurrently
 from hazeline.sources import keyed_table
-from hazeline.sources.keyed_table import KeyedTable, Layout
+from hazeline.sources.keyed_table import ConcurrentWrite, KeyedTable, Layout
 from tests.support import at, frame, physical_plan, tuples
 
 SCHEMA = "name string, moment timestamp, value int"
@@ -61,6 +64,48 @@ def test_files_without_a_success_marker_do_not_count(table):
     assert content(table.read()) == [("a", at(0), 1), ("c", at(0), 3)]
 
 
+def streamed(table, progress):
+    seen = []
+    writer = table.read_stream().writeStream.foreachBatch(lambda batch, _: seen.extend(content(batch)))
+    writer.option("checkpointLocation", str(progress)).trigger(availableNow=True).start().awaitTermination()
+    return seen
+
+
+def test_the_stream_skips_writes_that_are_unfinished_or_lost_their_marker(table, tmp_path):
+    table.upsert(rows(table, ("a", at(0), 1)))
+    table.upsert(rows(table, ("b", at(0), 2)))
+    max(Path(table.path).glob("commit=*/_SUCCESS")).unlink()
+    table._stage(rows(table, ("c", at(0), 3)))
+    assert streamed(table, tmp_path / "progress") == [("a", at(0), 1)]
+
+
+def test_writers_that_overlap_all_survive(spark, table):
+    writes = [(name, at(0), 1) for name in "abcd"]
+    concurrently(spark, *(partial(table.upsert, rows(table, write)) for write in writes))
+    assert content(table.read()) == writes and not table.superseded_folders()
+
+
+def test_a_writer_whose_number_another_process_took_raises_and_adds_nothing(table, monkeypatch):
+    table.upsert(rows(table, ("a", at(0), 1)))
+    monkeypatch.setattr(table, "_next_number", lambda: 0)
+    with pytest.raises(ConcurrentWrite):
+        table.upsert(rows(table, ("b", at(0), 2)))
+    assert content(table.read()) == [("a", at(0), 1)]
+
+
+def test_overlapping_inserts_cannot_double_a_key(spark, table, monkeypatch):
+    slow, quick = (KeyedTable(spark, table.path, replace(table.layout, insert_only=True)) for _ in range(2))
+
+    def overtaken(added):
+        quick.insert_if_absent(added)
+        return quick._stage(added)
+
+    monkeypatch.setattr(slow, "_stage", overtaken)
+    with pytest.raises(ConcurrentWrite):
+        slow.insert_if_absent(rows(table, ("a", at(0), 1)))
+    assert content(slow.read()) == [("a", at(0), 1)]
+
+
 def test_replace_drops_all_earlier_rows(table):
     table.upsert(rows(table, ("a", at(0), 1)))
     table.replace(rows(table, ("b", at(0), 2)))
@@ -81,11 +126,7 @@ def test_folding_changes_neither_the_rows_nor_the_stream(table, monkeypatch, tmp
     assert "Exchange" not in physical_plan(table.read())
     assert len(table.superseded_folders()) == len(list(Path(table.path).iterdir())) - 1
 
-    streamed = []
-    writer = table.read_stream().writeStream.foreachBatch(lambda batch, _: streamed.extend(content(batch)))
-    job = writer.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start()
-    job.awaitTermination()
-    assert streamed == sorted(writes)
+    assert streamed(table, tmp_path / "progress") == sorted(writes)
 
 
 def test_reads_by_time_open_only_the_days_concerned(table):
