@@ -9,6 +9,7 @@ remains is scaled by its robust spread among all sensors of the pollutant.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import first_label
 from hazeline.functions.times import HOUR, local_day, period_no
 from hazeline.operators.joins import lookup_join
 from hazeline.operators.neighbours import MIN_WITNESSES, with_neighbour_median
@@ -20,8 +21,11 @@ ALARM_SCORE = 4.0
 MIN_HOURS = 12
 BASELINE_DAYS = 14
 MIN_BASELINE_DAYS = 2
+TOO_FEW_HOURS = "too few unflagged hours"
+TOO_LITTLE_HISTORY = "too few earlier days"
 
 _SENSOR_DAY = (*SENSOR, "local_day")
+_TRAITS = ("level", "roughness")
 # Added before taking logarithms, so that small values do not turn into large shifts.
 _LEVEL_OFFSET = 10
 _ROUGHNESS_OFFSET = 0.01
@@ -31,42 +35,39 @@ _MIN_SPREAD = 0.01
 
 
 def _sensor_days(faults: DataFrame) -> DataFrame:
-    """The level and roughness of each sensor-day with enough hours that no other rule has flagged."""
+    """The level and roughness of each sensor-day, over its ``hours`` with a value that no other rule has flagged."""
     in_day = Window.partitionBy(*_SENSOR_DAY).orderBy("hour")
+    sound = F.avg(F.when(~F.col("stuck") & ~F.col("implausible"), F.col("idx")))
     return (
-        faults.where(~F.col("stuck") & ~F.col("implausible"))
-        .groupBy(*SENSOR, local_day("hour_ts").alias("local_day"), period_no("hour_ts", HOUR).alias("hour"))
-        .agg(F.avg("idx").alias("idx"), F.log(F.avg("idx") + _LEVEL_OFFSET).alias("level"))
-        .withColumn("step", F.abs(F.col("level") - F.lag("level").over(in_day)))
+        faults.groupBy(*SENSOR, local_day("hour_ts").alias("local_day"), period_no("hour_ts", HOUR).alias("hour"))
+        .agg(sound.alias("idx"), F.log(sound + _LEVEL_OFFSET).alias("level"))
+        .withColumn("step", F.abs(F.col("level") - F.expr("lag(level) IGNORE NULLS").over(in_day)))
         .groupBy(*_SENSOR_DAY)
         .agg(
-            F.count("*").cast("int").alias("hours"),
+            F.count("idx").cast("int").alias("hours"),
             F.avg("idx").alias("mean_idx"),
             F.avg("level").alias("level"),
             F.log(F.avg("step") + _ROUGHNESS_OFFSET).alias("roughness"),
         )
-        .where(F.col("hours") >= MIN_HOURS)
     )
 
 
-def _shifts(days: DataFrame) -> DataFrame:
-    """One row per sensor-day and ``trait``, with its ``shift`` from the sensor's own recent normal."""
-    before = Window.partitionBy(*SENSOR, "trait").orderBy(F.unix_date("local_day")).rangeBetween(-BASELINE_DAYS, -1)
+def _with_shifts(days: DataFrame, min_hours: int, min_baseline_days: int) -> DataFrame:
+    """Turn both traits into their shift from the sensor's own recent normal, or say why a day has none."""
+    before = Window.partitionBy(*SENSOR).orderBy(F.unix_date("local_day")).rangeBetween(-BASELINE_DAYS, -1)
+    full = F.col("hours") >= min_hours
+    normal = {trait: F.percentile(F.when(full, F.col(trait)), 0.5).over(before) for trait in _TRAITS}
+    reason = first_label([(~full, TOO_FEW_HOURS), (F.col("baseline_days") < min_baseline_days, TOO_LITTLE_HISTORY)])
     return (
-        days.unpivot([*_SENSOR_DAY, "hours", "mean_idx"], ["level", "roughness"], "trait", "value")
-        .withColumn("baseline_days", F.count("*").over(before).cast("int"))
-        .withColumn("shift", F.col("value") - F.percentile("value", 0.5).over(before))
-        .where(F.col("baseline_days") >= MIN_BASELINE_DAYS)
+        days.withColumn("baseline_days", F.count_if(full).over(before).cast("int"))
+        .withColumns({trait: F.col(trait) - normal[trait] for trait in _TRAITS})
+        .withColumn("unscored_reason", reason)
     )
 
 
-def anomaly_scores(faults: DataFrame, neighbours: DataFrame, alarm_score: float = ALARM_SCORE) -> DataFrame:
-    """Per sensor and local day, ``drift_score`` and ``noise_score`` in robust standard deviations.
-
-    A day is ``anomalous`` if the sensor drifted either way, or grew noisier, by ``alarm_score``.
-    """
-    shifts = checkpointed(_shifts(_sensor_days(faults)))
-    regional = with_neighbour_median(shifts.select(*_SENSOR_DAY, "trait", "shift"), neighbours, "shift").drop("shift")
+def _scores(days: DataFrame, neighbours: DataFrame) -> DataFrame:
+    shifts = days.unpivot(list(_SENSOR_DAY), list(_TRAITS), "trait", "shift")
+    regional = with_neighbour_median(shifts, neighbours, "shift").drop("shift")
     witnessed = F.zeroifnull("neighbours") >= MIN_WITNESSES
     weather = F.when(witnessed, F.col("neighbour_median")).otherwise(0)
     residuals = checkpointed(
@@ -81,10 +82,28 @@ def anomaly_scores(faults: DataFrame, neighbours: DataFrame, alarm_score: float
     score = F.col("residual") / F.col("spread")
     return (
         lookup_join(residuals, spreads, peers)
-        .groupBy(*_SENSOR_DAY, "hours", "mean_idx", "baseline_days", F.zeroifnull("neighbours").alias("neighbours"))
+        .groupBy(*_SENSOR_DAY, F.zeroifnull("neighbours").alias("neighbours"))
         .agg(
             F.max(F.when(F.col("trait") == "level", score)).alias("drift_score"),
             F.max(F.when(F.col("trait") == "roughness", score)).alias("noise_score"),
         )
-        .withColumn("anomalous", F.greatest(F.abs("drift_score"), "noise_score") >= alarm_score)
     )
+
+
+def anomaly_scores(
+    faults: DataFrame,
+    neighbours: DataFrame,
+    alarm_score: float = ALARM_SCORE,
+    min_hours: int = MIN_HOURS,
+    min_baseline_days: int = MIN_BASELINE_DAYS,
+) -> DataFrame:
+    """Every sensor and local day with a value, with ``drift_score`` and ``noise_score`` in robust standard deviations.
+
+    A day is ``anomalous`` if the sensor drifted either way, or grew noisier, by ``alarm_score``. It is
+    scored if it has ``min_hours`` unflagged hours, and the two weeks before it have ``min_baseline_days``
+    such days. Otherwise its scores and verdict are null, and ``unscored_reason`` says which is lacking.
+    """
+    days = checkpointed(_with_shifts(_sensor_days(faults), min_hours, max(min_baseline_days, 1)))
+    scores = _scores(days.where(F.col("unscored_reason").isNull()), neighbours)
+    scored = days.drop(*_TRAITS).join(scores, list(_SENSOR_DAY), "left")
+    return scored.withColumn("anomalous", F.greatest(F.abs("drift_score"), "noise_score") >= alarm_score)

@@ -38,8 +38,15 @@ def jump_threshold_fit(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return jump_limits.fit_jump_limits(open_gold(spark, data_dir, lake).jumps())
 
 
-def sensor_anomaly_scores(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Per sensor and day, scores for drift and noise against its own history and its neighbours."""
+def sensor_anomaly_scores(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    min_hours: int = anomalies.MIN_HOURS,
+    min_baseline_days: int = anomalies.MIN_BASELINE_DAYS,
+) -> DataFrame:
+    """Every sensor-day with scores for drift and noise against its history and its neighbours, or why it has none."""
     gold = open_gold(spark, data_dir, lake)
     stations = checkpointed(latest.located_stations(gold.hourly()).select("station", "latitude", "longitude"))
-    return anomalies.anomaly_scores(gold.faults(), neighbours.nearest_neighbours(stations))
+    around = neighbours.nearest_neighbours(stations)
+    return anomalies.anomaly_scores(gold.faults(), around, min_hours=min_hours, min_baseline_days=min_baseline_days)
