@@ -5,12 +5,12 @@ import inspect
 import logging
 import threading
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.jobs.backfill import rebuild_gold, rebuild_silver
-from hazeline.jobs.publish import PUBLISH_SECONDS, keep_publishing, publish_gold
+from hazeline.jobs.publish import FIRST_RUN_REACH, PUBLISH_SECONDS, keep_publishing, publish_gold
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.messages import log_messages
 from hazeline.plans.catalog import all_queries
@@ -23,7 +23,11 @@ from hazeline.sources.lake import GOLD_TABLES, LAYOUTS, RAW_LOG, Lake, ServingLa
 from hazeline.streaming import alerts, deployment, gold, ingest
 from hazeline.streaming.runner import await_jobs
 
-_JOBS_ON_THE_LOG = {"silver": ingest.start_silver_ingest, "all": deployment.start_all}
+_JOBS_ON_THE_LOG = {
+    "silver": ingest.start_silver_ingest,
+    "forward": ingest.start_stored_forwarder,
+    "all": deployment.start_all,
+}
 _JOBS_ON_READINGS = {
     "aqi": gold.start_station_aqi,
     "completeness": gold.start_completeness,
@@ -99,10 +103,11 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
     source, target = Lake(spark, args.lake), ServingLake(spark, args.serving)
+    reach = None if args.everything else timedelta(days=args.reach_days)
     if args.once:
-        publish_gold(source, target)
+        publish_gold(source, target, first_run_reach=reach)
     else:
-        keep_publishing(source, target, threading.Event(), args.every)
+        keep_publishing(source, target, threading.Event(), args.every, reach)
 
 
 def _run_status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +122,8 @@ def _run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
         table.compact()
         for folder in table.superseded_folders():
             print(folder)
+    for folder in Lake(spark, args.lake).superseded_state():
+        print(folder)
 
 
 def _summary(function: Callable) -> str:
@@ -201,6 +208,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     publish = lake_command("publish", _run_publish, "copy changed gold rows to the serving lake")
     publish.add_argument("--serving", required=True, help="the root folder of the serving lake")
+    reach = publish.add_mutually_exclusive_group()
+    reach.add_argument("--reach-days", type=float, default=FIRST_RUN_REACH.days, help="how far back a first run goes")
+    reach.add_argument("--everything", action="store_true", help="let a first run copy all rows, however old")
     _add_cadence(publish, PUBLISH_SECONDS)
 
     lake_command("status", _run_status, "show the size and newest time of the silver and gold tables")

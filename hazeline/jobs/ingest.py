@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators import feed, validation
-from hazeline.session import cached, concurrently
-from hazeline.sources.lake import RAW_LOG, REJECTS, SILVER, Lake
+from hazeline.session import cached, checkpointed, concurrently
+from hazeline.sources.lake import FAILED_POLLS, RAW_LOG, REJECTS, SILVER, Lake
 
 
 @dataclass(frozen=True)
@@ -31,11 +31,19 @@ class IngestCounts:
 
 
 def publish_polls(pages: DataFrame, lake: Lake, source: str = feed.FEED_SOURCE) -> PollCounts:
-    """Append the readings of whole polls to the raw log, unless they were published before."""
+    """Append the readings of whole polls to the raw log, unless they were published before.
+
+    Failed polls are remembered, so a page of one that turns up later publishes nothing either.
+    """
+    log, failures = lake.table(RAW_LOG), lake.table(FAILED_POLLS)
+    pages = pages.join(failures.read(), "poll_id", "left_anti")
     with cached(feed.first_sightings(feed.snapshot_rows(pages))) as sightings:
-        log = lake.table(RAW_LOG)
-        published = log.upsert(feed.envelopes(log.absent(sightings), source)).count()
-    failed, fetched = feed.poll_totals(pages).agg(F.count_if("failed"), F.zeroifnull(F.sum("fetched"))).first()
+        fresh = checkpointed(log.absent(sightings))
+    published = log.upsert(feed.envelopes(fresh, source, log.greatest("message_id") or 0)).count()
+    polls = checkpointed(feed.poll_totals(pages))
+    failed, fetched = polls.agg(F.count_if("failed"), F.zeroifnull(F.sum("fetched"))).first()
+    if failed:
+        failures.upsert(polls.where("failed"))
     return PollCounts(failed, fetched, published, fetched - published)
 
 

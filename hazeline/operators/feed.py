@@ -1,12 +1,13 @@
 """From polled pages of the feed's snapshot to the messages of the log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import format_iso, parse_feed_time
+from hazeline.functions.times import format_iso, newest, oldest, parse_feed_time, shifted
 from hazeline.operators.joins import fits_broadcast, lookup_join
 from hazeline.operators.keyed import first_per_key
 from hazeline.operators.messages import envelope_json
+from hazeline.operators.timeline import with_running
 from hazeline.session import checkpointed
 from hazeline.sources.schemas import RECORD_FIELDS
 
@@ -16,7 +17,6 @@ FEED_SOURCE = "feed.example"
 # The snapshot repeats a reading in every poll until it is overwritten. These fields identify it.
 FINGERPRINT = ("station", "pollutant_id", "last_update")
 _FETCH_ORDER = ("polled_at", "page_offset", "page_id", "record_no")
-_RECORD_NO_BITS = 20
 
 
 def _fields_of(pages: DataFrame) -> DataFrame:
@@ -43,10 +43,20 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, FINGERPRINT, rows.columns, F.struct(*_FETCH_ORDER))
 
 
-def envelopes(rows: DataFrame, source: str = FEED_SOURCE) -> DataFrame:
-    """Snapshot rows as rows of the log, keyed by station, beside their fingerprint and ``event_ts``."""
-    headed = rows.select(
-        F.shiftleft("page_id", _RECORD_NO_BITS).bitwiseOR(F.col("record_no")).alias("message_id"),
+def envelopes(rows: DataFrame, source: str = FEED_SOURCE, last_id: int = 0) -> DataFrame:
+    """Snapshot rows as rows of the log, keyed by station, beside their fingerprint and ``event_ts``.
+
+    They are numbered in fetch order, from ``last_id`` on. One window sees a page, the other a poll's page counts.
+    """
+    *page, within_page = _FETCH_ORDER
+    pages = rows.groupBy(*page).count()
+    polls = pages.groupBy("polled_at").agg(F.sum("count").alias("total"))
+    polls = with_running(polls, [], F.unix_micros("polled_at"), F.sum, "total", "in_earlier_polls", tiers=2)
+    in_earlier_pages = F.sum("count").over(Window.partitionBy("polled_at").orderBy(*page)) - F.col("count")
+    before = F.zeroifnull("in_earlier_polls") + in_earlier_pages + last_id
+    offsets = pages.join(polls, "polled_at").select(*page, before.alias("before"))
+    headed = rows.join(offsets, page).select(
+        (F.col("before") + F.row_number().over(Window.partitionBy(*page).orderBy(within_page))).alias("message_id"),
         F.col("polled_at").alias("arrived_at"),
         F.lit(SCHEMA_VERSION).alias("schema_version"),
         F.lit(source).alias("feed_source"),
@@ -77,6 +87,20 @@ def poll_totals(pages: DataFrame) -> DataFrame:
     )
 
 
+def first_open_poll(pages: DataFrame, patience_seconds: int) -> Column:
+    """The start of the oldest poll that may still get pages, or null.
+
+    A poll has ended once a fetch failed, its pages cover the snapshot whose size they state, or another
+    poll has started ``patience_seconds`` after it.
+    """
+    count = F.col("record_count")
+    covered = F.least(F.sum(count), F.max(F.col("page_offset").cast("long") + count)) >= F.max("total_records")
+    ended = F.bool_or(count.isNull()) | F.coalesce(covered, F.lit(False))
+    polls = _fields_of(pages).groupBy("poll_id").agg(F.min("polled_at").alias("start"), ended.alias("ended"))
+    overtaken = F.col("start") <= shifted(newest(polls, "start"), -patience_seconds)
+    return oldest(polls.where(~F.col("ended") & ~overtaken), "start")
+
+
 def poll_cycle_stats(pages: DataFrame) -> DataFrame:
     """:func:`poll_totals`, and how many of the records were new and how many seen before."""
     sightings = first_sightings(snapshot_rows(pages).select(*FINGERPRINT, *_FETCH_ORDER, "poll_id"))

@@ -3,17 +3,21 @@
 Given the same ``lake`` again, a job resumes and takes in only the files that have landed since.
 """
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import parse_iso
 from hazeline.operators.aqi import LABELS, STATION_HOUR, VERDICT_COLUMNS
+from hazeline.operators.lateness import watermark
 from hazeline.operators.messages import HEADER_COLUMNS, decode_log
 from hazeline.operators.validation import SILVER_COLUMNS
 from hazeline.plans.common import archived_readings, logged_readings
 from hazeline.sources.gold import StoredGold
 from hazeline.sources.inputs import stream_input
-from hazeline.sources.lake import GOLD_TABLES, LATEST_BOARD, RAW_LOG, SILVER, Lake, ServingLake
+from hazeline.sources.lake import FORWARDED, GOLD_TABLES, LATEST_BOARD, RAW_LOG, SILVER, Lake, ServingLake
 from hazeline.sources.schemas import RECORD_FIELDS
 from hazeline.streaming import alerts, deployment, gold, ingest
 from hazeline.streaming.runner import await_jobs
@@ -104,3 +108,44 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str, lake: Lake | None = No
         .groupBy("station")
         .agg(*(F.max_by(name, "hour_ts").alias(name) for name in shown), F.count("*").alias("hours_stored"))
     )
+
+
+def topic_forward_stream(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, partitions: int = ingest.TOPIC_PARTITIONS
+) -> DataFrame:
+    """Forward the JSON log to a partitioned destination, each message once and in order per key, and return it."""
+    lake = lake or Lake.fresh(spark, "forward")
+    log = stream_input(spark, data_dir, "topic_messages")
+    await_jobs(ingest.start_stored_forwarder(log, lake, partitions=partitions))
+    return lake.table(FORWARDED).read().select("message_id", "msg_key", "payload", "topic_partition", "key_position")
+
+
+def _listed(name: str, rows: DataFrame, time: str, value: str, flagged: str) -> DataFrame:
+    """The rows of a gold table in the columns that all four have in common."""
+    return rows.selectExpr(
+        f"'{name}' AS table_name",
+        "station",
+        "pollutant" if "pollutant" in rows.columns else "'' AS pollutant",
+        f"{time} AS ts",
+        f"double({value}) AS main_value",
+        f"{flagged} AS flagged",
+        "prev_hour_ts" if "prev_hour_ts" in rows.columns else "timestamp(NULL) AS prev_hour_ts",
+    )
+
+
+def backfill_to_live(spark: SparkSession, data_dir: str, lake: Lake | None = None, reach_days: int = 0) -> DataFrame:
+    """Backfill gold, hand over to the streams, repair and publish, and return every settled row that is served.
+
+    The first publish copies the changes of ``reach_days``, or all rows if that is 0.
+    """
+    lake = lake or Lake.fresh(spark, "go-live")
+    served = StoredGold(ServingLake(spark, f"{lake.root}/serving"))
+    logged = logged_readings(spark, data_dir, streaming=True), logged_readings(spark, data_dir)
+    deployment.go_live(archived_readings(spark, data_dir), *logged, lake, served.lake, timedelta(reach_days) or None)
+    checks = (
+        _listed("completeness_24h", served.completeness(), "window_end", "hours_reported", "NOT meets_16h_rule"),
+        _listed("pollutant_jumps", served.jumps(), "hour_ts", "jump", "implausible"),
+        _listed("stuck_sensors", served.stuck(), "hour_ts", "readings_6h", "stuck"),
+    )
+    settled = reduce(DataFrame.union, checks).where(F.col("ts") <= watermark(served.clock()))
+    return _listed("station_aqi_hourly", served.hourly(), "hour_ts", "aqi", "aqi IS NULL").union(settled)

@@ -20,8 +20,8 @@ def log_from_records(records: DataFrame) -> DataFrame:
 
 
 def records_from_log(log: DataFrame) -> DataFrame:
-    """A batch of log rows as Kafka records keyed by station. Each task sends its share in arrival order."""
-    in_order = log.sortWithinPartitions("arrived_at", "message_id")
+    """A batch of log rows as Kafka records keyed by station. One task sends all of a key, in arrival order."""
+    in_order = log.repartition("msg_key").sortWithinPartitions("arrived_at", "message_id")
     return in_order.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 

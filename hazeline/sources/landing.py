@@ -13,8 +13,8 @@ _DIRECTORY_RESPONSE = f"results array<struct<id bigint, name string, {LOCATION_D
 def feed_pages(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The feed's responses, saved as ``<folder>/<poll start in epoch seconds>/<page offset>.json``.
 
-    A response that is not the expected JSON counts as a failed fetch. For a stream, move a poll's
-    folder into place only once it is complete.
+    A response that is not the expected JSON counts as a failed fetch. For a stream, move each file
+    into place only once it is complete.
     """
     reader = (spark.readStream if streaming else spark.read).option("multiLine", True)
     responses = reader.schema(f"{_FEED_RESPONSE}, _corrupt_record string").json(f"{folder}/*/*.json")

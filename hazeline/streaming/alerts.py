@@ -3,15 +3,20 @@
 The job keeps each station's spans of activity. The end of a span becomes an alert when the feed has
 moved far enough past it, and the next span closes that alert. Spans merge in any order, so a late
 reading that proves a silence false withdraws its alert.
+
+Spans are filed under the time at which the next one begins. A reading can only change the spans filed
+at or after its own time, so a micro-batch leaves the older days unopened.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline import rules
-from hazeline.functions.times import MINUTE, shifted
+from hazeline.functions.times import instant, newest, oldest
 from hazeline.operators.activity import activity_pieces, activity_spans, dark_from
+from hazeline.operators.lateness import watermark
 from hazeline.session import cached
 from hazeline.sources.lake import ACTIVITY, Lake
 from hazeline.streaming.runner import start_job
@@ -19,18 +24,29 @@ from hazeline.streaming.runner import start_job
 _WATCHED = "watched"
 _ALERTED = "alerted"
 _ABSORBED = "absorbed"
+# Where each station's last span is filed. No reading has this time, since theirs are whole seconds.
+_NOT_YET = datetime.max
 
 
 def track_activity(readings: DataFrame, lake: Lake) -> None:
-    """Merge the readings' signs of life into the stored spans, and upsert the spans that changed."""
+    """Merge the readings into their own stations' spans, and raise the alerts that have become due."""
     table = lake.table(ACTIVITY)
-    stored = table.read().where(F.col("status") != _ABSORBED).drop("updated_at")
-    pieces = activity_pieces(readings).unionByName(stored.select("station", "first_seen", "last_seen"))
-    with cached(activity_spans(pieces)) as spans:
-        watermark = shifted(spans.agg(F.max("last_seen")).scalar(), -rules.LATENESS_MINUTES * MINUTE)
-        current = spans.withColumn("status", F.when(dark_from() <= watermark, _ALERTED).otherwise(_WATCHED))
+    clock_before = newest(table.read_between(instant(_NOT_YET)), "last_seen")
+    with cached(activity_pieces(readings)) as pieces:
+        due = dark_from() <= watermark(F.greatest(clock_before, newest(pieces, "last_seen")))
+        status = F.when(due, _ALERTED).otherwise(_WATCHED)
+        # A span that is still watched is followed by none before the last watermark.
+        recent = table.read_between(F.least(oldest(pieces, "first_seen"), watermark(clock_before)))
+        heard = pieces.groupBy("station").agg(F.min("first_seen").alias("heard_from"))
+        recent = recent.where(F.col("status") != _ABSORBED).drop("updated_at").join(heard, "station", "left")
+        reached = (F.col("back_at") >= F.col("heard_from")).eqNullSafe(True)
+        stored, others = (recent.where(wanted).drop("heard_from") for wanted in (reached, ~reached))
+
+        spans = activity_spans(pieces.unionByName(stored.select(*pieces.columns)))
+        spans = spans.withColumns({"back_at": F.coalesce("back_at", instant(_NOT_YET)), "status": status})
         absorbed = stored.join(spans, list(table.layout.keys), "left_anti").withColumn("status", F.lit(_ABSORBED))
-        table.upsert(current.subtract(stored).unionByName(absorbed))
+        raised = others.where((F.col("status") == _WATCHED) & due).withColumn("status", status)
+        table.upsert(spans.subtract(stored).unionByName(absorbed).unionByName(raised))
 
 
 def start_dark_alerts(readings: DataFrame, lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
@@ -42,4 +58,5 @@ def start_dark_alerts(readings: DataFrame, lake: Lake, every_seconds: int | None
 def dark_alerts(lake: Lake) -> DataFrame:
     """The stored alerts. ``back_at`` is null while the station is still silent."""
     alerted = lake.table(ACTIVITY).read().where(F.col("status") == _ALERTED)
-    return alerted.select("station", "last_seen", dark_from().alias("dark_from"), "back_at")
+    back_at = F.nullif(F.col("back_at"), instant(_NOT_YET)).alias("back_at")
+    return alerted.select("station", "last_seen", dark_from().alias("dark_from"), back_at)

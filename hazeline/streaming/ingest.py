@@ -3,21 +3,48 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeline.jobs.forward import DeliveryCounts, forward_messages
 from hazeline.jobs.ingest import IngestCounts, PollCounts, ingest_messages, publish_polls
+from hazeline.operators.feed import first_open_poll
+from hazeline.session import cached
 from hazeline.sources.kafka import Topic
-from hazeline.sources.lake import RAW_LOG, SILVER, Lake
-from hazeline.streaming.runner import log_counts, start_job
+from hazeline.sources.lake import FORWARDED, RAW_LOG, SILVER, Lake
+from hazeline.sources.schemas import FEED_PAGES
+from hazeline.streaming.runner import await_jobs, log_counts, running_job, start_job
 
 POLL_SECONDS = 600
+TOPIC_PARTITIONS = 6
 
 
 def start_feed_publisher(
     pages: DataFrame, lake: Lake, every_seconds: int | None = None, report: Callable[[PollCounts], None] = log_counts
 ) -> StreamingQuery:
-    """Publish each new reading of a stream of pages to the raw log. The pages of a poll must land together."""
-    return start_job(RAW_LOG, pages, lake, lambda batch: report(publish_polls(batch, lake)), every_seconds)
+    """Publish each new reading of a stream of pages to the raw log, in whole polls and the oldest first.
+
+    A running job holds pages back until their poll is known to have ended, since a later page may
+    still fail it. A drain takes the end of its input for the end of all polls, and returns once they
+    are published.
+    """
+    held = lake.state_table(RAW_LOG, "held", FEED_PAGES)
+
+    def publish_ended(batch: DataFrame) -> None:
+        with cached(batch.unionByName(held.read().drop("updated_at")).dropDuplicates(["page_id"])) as landed:
+            behind_open_poll = F.col("polled_at") >= first_open_poll(landed, POLL_SECONDS)
+            waiting = landed.where(behind_open_poll).select("poll_id").distinct()
+            report(publish_polls(landed.join(waiting, "poll_id", "left_anti"), lake))
+            held.replace(landed.join(waiting, "poll_id", "left_semi"))
+
+    if every_seconds is not None or running_job(RAW_LOG, lake):
+        return start_job(RAW_LOG, pages, lake, publish_ended, every_seconds)
+    await_jobs(drain := start_job(RAW_LOG, pages, lake, held.upsert, None))
+    if not held.read().isEmpty():
+        with cached(held.read().drop("updated_at").dropDuplicates(["page_id"])) as landed:
+            report(publish_polls(landed, lake))
+        held.clear()
+    return drain
 
 
 def start_log_forwarder(topic: Topic, lake: Lake, every_seconds: int | None = None) -> StreamingQuery:
@@ -25,6 +52,17 @@ def start_log_forwarder(topic: Topic, lake: Lake, every_seconds: int | None = No
     return start_job(f"{RAW_LOG}_to_{topic.name}", lake.table(RAW_LOG).read_stream(), lake, topic.send, every_seconds)
 
 
+def start_stored_forwarder(
+    log: DataFrame,
+    lake: Lake,
+    every_seconds: int | None = None,
+    partitions: int = TOPIC_PARTITIONS,
+    report: Callable[[DeliveryCounts], None] = log_counts,
+) -> StreamingQuery:
+    """Forward a stream of messages in arrival order to a partitioned table, each once and in order per key."""
+    return start_job(FORWARDED, log, lake, lambda rows: forward_messages(rows, lake, partitions, report), every_seconds)
+
+
 def start_silver_ingest(
     log: DataFrame, lake: Lake, every_seconds: int | None = None, report: Callable[[IngestCounts], None] = log_counts
 ) -> StreamingQuery:

@@ -48,8 +48,17 @@ def test_kafka_records_make_a_round_trip_through_the_log(spark):
     records = [("\u00e9".encode(), b"first", 0, 7, at(0)), (None, None, 1, 7, at(0)), (b"", b"third", 0, 8, at(1))]
     log = kafka.log_from_records(frame(spark, schema, records[::-1]))
     assert len(set(tuples(log, "message_id"))) == 3
-    sent = kafka.records_from_log(log.coalesce(1))
-    assert [tuple(row) for row in sent.collect()] == [("\u00e9", "first"), (None, None), ("", "third")]
+    assert tuples(kafka.records_from_log(log)) == [(None, None), ("", "third"), ("\u00e9", "first")]
+
+
+def test_one_task_sends_all_messages_of_a_station_in_order(spark):
+    rows = [(number, at(0, number // 9), f"s{number % 4}", str(number)) for number in range(80)]
+    sent = kafka.records_from_log(frame(spark, INPUT_TABLES["topic_messages"], rows[::-1]).repartition(5))
+    records = dicts(sent.selectExpr("*", "spark_partition_id() AS task"))
+    for station in range(4):
+        own = [record for record in records if record["key"] == f"s{station}"]
+        assert [int(record["value"]) for record in own] == list(range(station, 80, 4))
+        assert len({record["task"] for record in own}) == 1
 
 
 def stand_in_session(master, folder):

@@ -1,12 +1,17 @@
 """The streams over several arrivals. Each arrival is a stop and a restart as well."""
 
 import json
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hazeline.jobs.backfill import rebuild_gold
+from hazeline.functions.times import instant
+from hazeline.jobs.backfill import rebuild_completeness, rebuild_gold
+from hazeline.jobs.forward import DeliveryCounts
 from hazeline.jobs.ingest import IngestCounts, PollCounts
+from hazeline.jobs.repair import repair_sensor_checks
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.messages import archive_messages
 from hazeline.plans import streams
@@ -14,7 +19,19 @@ from hazeline.plans.sql import statement
 from hazeline.sources.gold import StoredGold
 from hazeline.sources.inputs import stream_input
 from hazeline.sources.keyed_table import KeyedTable
-from hazeline.sources.lake import COMPLETENESS, LATEST_BOARD, RAW_LOG, REJECTS, SILVER
+from hazeline.sources.lake import (
+    ACTIVITY,
+    COMPLETENESS,
+    FORWARDED,
+    HOURLY_AQI,
+    JUMPS,
+    KEY_POSITIONS,
+    LATEST_BOARD,
+    RAW_LOG,
+    REJECTS,
+    SILVER,
+    Lake,
+)
 from hazeline.streaming import alerts, deployment, gold, ingest
 from hazeline.streaming.runner import await_jobs
 from tests.awkward_network import awkward_tables
@@ -59,6 +76,10 @@ def tick(moment):
     ("start", "stored", "name"),
     [
         (gold.start_station_aqi, lambda lake: StoredGold(lake).hourly(), "station_aqi_hourly"),
+        (gold.start_expiring_station_aqi, lambda lake: StoredGold(lake).hourly(), "station_aqi_hourly"),
+        (gold.start_completeness, lambda lake: StoredGold(lake).completeness(), "completeness_24h_stream"),
+        (gold.start_pollutant_jumps, lambda lake: StoredGold(lake).jumps(), "pollutant_jumps_stream"),
+        (gold.start_stuck_sensors, lambda lake: StoredGold(lake).stuck(), "stuck_sensors_stream"),
         (alerts.start_dark_alerts, alerts.dark_alerts, "dark_alerts_stream"),
     ],
 )
@@ -79,13 +100,84 @@ def test_expiring_aqi_completes_recent_hours_and_drops_expired_ones(lake, arrive
 
 
 def test_a_late_reading_counts_only_in_windows_that_are_still_open(lake, arrive):
-    first = arrive(gold.start_completeness, archived(at(0, 30), 1), tick(at(2, 30)))
+    arrive(gold.start_completeness, archived(at(0, 30), 1), tick(at(2, 30)))
     closed = tuples(lake.table(COMPLETENESS).read())
     arrive(gold.start_completeness, archived(at(0, 30), 2, "NO2"), archived(at(0, 45), 1), tick(at(4, 29, 59)))
     windows = lake.table(COMPLETENESS).read()
     assert tuples(windows, "window_end", "hours_reported") == [(at(1), 1), (at(2), 1), (at(3), 2)]
     assert tuples(windows)[:2] == closed
-    assert sum(progress.stateOperators[0].numRowsRemoved for progress in first.recentProgress) == 2
+
+
+def test_state_holds_only_the_open_tail(lake, arrive):
+    arrive(gold.start_completeness, *(archived(at(hour), 1) for hour in range(100)))
+    arrive(gold.start_stuck_sensors)
+    assert tuples(gold.COMPLETENESS_JOB.tail(lake).read(), "ts") == [(at(hour),) for hour in range(75, 100)]
+    assert tuples(gold.STUCK_JOB.tail(lake).read(), "ts") == [(at(99),)]
+    assert len(lake.superseded_state()) == 2
+
+
+def test_a_running_and_a_restarted_job_drop_the_same_late_readings(spark, lake, tmp_path, monkeypatch):
+    restarted, upsert = Lake(spark, str(tmp_path / "restarted")), KeyedTable.upsert
+    land(tmp_path, "readings_raw", [archived(at(0), 1), archived(at(10), 1)])
+    await_jobs(gold.start_stuck_sensors(readings_stream(lake, tmp_path), restarted))
+    later = [[archived(at(5), 1), archived(at(20), 1)], [archived(at(15), 1), tick(at(21))]]
+
+    def land_during_the_first_batch(table, rows):
+        while later:
+            land(tmp_path, "readings_raw", later.pop(0))
+        return upsert(table, rows)
+
+    monkeypatch.setattr(KeyedTable, "upsert", land_during_the_first_batch)
+    running = gold.start_stuck_sensors(readings_stream(lake, tmp_path, files_per_batch=1), lake, every_seconds=0)
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    await_jobs(gold.start_stuck_sensors(readings_stream(lake, tmp_path), restarted))
+    for each in (lake, restarted):
+        assert tuples(StoredGold(each).stuck(), "hour_ts") == [(at(0),), (at(10),), (at(20),)]
+
+
+def test_an_idle_input_does_not_hold_the_others_back(lake, tmp_path):
+    def drain():
+        both = readings_stream(lake, tmp_path / "idle").union(readings_stream(lake, tmp_path / "busy"))
+        await_jobs(gold.start_stuck_sensors(both, lake))
+
+    land(tmp_path / "idle", "readings_raw", [archived(at(0), 1, station="Idle")])
+    land(tmp_path / "busy", "readings_raw", [])
+    drain()
+    land(tmp_path / "busy", "readings_raw", [archived(at(1), 1), archived(at(2), 1)])
+    drain()
+    assert tuples(StoredGold(lake).stuck(), "station", "hour_ts") == [("Alder", at(1)), ("Idle", at(0))]
+
+
+def test_backfilled_and_streamed_hours_add_up_without_an_overlap(spark, lake, arrive):
+    rebuild_completeness(frame(spark, READINGS, [reading(at(hour), 1) for hour in range(12)]), lake)
+    arrive(gold.start_completeness, *(archived(at(hour), 1) for hour in range(12, 20)))
+    arrive(gold.start_completeness, *(archived(at(hour), 1) for hour in range(20, 24)), tick(at(24, 30)))
+    assert ("Alder", at(24), 24, True) in tuples(StoredGold(lake).completeness())
+
+
+def test_a_repair_after_a_stream_touches_only_its_own_sensors(spark, lake, arrive):
+    series = [archived(at(hour), hour, station=name) for name in ("Alder", "Birch") for hour in (0, 1, 2, 60)]
+    arrive(gold.start_pollutant_jumps, *series, archived(at(3), "NA"), tick(at(61)))
+    untouched = tuples(lake.table(JUMPS).read().where("station = 'Alder'"))
+    resent_blank, late = reading(at(3), 400), reading(at(5), 5, station="Birch")
+    repair_sensor_checks(frame(spark, READINGS, [resent_blank, late]), lake)
+    assert tuples(lake.table(JUMPS).read().where("station = 'Alder'")) == untouched
+    repair_sensor_checks(frame(spark, READINGS, [reading(at(60), 60)]), lake)
+    resumed = StoredGold(lake).jumps().where("idx = 60")
+    assert tuples(resumed, "station", "prev_hour_ts", "jump") == [("Alder", at(2), 58), ("Birch", at(5), 55)]
+
+
+def test_going_live_over_several_arrivals_equals_one_batch_over_everything(spark, lake, tmp_path):
+    tables = awkward_tables(seed=3)
+    land(tmp_path, "readings_raw", tables["readings_raw"])
+    log = sorted(tables["topic_messages"], key=lambda row: (row["arrived_at"], row["message_id"]))
+    for part in (log[:150], log[140:]):
+        land(tmp_path, "topic_messages", part)
+        served = streams.backfill_to_live(spark, str(tmp_path), lake)
+    assert assert_matches_sql(served, statement("backfill_to_live"), tmp_path) > 0
 
 
 def test_streams_on_a_backfilled_lake_never_replace_rows_with_partial_ones(spark, lake, arrive):
@@ -96,8 +188,8 @@ def test_streams_on_a_backfilled_lake_never_replace_rows_with_partial_ones(spark
     counts = dict(tuples(StoredGold(lake).completeness(), "window_end", "hours_reported"))
     assert (counts[at(3)], counts[at(27)]) == (3, 1)
     assert [jump for _, jump in tuples(StoredGold(lake).jumps(), "hour_ts", "jump")] == [None, 0, 0, 10]
-    with pytest.raises(ValueError, match="another job"):
-        arrive(gold.start_expiring_station_aqi)
+    arrive(gold.start_expiring_station_aqi, archived(at(0), 7, "CO"))
+    assert tuples(StoredGold(lake).hourly(), "hour_ts", "pm25", "co")[0] == (at(0), 100, 7)
 
 
 def test_jumps_wait_for_stragglers_then_drop_them_and_forget_idle_sensors(lake, arrive):
@@ -151,6 +243,18 @@ def test_an_alert_is_raised_in_silence_closed_on_return_and_withdrawn_if_false(l
     assert alder() == []
 
 
+def test_a_batch_reads_no_old_spans_and_writes_only_its_stations_and_new_alerts(lake, arrive):
+    history = [archived(at(hour), 1, station=name) for name in ("Alder", "Gone") for hour in (0, 30)]
+    arrive(alerts.start_dark_alerts, *history, archived(at(96), 1, station="Quiet"), archived(at(100), 1))
+    table = lake.table(ACTIVITY)
+    # The files of the old spans are spoilt on purpose, so that opening one would fail the job.
+    for file in Path(table.path).glob("commit=*/day=2025-11-04/*.parquet"):
+        file.write_text("spoilt")
+    arrive(alerts.start_dark_alerts, archived(at(103), 1))
+    written = lake.spark.read.parquet(str(max(Path(table.path).glob("commit=*"))))
+    assert tuples(written, "station", "status") == [("Alder", "watched"), ("Quiet", "alerted")]
+
+
 def test_the_board_completes_and_advances_rows_but_never_goes_back(spark, lake, tmp_path):
     def message(hour, station):
         return logged(envelope(at(hour).isoformat(), station=station, pollutant_id="NO2"))
@@ -209,6 +313,64 @@ def test_the_feed_publishes_each_reading_once_and_skips_failed_polls(spark, lake
     assert json.loads(payloads[0]) == envelope(ingested_at="2025-11-03T02:00:00+00:00", avg_value="2")
 
 
+@pytest.mark.parametrize("every_seconds", [None, 0])
+def test_a_poll_whose_failed_page_lands_in_a_later_batch_publishes_nothing(spark, lake, tmp_path, every_seconds):
+    def page(poll, offset, records):
+        return (poll << 50 | offset, poll, at(0, poll), offset, 2, records)
+
+    land(tmp_path, "feed_pages", [page(1, 0, [record(station="failed")]), page(2, 0, [record(station="a")])])
+    land(tmp_path, "feed_pages", [page(1, 1, None), page(2, 1, [record(station="b")])])
+    land(tmp_path, "feed_pages", [page(1, 2, [record(station="straggler")] * 2), page(3, 0, [record(station="c")] * 2)])
+    job = ingest.start_feed_publisher(stream_input(spark, str(tmp_path), "feed_pages", 1), lake, every_seconds)
+    try:
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert tuples(lake.table(RAW_LOG).read(), "message_id", "msg_key") == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_forwarding_numbers_each_key_in_arrival_order_across_failures(spark, lake, tmp_path, monkeypatch):
+    log = sorted(awkward_tables(seed=2)["topic_messages"], key=lambda row: (row["arrived_at"], row["message_id"]))
+    log = [row | {"msg_key": (None, "", *map(str, range(120)))[row["message_id"] % 122]} for row in log]
+    reports, upsert = [], KeyedTable.upsert
+
+    def drain(unavailable=None):
+        def upsert_or_fail(table, rows):
+            if table.path.rpartition("/")[2] == unavailable:
+                raise OSError("store unavailable")
+            return upsert(table, rows)
+
+        monkeypatch.setattr(KeyedTable, "upsert", upsert_or_fail)
+        messages = stream_input(spark, str(tmp_path), "topic_messages", files_per_batch=1)
+        await_jobs(ingest.start_stored_forwarder(messages, lake, report=reports.append))
+
+    for part in (log[:200], log[150:]):
+        land(tmp_path, "topic_messages", part)
+    for table in (FORWARDED, KEY_POSITIONS):
+        with pytest.raises(StreamingQueryException, match="store unavailable"):
+            drain(table)
+    drain()
+    seen, expected = Counter(), []
+    for message_id, row in {row["message_id"]: row for row in log}.items():
+        seen[key := row["msg_key"] or ""] += 1
+        expected.append((message_id, key, row["payload"], seen[key]))
+    forwarded = streams.topic_forward_stream(spark, str(tmp_path), lake)
+    assert tuples(forwarded.drop("topic_partition")) == sorted(expected)
+    homes = set(tuples(forwarded, "msg_key", "topic_partition"))
+    assert len(homes) == len(seen) and {partition for _, partition in homes} == set(range(6))
+    first = len({row["message_id"] for row in log[:200]})
+    assert reports[:2] == [DeliveryCounts(0, 0, first), DeliveryCounts(0, first, 0)]
+    assert reports[2].delivered == len(expected) - first
+
+
+def test_the_dashboard_gets_gold_of_any_age(spark, lake, tmp_path, arrive):
+    arrive(gold.start_station_aqi, archived(at(0), 10))
+    aged = Lake(spark, str(tmp_path / "aged"))
+    aged.table(HOURLY_AQI).replace(lake.table(HOURLY_AQI).read().withColumn("updated_at", instant(at(-9000))))
+    land(tmp_path, "feed_pages", [])
+    assert tuples(streams.feed_to_dashboard(spark, str(tmp_path), aged), "station") == [("Alder",)]
+
+
 def test_running_the_whole_path_again_changes_nothing(spark, lake, tmp_path):
     records = [record(pollutant_id=name) for name in ("PM10", "NO2", "CO")]
     land(tmp_path, "feed_pages", [(1, 1, at(1), 0, 3, records)])
