@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline import rules
-from hazeline.functions.times import HOUR, shifted
+from hazeline.functions.times import HOUR, newest, shifted
 from hazeline.operators import health
 from hazeline.session import checkpointed, concurrently
 from hazeline.sources.gold import Gold
@@ -46,9 +46,9 @@ def _deliver(frame: DataFrame, path: str) -> DataFrame:
 
 def write_health_report(gold: Gold, folder: str, hours: int = LOOKBACK_HOURS) -> HealthReport:
     """Write the four parts of the report into a new ``folder``, all as of one reading of the feed clock."""
+    # Only this needs all history, and of it only names and times.
     sightings = checkpointed(health.last_sightings(gold.hourly()))
-    latest_micros = sightings.agg(F.unix_micros(F.max("last_seen"))).first()[0]
-    clock = F.timestamp_micros(F.lit(latest_micros).cast("long"))
+    clock = newest(sightings, "last_seen")
 
     lists = {
         "dark_stations": health.dark_stations(sightings, clock),
@@ -57,7 +57,7 @@ def write_health_report(gold: Gold, folder: str, hours: int = LOOKBACK_HOURS) ->
     }
     deliveries = [partial(_deliver, rows, f"{folder}/{name}") for name, rows in lists.items()]
     delivered = dict(zip(lists, concurrently(sightings.sparkSession, *deliveries)))
-    summary = health.station_totals(sightings, clock).select(
+    summary = health.station_totals(sightings, gold.since(clock).hourly()).select(
         clock.alias("latest_hour"),
         "*",
         *(rows.agg(F.count("*")).scalar().alias(name) for name, rows in delivered.items()),

@@ -62,17 +62,15 @@ def latest_closed(windows: DataFrame, clock: Column) -> DataFrame:
     return latest_per_key(windows.where(F.col("window_end") <= _last_closed_end(clock)), ["station"], "window_end")
 
 
-def count_latest_closed(reports: DataFrame, clock: Column) -> DataFrame:
-    """:func:`latest_closed` straight from the reports, without computing any other window.
+def count_latest_closed(counts: DataFrame, clock: Column) -> DataFrame:
+    """:func:`latest_closed` from the ``count`` of reports per station and ``hour``, without any other window.
 
     The window function sees one row per clock hour of a station, so the calendar bounds it.
     """
     span = rules.COMPLETENESS_HOURS * HOUR
     last_hour = F.max("hour").over(Window.partitionBy("station"))
     counted = (
-        reports.groupBy("station", hour_start("ts").alias("hour"))
-        .count()
-        .where(F.col("hour") < _last_closed_end(clock))
+        counts.where(F.col("hour") < _last_closed_end(clock))
         .withColumn("window_end", F.least(shifted(last_hour, span), _last_closed_end(clock)))
         .where(F.col("hour") >= shifted("window_end", -span))
         .groupBy("station", "window_end")

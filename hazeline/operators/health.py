@@ -45,9 +45,9 @@ def feed_health(hourly: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def last_sightings(hourly: DataFrame) -> DataFrame:
-    """When each station was ``last_seen`` under each of its city and state labels, and its ``aqi`` then."""
+    """When each station was ``last_seen`` under each of its city and state labels."""
     labels = ["station", "city", "state"]
-    return latest_per_key(hourly.select(*labels, "hour_ts", "aqi"), labels).withColumnRenamed("hour_ts", "last_seen")
+    return latest_per_key(hourly.select(*labels, "hour_ts"), labels).withColumnRenamed("hour_ts", "last_seen")
 
 
 def dark_stations(sightings: DataFrame, clock: Column) -> DataFrame:
@@ -63,14 +63,10 @@ def dark_stations(sightings: DataFrame, clock: Column) -> DataFrame:
     )
 
 
-def station_totals(sightings: DataFrame, clock: Column) -> DataFrame:
-    """One row: the stations ever seen, those that reported at ``clock`` and those with an AQI then."""
-    current = F.col("last_seen") == clock
-    return sightings.agg(
-        F.count_distinct("station").alias("stations_known"),
-        F.count_if(current).alias("reporting_latest_hour"),
-        F.count_if(current & F.col("aqi").isNotNull()).alias("with_valid_aqi"),
-    )
+def station_totals(sightings: DataFrame, latest_hour: DataFrame) -> DataFrame:
+    """One row: the stations ever seen, those among the hourly rows of the latest hour, and those with an AQI there."""
+    counts = latest_hour.agg(F.count("*").alias("reporting_latest_hour"), F.count("aqi").alias("with_valid_aqi"))
+    return counts.select(sightings.agg(F.count_distinct("station")).scalar().alias("stations_known"), "*")
 
 
 def still_stuck(stuck: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import first_label
-from hazeline.functions.times import HOUR, shifted
+from hazeline.functions.times import HOUR, format_iso, shifted
 from hazeline.operators.joins import period_join
 from hazeline.operators.sensor_checks import JUMP_COLUMNS
 from hazeline.rules import SUB_INDEX_COLUMNS
@@ -32,15 +32,25 @@ def refusal_reason() -> Column:
     return first_label([(unknown, "unknown_endpoint"), (~F.col("window_hours").between(1, MAX_HOURS), "bad_window")])
 
 
+def _window_hours() -> Column:
+    return F.coalesce("window_hours", F.lit(DEFAULT_HOURS))
+
+
+def _time_order(rows: DataFrame) -> list[str]:
+    return [name for name in ("hour_ts", "pollutant") if name in rows.columns]
+
+
 def _answer(requests: DataFrame, endpoint: str, rows: DataFrame) -> DataFrame:
-    hours = F.coalesce("window_hours", F.lit(DEFAULT_HOURS)).cast("long")
+    """Each request's rows, together and in time order. Two weeks of one station bound what a task sorts for one."""
+    hours = _window_hours().cast("long")
     periods = requests.where((F.col("endpoint") == endpoint) & refusal_reason().isNull()).select(
         "request_id",
         "station",
         shifted("requested_at", -hours * HOUR).alias("after"),
         F.col("requested_at").alias("until"),
     )
-    return period_join(periods, rows, "station", "hour_ts").select("request_id", *rows.columns)
+    answers = period_join(periods, rows, "station", "hour_ts").select("request_id", *rows.columns)
+    return answers.repartition("request_id").sortWithinPartitions("request_id", *_time_order(rows))
 
 
 def station_history(requests: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -51,3 +61,17 @@ def station_history(requests: DataFrame, hourly: DataFrame) -> DataFrame:
 def jump_history(requests: DataFrame, jumps: DataFrame) -> DataFrame:
     """For each ``jumps`` request, the station's swings in the hours before it, flagged or not."""
     return _answer(requests, JUMPS_ENDPOINT, jumps.select(*JUMP_COLUMNS))
+
+
+def responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """One ``response`` per request that has ``answers``: its ``station``, its ``hours`` and all ``rows`` in time order.
+
+    Times are UTC text, which is how a client gets them.
+    """
+    order = _time_order(answers)
+    shown = [*order, *(name for name in answers.columns if name not in ("request_id", "station", *order))]
+    times = {name for name, kind in answers.dtypes if kind == "timestamp"}
+    row = F.struct(*(format_iso(name).alias(name) if name in times else name for name in shown))
+    series = answers.groupBy("request_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    response = F.struct("station", _window_hours().alias("hours"), "rows")
+    return series.join(requests, "request_id").select("request_id", "endpoint", response.alias("response"))

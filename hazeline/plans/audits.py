@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.jobs.backfill import rebuild_hourly_aqi
-from hazeline.operators import audits, cleaning, lateness
+from hazeline.operators import audits, cleaning, lateness, revisions
 from hazeline.plans.common import archived_readings, open_gold, open_silver
 from hazeline.sources.inputs import read_input
 from hazeline.sources.lake import HOURLY_AQI, Lake
@@ -34,6 +34,11 @@ def completeness_late_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.completeness_late_loss(archived_readings(spark, data_dir))
 
 
+def aqi_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each station-hour showed, from when to when, as its readings arrived."""
+    return revisions.aqi_revisions(archived_readings(spark, data_dir))
+
+
 def silver_gold_drift(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The station-hours on which silver and gold disagree because they clean and deduplicate differently."""
     silver = open_silver(spark, data_dir, lake, "sub_index_avg")

@@ -4,13 +4,15 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.functions.times import instant
-from hazeline.operators import latest
+from hazeline.functions.times import hour_start, instant
+from hazeline.operators import latest, nearest
 from hazeline.operators.cleaning import clean_readings
+from hazeline.operators.joins import fits_broadcast, lookup_join
 from hazeline.operators.messages import archive_messages, log_messages
 from hazeline.operators.validation import SILVER_KEY, screen_archive, silver_readings
 from hazeline.rules import LIVE_HOURS
-from hazeline.sources.gold import DerivedGold, Gold, StoredGold
+from hazeline.session import checkpointed
+from hazeline.sources.gold import RECENT_HOURS, ArchiveGold, Gold, StoredGold
 from hazeline.sources.inputs import read_input, stream_input
 from hazeline.sources.lake import SILVER, Lake
 
@@ -40,7 +42,7 @@ def open_silver(spark: SparkSession, data_dir: str, lake: Lake | None, *columns:
 
 def open_gold(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> Gold:
     """The gold tables stored in ``lake``, or else those that the archive gives."""
-    return StoredGold(lake) if lake else DerivedGold(archived_readings(spark, data_dir))
+    return StoredGold(lake) if lake else ArchiveGold(archive_messages(read_input(spark, data_dir, "readings_raw")))
 
 
 def recent_jump_flags(gold: Gold, as_of: datetime) -> DataFrame:
@@ -51,6 +53,20 @@ def recent_jump_flags(gold: Gold, as_of: datetime) -> DataFrame:
 
 def station_states(gold: Gold, as_of: datetime) -> DataFrame:
     """The present state of every station, in no particular order."""
-    gold = gold.with_hours_at_hand()
-    hours = latest.latest_hours(gold.hourly())
-    return latest.station_states(hours, gold.latest_completeness(), recent_jump_flags(gold, as_of))
+    hours, verdicts, _ = gold.present()
+    return latest.station_states(hours, verdicts, recent_jump_flags(gold, as_of))
+
+
+def live_station_states(gold: Gold, as_of: datetime) -> DataFrame:
+    """The :func:`station_states` of the live stations, from the last day or so.
+
+    Older data is read only for the completeness verdicts of stations that have just come back.
+    """
+    start = hour_start(instant(as_of - timedelta(hours=LIVE_HOURS + RECENT_HOURS)))
+    hours, verdicts, clock = gold.since(start).present()
+    live = nearest.live_stations(hours, as_of)
+    returned = checkpointed(live.select("station").join(verdicts, "station", "left_anti"))
+    if not returned.isEmpty():
+        older = gold.latest_completeness(clock)
+        verdicts = verdicts.union(lookup_join(older, returned, ["station"], "left_semi", fits_broadcast(returned)))
+    return latest.station_states(live, verdicts, recent_jump_flags(gold, as_of))

@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.jobs.responses import write_responses, written_series
 from hazeline.operators import history, latest, nearest
 from hazeline.plans.common import DEFAULT_AS_OF, open_gold, recent_jump_flags, station_states
+from hazeline.session import new_work_folder
 from hazeline.sources.inputs import read_input
 from hazeline.sources.lake import Lake
 
@@ -38,7 +40,8 @@ def station_cards(
 
 def latest_completeness(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each station's newest closed completeness window, which shows how old its verdict is."""
-    return open_gold(spark, data_dir, lake).latest_completeness()
+    gold = open_gold(spark, data_dir, lake)
+    return gold.latest_completeness(gold.clock())
 
 
 def jump_flags(
@@ -70,6 +73,13 @@ def jump_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     return history.jump_history(requests, open_gold(spark, data_dir, lake).jumps())
 
 
+def history_responses(spark: SparkSession, data_dir: str, lake: Lake | None = None, folder: str = "") -> DataFrame:
+    """Write a JSON response to every answerable history and jump request, and return the series in each."""
+    folder = folder or new_work_folder(spark, "responses")
+    write_responses(read_input(spark, data_dir, "history_requests"), open_gold(spark, data_dir, lake), folder)
+    return written_series(spark, folder)
+
+
 def refused_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of all endpoints that get no answer because their parameters are invalid, and why."""
     places = read_input(spark, data_dir, "nearest_requests").withColumn("endpoint", F.lit("nearest"))

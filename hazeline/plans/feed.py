@@ -1,8 +1,10 @@
 """Queries on the polled pages of the feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.operators import feed, feed_profiles
+from hazeline.operators import feed, feed_profiles, poll_intervals
 from hazeline.sources.inputs import read_input
 
 
@@ -44,3 +46,10 @@ def city_stations(spark: SparkSession, data_dir: str, search: str = "velmora") -
 def pagination_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll: the slots that paging through the changing snapshot doubled or missed."""
     return feed_profiles.pagination_leaks(read_input(spark, data_dir, "feed_pages"))
+
+
+def poll_interval_loss(
+    spark: SparkSession, data_dir: str, intervals: Sequence[int] = (10, 20, 30, 60, 120)
+) -> DataFrame:
+    """Per candidate poll interval in minutes, the readings that it would lose for good or delay."""
+    return poll_intervals.interval_losses(snapshot_rows(spark, data_dir), intervals)

@@ -16,7 +16,8 @@ def feed_health(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """How old the newest hour is, and whether the dashboard must say fresh or stale."""
-    return health.feed_health(open_gold(spark, data_dir, lake).hourly(), as_of)
+    gold = open_gold(spark, data_dir, lake)
+    return health.feed_health(gold.since(gold.clock()).hourly(), as_of)
 
 
 def quality_summary(
@@ -33,7 +34,7 @@ def quality_summary(
 
 def dark_stations(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The stations silent for six hours or more by the feed's own clock."""
-    sightings = checkpointed(health.last_sightings(open_gold(spark, data_dir, lake).hourly()).drop("aqi"))
+    sightings = checkpointed(health.last_sightings(open_gold(spark, data_dir, lake).hourly()))
     return health.dark_stations(sightings, sightings.agg(F.max("last_seen")).scalar())
 
 

@@ -1,15 +1,17 @@
 """The four gold tables, either computed on the spot from readings or read from a lake."""
 
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline import rules
-from hazeline.functions.times import HOUR, MINUTE, shifted
+from hazeline.functions.times import HOUR, MINUTE, format_iso, hour_start, newest, shifted
 from hazeline.operators.aqi import AQI_COLUMNS, station_aqi
-from hazeline.operators.cleaning import sensor_values
+from hazeline.operators.cleaning import clean_readings, sensor_values
 from hazeline.operators.completeness import completeness, count_latest_closed, latest_closed, valid_reports
+from hazeline.operators.latest import latest_hours
 from hazeline.operators.sensor_checks import (
     JUMP_COLUMNS,
     STUCK_COLUMNS,
@@ -22,6 +24,17 @@ from hazeline.operators.sensor_checks import (
 from hazeline.session import checkpointed
 from hazeline.sources.lake import COMPLETENESS, HOURLY_AQI, JUMPS, STUCK, Lake
 
+# A station's newest closed window lies within this many of its last hours with a value.
+RECENT_HOURS = rules.COMPLETENESS_HOURS + 2
+
+
+class Present(NamedTuple):
+    """Each station's newest hourly row and newest closed completeness window, and the feed's clock."""
+
+    hours: DataFrame
+    verdicts: DataFrame
+    clock: Column
+
 
 class Gold(ABC):
     """What the reports are built on. Every report gives the same answer from either kind."""
@@ -35,8 +48,16 @@ class Gold(ABC):
         """The 16-of-24-hours verdict of every station and window."""
 
     @abstractmethod
-    def latest_completeness(self) -> DataFrame:
-        """Each station's newest closed row of :meth:`completeness`."""
+    def latest_completeness(self, clock: Column) -> DataFrame:
+        """Each station's newest row of :meth:`completeness` that is closed at ``clock``."""
+
+    @abstractmethod
+    def present(self) -> Present:
+        """The newest state of every station."""
+
+    @abstractmethod
+    def since(self, moment: Column) -> "Gold":
+        """The tables from ``moment`` on, with older data left unread. Rows may miss what came before."""
 
     @abstractmethod
     def values(self) -> DataFrame:
@@ -64,15 +85,11 @@ class Gold(ABC):
 
     @abstractmethod
     def clock(self) -> Column:
-        """The newest hour of the whole network, as a scalar subquery.
+        """The newest hour of the whole network, as a literal.
 
         Health is measured by this clock, so that an outage of the whole feed darkens no station.
         """
 
-    def with_hours_at_hand(self) -> "Gold":
-        """The same tables, for a report that goes back to the hourly one several times."""
-        return self
-
 
 class DerivedGold(Gold):
     """The gold tables as views of clean readings."""
@@ -86,8 +103,30 @@ class DerivedGold(Gold):
     def completeness(self) -> DataFrame:
         return completeness(self.readings)
 
-    def latest_completeness(self) -> DataFrame:
-        return count_latest_closed(valid_reports(self.readings), self.clock())
+    def latest_completeness(self, clock: Column) -> DataFrame:
+        counts = valid_reports(self.readings).groupBy("station", hour_start("ts").alias("hour")).count()
+        return count_latest_closed(counts, clock)
+
+    def present(self) -> Present:
+        # One pass, of which only a station's last row and the counts of its last clock hours are kept.
+        recency = F.row_number().over(Window.partitionBy("station", F.col("count") > 0).orderBy(F.desc("hour")))
+        recent = checkpointed(
+            self.hourly()
+            .groupBy("station", hour_start("hour_ts").alias("hour"))
+            .agg(
+                F.count_if(F.col("pollutants_reporting") > 0).alias("count"),
+                F.max_by(F.struct(*AQI_COLUMNS), "hour_ts").alias("last"),
+            )
+            .withColumn("recency", recency)
+            .where(F.col("recency") <= RECENT_HOURS)
+            .withColumn("last", F.when(F.col("recency") == 1, F.col("last")))
+        )
+        clock = newest(recent, "last.hour_ts")
+        hours = latest_hours(recent.where(F.col("recency") == 1).select("last.*"))
+        return Present(hours, count_latest_closed(recent.where(F.col("count") > 0), clock), clock)
+
+    def since(self, moment: Column) -> Gold:
+        return DerivedGold(self.readings.where(F.col("ts") >= moment))
 
     def values(self) -> DataFrame:
         return sensor_values(self.readings)
@@ -102,63 +141,60 @@ class DerivedGold(Gold):
         return with_faults(self.values())
 
     def implausible_after(self, moment: Column) -> DataFrame:
-        recent = self._since(shifted(moment, -(rules.JUMP_GAP_MINUTES + 1) * MINUTE))
+        recent = self.since(shifted(moment, -(rules.JUMP_GAP_MINUTES + 1) * MINUTE))
         return recent.jumps().where(F.col("implausible") & (F.col("hour_ts") > moment))
 
     def stuck_after(self, moment: Column) -> DataFrame:
-        return self._since(shifted(moment, -rules.STUCK_HOURS * HOUR)).stuck().where(F.col("hour_ts") > moment)
+        return self.since(shifted(moment, -rules.STUCK_HOURS * HOUR)).stuck().where(F.col("hour_ts") > moment)
 
     def clock(self) -> Column:
-        return self.readings.agg(F.max("ts")).scalar()
+        return newest(self.readings, "ts")
 
-    def with_hours_at_hand(self) -> Gold:
-        return _CheckpointedHours(self.readings)
 
-    def _since(self, moment: Column) -> "DerivedGold":
-        return DerivedGold(self.readings.where(F.col("ts") >= moment))
+class ArchiveGold(DerivedGold):
+    """The gold tables as views of decoded messages, whose time filters reach the files."""
 
+    def __init__(self, messages: DataFrame):
+        super().__init__(clean_readings(messages))
+        self._messages = messages
 
-class _CheckpointedHours(DerivedGold):
-    """Computes the hourly table once, and answers from it what would otherwise scan the readings again."""
-
-    def __init__(self, readings: DataFrame):
-        super().__init__(readings)
-        self._hourly = checkpointed(super().hourly())
-
-    def hourly(self) -> DataFrame:
-        return self._hourly
-
-    def latest_completeness(self) -> DataFrame:
-        reports = self._hourly.where(F.col("pollutants_reporting") > 0).withColumnRenamed("hour_ts", "ts")
-        return count_latest_closed(reports, self.clock())
-
-    def clock(self) -> Column:
-        return self._hourly.agg(F.max("hour_ts")).scalar()
+    def since(self, moment: Column) -> Gold:
+        # A reading's time is the first 19 characters of this text, which sort like the time itself.
+        recent = self._messages.where(F.col("event_time") >= F.substring(format_iso(moment), 1, 19))
+        return DerivedGold(clean_readings(recent)).since(moment)
 
 
 class StoredGold(Gold):
-    """The gold tables as the jobs left them in a lake."""
+    """The gold tables as the jobs left them in a lake, from ``start`` on if that is given."""
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, start: Column | None = None):
         self.lake = lake
+        self._start = start
 
     def hourly(self) -> DataFrame:
-        return self.lake.table(HOURLY_AQI).read().select(*AQI_COLUMNS)
+        return self._read(HOURLY_AQI).select(*AQI_COLUMNS)
 
     def completeness(self) -> DataFrame:
-        return self.lake.table(COMPLETENESS).read().select("station", "window_end", "hours_reported", "meets_16h_rule")
+        return self._read(COMPLETENESS).select("station", "window_end", "hours_reported", "meets_16h_rule")
+
+    def latest_completeness(self, clock: Column) -> DataFrame:
+        return latest_closed(self.completeness(), clock)
 
-    def latest_completeness(self) -> DataFrame:
-        return latest_closed(self.completeness(), self.clock())
+    def present(self) -> Present:
+        clock = self.clock()
+        return Present(latest_hours(self.hourly()), self.latest_completeness(clock), clock)
+
+    def since(self, moment: Column) -> Gold:
+        return StoredGold(self.lake, moment)
 
     def values(self) -> DataFrame:
         return self.stuck().select(*VALUE_COLUMNS)
 
     def jumps(self) -> DataFrame:
-        return self.lake.table(JUMPS).read().select(*JUMP_COLUMNS)
+        return self._read(JUMPS).select(*JUMP_COLUMNS)
 
     def stuck(self) -> DataFrame:
-        return self.lake.table(STUCK).read().select(*STUCK_COLUMNS)
+        return self._read(STUCK).select(*STUCK_COLUMNS)
 
     def faults(self) -> DataFrame:
         flagged = self.jumps().where("implausible").select(*VALUE_KEY, "implausible")
@@ -171,7 +207,11 @@ class StoredGold(Gold):
         return self._after(STUCK, moment).select(*STUCK_COLUMNS)
 
     def clock(self) -> Column:
-        return self.hourly().agg(F.max("hour_ts")).scalar()
+        return newest(self.lake.table(HOURLY_AQI).read_newest_day(), "hour_ts")
+
+    def _read(self, name: str) -> DataFrame:
+        table = self.lake.table(name)
+        return table.read() if self._start is None else table.read_between(self._start)
 
     def _after(self, name: str, moment: Column) -> DataFrame:
         return self.lake.table(name).read_between(moment).where(F.col("hour_ts") > moment)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.operators import joins, validation
-from hazeline.plans import feed, gold
+from hazeline.plans import dashboard, feed, gold, health
 from hazeline.session import settings
 from hazeline.sources.inputs import read_input
 from tests.support import physical_plan
@@ -38,6 +38,12 @@ def test_gold_tables_scan_the_archive_once(spark, small_data, static_plans, quer
     assert physical_plan(query(spark, small_data)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("query", [dashboard.jump_flags, health.stuck_now, health.jumps_recent, health.feed_health])
+def test_queries_about_now_push_a_time_bound_into_every_scan(spark, small_data, static_plans, query):
+    pushed = re.findall(r"PushedFilters: (.*)", physical_plan(query(spark, small_data), "formatted"))
+    assert pushed and all("GreaterThanOrEqual(event_time,2025-11-" in filters for filters in pushed)
+
+
 def test_filters_do_not_decode_the_json_again(spark, small_data, static_plans):
     silver = validation.silver_readings(validation.screen_log(read_input(spark, small_data, "topic_messages")))
     assert physical_plan(silver).count("from_json(") == 2

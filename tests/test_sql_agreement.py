@@ -51,6 +51,10 @@ def test_query_matches_its_statement_on_the_sample(spark, small_data, name):
         ("directory_census", 1),
         ("census_pollutants", 8),
         ("start_all_streams", 5),
+        ("poll_interval_loss", 5),
+        ("history_responses", 0),
+        ("backfill_to_live", 0),
+        ("dark_alerts_stream", 0),
         ("feed_to_dashboard", 0),
         ("nearest_stations", 0),
         ("coverage_clusters", 0),
