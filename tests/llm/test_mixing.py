@@ -27,8 +27,8 @@ def test_inversion_for_small_and_large_rates(spark):
 
 
 def test_rates_by_weight_and_by_size(spark):
-    rows = [(1, "x" * 64, "large"), (2, "é" * 8, "small"), (3, "x" * 16, None), (4, None, "blank"), (5, "four", "other")]
-    documents = frame(spark, SOURCED, rows)
+    rows = [(1, "x" * 64, "large"), (2, "é" * 8, "small"), (3, "x" * 16, None)]
+    documents = frame(spark, SOURCED, [*rows, (4, None, "blank"), (5, "four", "other")])
     weighted = source_rates(documents, {"large": 1, "small": 2, None: 1, "blank": 5, "absent": 9}, epochs=2)
     expected = [("large", 50 / 64), ("small", 100 / 16), (None, 50 / 16), ("blank", 0.0), ("other", 0.0)]
     assert_same_rows(tuples(weighted, "source", "rate"), expected)
@@ -46,7 +46,8 @@ def test_mix_meets_its_targets_in_every_stretch_of_one_reproducible_order(spark)
         shares = {source: count / 5000 for source, count in Counter(row["source"] for row in half).items()}
         assert shares == pytest.approx(targets, abs=0.03)
     counts = Counter(row["doc_id"] for row in mixed)
-    assert sorted((row["doc_id"], row["copy"]) for row in mixed) == [(n, c) for n in sorted(counts) for c in range(counts[n])]
+    numbered = [(doc_id, copy) for doc_id in sorted(counts) for copy in range(counts[doc_id])]
+    assert sorted((row["doc_id"], row["copy"]) for row in mixed) == numbered
     assert sum(n not in counts for n in range(9000)) / 9000 == pytest.approx(math.exp(-4 / 9), abs=0.02)
     assert dicts(mix_sources(documents.repartition(5), rates)) == mixed != dicts(mix_sources(documents, rates, seed=1))
 

@@ -53,7 +53,8 @@ def test_odd_rows(spark):
         return prose(seed, 80).upper().replace(" ", "!! ")
 
     taught = [(n, prose(n, 80) if n % 3 else junk(n), f"host{n % 2}", "p") for n in range(90)]
-    good = [(100, prose(100, 80), None, None), (None, prose(101, 80), "x", None), *[(102, prose(102, 80), "x", "p")] * 2]
+    good = [(100, prose(100, 80), None, None), (None, prose(101, 80), "x", None)]
+    good += [(102, prose(102, 80), "x", "p")] * 2
     bad = [(None, junk(103), "x", "p"), (102, junk(104), "x", "p"), (105, None, "x", "p"), (106, " \n", None, "p")]
     bad.append((107, junk(107) * 3000, "x", "p"))
     labels = [(n, int(n % 3 > 0)) for n in range(90)] + [(1, 1), (2, None), (None, 0), (999, 0)]

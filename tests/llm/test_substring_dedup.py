@@ -46,7 +46,8 @@ def test_suffix_array_of_all_short_and_some_long_strings():
     short = (bytes(letters) for size in range(10) for letters in itertools.product([0, 255], repeat=size))
     long = [b"a" * 1000, b"abc" * 333, chance.randbytes(50) * 20, bytes(chance.choices(b"ab", k=2000))]
     for data in [*short, *long]:
-        assert suffix_array(np.frombuffer(data, np.uint8)).tolist() == sorted(range(len(data)), key=lambda at: data[at:])
+        expected = sorted(range(len(data)), key=lambda at: data[at:])
+        assert suffix_array(np.frombuffer(data, np.uint8)).tolist() == expected
 
 
 def test_suffix_array_too_long_for_a_triple_to_fit_one_integer():
