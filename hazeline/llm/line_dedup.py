@@ -169,9 +169,13 @@ def _later_lines(texts: DataFrame, threshold: Fraction, part_rows: int, scratch:
     return copies.union(_Join(texts, distinct, threshold, part_rows, scratch).later_matches())
 
 
-def _without_lines(lines: Column, removed: Column) -> Column:
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+def _without_lines(text: Column, removed: Column) -> Column:
+    def joined(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # As a function's argument the text is split once. As a column, a later filter would split it for every line.
+    return F.transform(F.array(F.split(text, "\n")), joined)[0]
 
 
 def remove_similar_lines(documents: DataFrame, threshold: float = 0.8, part_rows: int = PART_ROWS) -> DataFrame:
@@ -194,10 +198,9 @@ def remove_similar_lines(documents: DataFrame, threshold: float = 0.8, part_rows
     with Scratch(documents.sparkSession, "similar-lines") as scratch:
         later = _later_lines(texts, ratio, part_rows, scratch).groupBy(*DOCUMENT)
         later = checkpointed(later.agg(F.sort_array(F.collect_set("line")).alias("removed")))
-    changed = F.col("removed").isNotNull()
-    rows = lookup_join(rows, later, DOCUMENT, "left").withColumn("lines", F.when(changed, F.split("row.text", "\n")))
+    text, removed = F.col("row.text"), F.col("removed")
     return unpacked(
-        rows,
-        text=F.when(changed, _without_lines(F.col("lines"), F.col("removed"))).otherwise(F.col("row.text")),
-        removed_lines=F.coalesce("removed", F.array().cast("array<int>")),
+        lookup_join(rows, later, DOCUMENT, "left"),
+        text=F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
+        removed_lines=F.coalesce(removed, F.array().cast("array<int>")),
     )
