@@ -12,6 +12,8 @@ DOCUMENT = ["doc", "digest"]
 
 _LAST_ID = 2**63 - 1
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Intermediate tables hold mostly hashes, on which dictionaries and thorough compression are wasted.
+_FOR_HASHES = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
 
 
 def packed(frame: DataFrame, **working: Column) -> DataFrame:
@@ -65,7 +67,7 @@ class Scratch:
         """Compute ``frame`` once, and return it as read back."""
         path = f"{self._folder}/{next(self._numbers)}"
         with settings(self._spark, _RELEASE_SHUFFLES):
-            frame.write.parquet(path, compression="zstd")
+            frame.write.options(**_FOR_HASHES).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":
