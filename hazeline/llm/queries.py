@@ -91,9 +91,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     def ids_digest(lists: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists])
 
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "token_ids")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_bpe.round_trip(documents, standard_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         ids_digest("token_ids").alias("ids_sha256"),
