@@ -270,7 +270,8 @@ class KeyedTable:
         partitions = ["day"] if self.layout.time else []
         if partitions:
             rows = rows.withColumn("day", _day(self.layout.time))
-        writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions)
+        # Rows without a key are read once and replaced, which does not repay a shuffle for even files.
+        writer = (rows.hint("rebalance", *partitions) if self.layout.keys else rows).write.partitionBy(*partitions)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{staged.folder}")
         return staged
