@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.functions.times import hour_start, instant
 from hazeline.operators import latest, nearest
 from hazeline.operators.cleaning import clean_readings
-from hazeline.operators.joins import fits_broadcast, lookup_join
 from hazeline.operators.messages import archive_messages, log_messages
 from hazeline.operators.validation import SILVER_KEY, screen_archive, silver_readings
 from hazeline.rules import LIVE_HOURS
@@ -67,6 +66,5 @@ def live_station_states(gold: Gold, as_of: datetime) -> DataFrame:
     live = nearest.live_stations(hours, as_of)
     returned = checkpointed(live.select("station").join(verdicts, "station", "left_anti"))
     if not returned.isEmpty():
-        older = gold.latest_completeness(clock)
-        verdicts = verdicts.union(lookup_join(older, returned, ["station"], "left_semi", fits_broadcast(returned)))
+        verdicts = verdicts.union(gold.latest_completeness(clock, returned))
     return latest.station_states(live, verdicts, recent_jump_flags(gold, as_of))

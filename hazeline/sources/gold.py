@@ -11,6 +11,7 @@ from hazeline.functions.times import HOUR, MINUTE, format_iso, hour_start, newes
 from hazeline.operators.aqi import AQI_COLUMNS, station_aqi
 from hazeline.operators.cleaning import clean_readings, sensor_values
 from hazeline.operators.completeness import completeness, count_latest_closed, latest_closed, valid_reports
+from hazeline.operators.joins import fits_broadcast, lookup_join
 from hazeline.operators.latest import latest_hours
 from hazeline.operators.sensor_checks import (
     JUMP_COLUMNS,
@@ -28,6 +29,10 @@ from hazeline.sources.lake import COMPLETENESS, HOURLY_AQI, JUMPS, STUCK, Lake
 RECENT_HOURS = rules.COMPLETENESS_HOURS + 2
 
 
+def _of_stations(rows: DataFrame, stations: DataFrame | None) -> DataFrame:
+    return rows if stations is None else lookup_join(rows, stations, ["station"], "left_semi", fits_broadcast(stations))
+
+
 class Present(NamedTuple):
     """Each station's newest hourly row and newest closed completeness window, and the feed's clock."""
 
@@ -48,8 +53,8 @@ class Gold(ABC):
         """The 16-of-24-hours verdict of every station and window."""
 
     @abstractmethod
-    def latest_completeness(self, clock: Column) -> DataFrame:
-        """Each station's newest row of :meth:`completeness` that is closed at ``clock``."""
+    def latest_completeness(self, clock: Column, stations: DataFrame | None = None) -> DataFrame:
+        """The newest row of :meth:`completeness` that is closed at ``clock``, for all or the given ``stations``."""
 
     @abstractmethod
     def present(self) -> Present:
@@ -103,9 +108,9 @@ class DerivedGold(Gold):
     def completeness(self) -> DataFrame:
         return completeness(self.readings)
 
-    def latest_completeness(self, clock: Column) -> DataFrame:
-        counts = valid_reports(self.readings).groupBy("station", hour_start("ts").alias("hour")).count()
-        return count_latest_closed(counts, clock)
+    def latest_completeness(self, clock: Column, stations: DataFrame | None = None) -> DataFrame:
+        reports = valid_reports(_of_stations(self.readings, stations))
+        return count_latest_closed(reports.groupBy("station", hour_start("ts").alias("hour")).count(), clock)
 
     def present(self) -> Present:
         # One pass, of which only a station's last row and the counts of its last clock hours are kept.
@@ -177,8 +182,8 @@ class StoredGold(Gold):
     def completeness(self) -> DataFrame:
         return self._read(COMPLETENESS).select("station", "window_end", "hours_reported", "meets_16h_rule")
 
-    def latest_completeness(self, clock: Column) -> DataFrame:
-        return latest_closed(self.completeness(), clock)
+    def latest_completeness(self, clock: Column, stations: DataFrame | None = None) -> DataFrame:
+        return latest_closed(_of_stations(self.completeness(), stations), clock)
 
     def present(self) -> Present:
         clock = self.clock()
