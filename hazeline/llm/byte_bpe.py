@@ -135,7 +135,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Each match of the vocabulary's pattern is encoded on its own, and of equal merges the leftmost comes
     first. There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8
-    count as U+FFFD. Every row stays, repeated or not, and an empty table stays empty.
+    count as U+FFFD. Every row stays, repeated or not, and an empty table stays empty. Which characters
+    are letters or digits follows the Unicode version of the ``regex`` package.
     """
 
     @F.arrow_udf("array<int>")
