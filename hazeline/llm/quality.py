@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.arrays import matrix
 from hazeline.llm.frames import DOCUMENT, Scratch, keyed, unpacked
 from hazeline.llm.text_classifier import TextClassifier, text_statistics
-from hazeline.operators.joins import lookup_join
+from hazeline.operators.joins import fits_broadcast, lookup_join
 from hazeline.session import checkpointed
 
 MAX_TRAINING_ROWS = 40_000
@@ -113,7 +113,8 @@ def _scored(sited: DataFrame, labels: DataFrame, threshold: float, max_training_
     path = _shrunk(*others, F.col("host_posterior"), F.col("strength"))
     prior_odds = F.log(path) - F.log(F.greatest(1 - path, F.lit(1e-15)))
     score = F.when(F.col("has_words"), _chance(F.col("evidence") + prior_odds)).otherwise(0.0)
-    with_priors = lookup_join(judged, checkpointed(_path_priors(judged)), ["host", "path"])
+    priors = checkpointed(_path_priors(judged))
+    with_priors = lookup_join(judged, priors, ["host", "path"], small=fits_broadcast(priors))
     return with_priors.withColumns({"path_posterior": path, "score": score, "keep": score >= threshold})
 
 
@@ -154,5 +155,5 @@ def drop_low_quality(
 ) -> DataFrame:
     """The documents that :func:`quality_scores` says to keep, with all their columns."""
     sited, key = _sited(documents, host=host, path=path), [*DOCUMENT, "host", "path"]
-    rejected = _scored(sited, labels, threshold, max_training_rows).where(~F.col("keep")).select(*key).distinct()
+    rejected = _scored(sited, labels, threshold, max_training_rows).where(~F.col("keep")).select(*key)
     return unpacked(lookup_join(sited, rejected, key, "left_anti"))
