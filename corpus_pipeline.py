@@ -7,6 +7,7 @@ treated as the stage's operator says, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import evaluated_once
 from hazeline.llm.byte_bpe import round_trip
 from hazeline.llm.line_dedup import remove_similar_lines
 from hazeline.llm.mixing import mix_sources, source_rates
@@ -26,6 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that nearly repeat an earlier one, and the documents that this leaves without words."""
     cleaned = remove_similar_lines(docs.select(_COLUMNS), threshold=0.8)
+    cleaned = cleaned.withColumn("text", evaluated_once(F.col("text")))
     emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
     return cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(_COLUMNS)
 
