@@ -1,88 +1,30 @@
 """Removal of lines that nearly repeat an earlier one, by an exact set-similarity join (Xiao et al., 2008).
 
 Equal lines are reduced to their first before the join. Each remaining line is listed under its rarest
-words (the prefix filter). Within a list, a pair must have sizes that allow a match (length filter),
-enough words left after the shared one (positional filter), and bitmaps that differ little enough
-(Sandes et al., 2020). Pairs that pass are verified on their real words.
+words (the prefix filter). Pairs within a list that also pass the length and positional filters are
+verified on their real words.
 
 One earlier match settles a line, so pairs are not all listed. A line first tries a few candidates from
 its own part of each list. Only if none matches and more exist does it try again, with far more, until
 it has a match or has seen them all.
 """
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.arrays import changes, flat_bytes, ranges, runs, whole_groups
 from hazeline.llm.frames import DOCUMENT, Scratch, keyed, union, unpacked
-from hazeline.llm.line_signatures import OUTLINE, PLACE, PLACE_FIELDS, folded, least_token, line_signatures
+from hazeline.llm.line_filters import ASKING, EARLIER, LISTED, PARTIAL, candidates
+from hazeline.llm.line_signatures import PLACE, folded, least_token, line_signatures
 from hazeline.operators.joins import fits_broadcast, lookup_join
-from hazeline.session import checkpointed, shuffle_width
+from hazeline.session import checkpointed
 
 PART_ROWS = 4096
 
-_EARLIER = [f"earlier_{name}" for name in PLACE]
-_FOUND = f"{PLACE_FIELDS}, earlier_doc long, earlier_digest long, earlier_line int"
 _FIRST_CANDIDATES = 4
 _EFFORT_GROWTH = 64
-_PARTNERS_PER_STEP = 32
-# The low bits of an entry's role: others may find it, it looks for others, and it sees only some parts of its
-# list. The token's position in the line stands above them.
-_LISTED, _ASKING, _PARTIAL, _POSITION = 1, 2, 4, 8
-
-
-def _precedes(place: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    before = np.zeros(len(left), bool)
-    for column in reversed(place):
-        before = (column[left] < column[right]) | ((column[left] == column[right]) & before)
-    return before
-
-
-def _search_lists(entries: pa.RecordBatch, threshold: Fraction, quota: int) -> pa.RecordBatch:
-    """Up to ``quota`` earlier candidates for each asking entry, and a row without one if there may be more."""
-    above, below = threshold.numerator, threshold.denominator
-    outlines, roles = flat_bytes(entries["outline"])[0].view(OUTLINE), entries["role"].to_numpy()
-    size, bitmaps = outlines["size"].astype(np.int64), outlines["bitmap"].T.copy()
-    left = size - roles // _POSITION
-    place = [outlines[name].copy() for name in PLACE]
-    is_listed, asks, unfinished = (roles & flag > 0 for flag in (_LISTED, _ASKING, _PARTIAL))
-    lists = np.cumsum(changes(entries["part"].to_numpy())) << 32
-
-    # The largest partner with which the words from an entry's position on can still make up a match.
-    largest = np.minimum(left * (above + below) // above - size, 2**31)
-    smallest = -(-size * above // below)
-    order = np.argsort(lists + size)
-    listed, asking = order[is_listed[order]], order[asks[order]]
-    by_size = (lists + size)[listed]
-    at = np.searchsorted(by_size, (lists + smallest)[asking])
-    end = np.searchsorted(by_size, (lists + largest)[asking], "right")
-
-    wanted, pairs = np.full(len(entries), quota), [np.empty((2, 0), np.int64)]
-    while len(asking):
-        counts = np.clip(end - at, 0, _PARTNERS_PER_STEP)
-        x, y = np.repeat(asking, counts), listed[ranges(at, counts)]
-        differing = sum(np.bitwise_count(bitmap[x] ^ bitmap[y]) for bitmap in bitmaps).astype(np.int64)
-        close = np.flatnonzero((differing * (below + above) <= (size[x] + size[y]) * (below - above)) & (x != y))
-        x, y = x[close], y[close]
-        passes = (size[x] <= largest[y]) & _precedes(place, y, x)
-        x, y = x[passes], y[passes]
-        heads, found = runs(x)
-        pairs.append(np.stack([x, y])[:, ranges(0, found) < wanted[x]])
-        wanted[x[heads]] -= found
-        goes_on = (at + counts < end) & (wanted[asking] > 0)
-        asking, at, end = asking[goes_on], (at + counts)[goes_on], end[goes_on]
-
-    x, y = np.concatenate(pairs, axis=1)
-    open_entries = np.flatnonzero(unfinished | (wanted <= 0))
-    partners = pa.concat_arrays([pa.array(y), pa.nulls(len(open_entries), pa.int64())])
-    places = pa.record_batch(place, PLACE)
-    columns = places.take(np.append(x, open_entries)).columns + places.take(partners).columns
-    return pa.record_batch(columns, PLACE + _EARLIER)
 
 
 def _entries(lines: DataFrame) -> DataFrame:
@@ -94,32 +36,39 @@ class _Join:
 
     def __init__(self, texts: DataFrame, lines: DataFrame, threshold: Fraction, part_rows: int, scratch: Scratch):
         self._texts, self._lines, self._threshold, self._scratch = texts, lines, threshold, scratch
-        frequent = _entries(lines).where(F.col("token") >= least_token(part_rows))
-        lengths = frequent.groupBy("token").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+        self._least_frequent = least_token(part_rows)
+        self._frequent = scratch.table(_entries(lines).where(F.col("token") >= self._least_frequent))
+        lengths = self._frequent.groupBy("token").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
         self._long_lists = scratch.table(lengths.where(F.col("parts") > 1))
         self._few_long_lists = fits_broadcast(self._long_lists)
 
     def _dealt(self, entries: DataFrame, role: int, reach: int = 1) -> DataFrame:
         """Send each entry to ``reach`` parts of its token's list, its own first."""
         parts = F.coalesce("parts", F.lit(1))
-        step = F.explode(F.sequence(F.lit(0), F.least(parts, F.lit(reach)) - 1)) if reach > 1 else F.lit(0)
         visited = (F.pmod(F.xxhash64("outline"), parts) + F.col("step")) % parts
-        entries = lookup_join(entries, self._long_lists, ["token"], "left", self._few_long_lists)
-        partial = F.when(F.lit(bool(role & _ASKING)) & (parts > reach), _PARTIAL).otherwise(0)
-        return entries.withColumn("step", step).select(
-            F.when(parts > 1, F.xxhash64("token", visited)).otherwise(F.col("token")).alias("part"),
-            (F.col("position").cast("long") * _POSITION + role + partial).alias("role"),
-            "outline",
+        part = F.when(parts > 1, F.xxhash64("token", visited)).otherwise(F.col("token"))
+        partial = F.when(F.lit(bool(role & ASKING)) & (parts > reach), PARTIAL).otherwise(0)
+        return (
+            lookup_join(entries, self._long_lists, ["token"], "left", self._few_long_lists)
+            .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(parts, F.lit(reach)) - 1)))
+            .select("outline", (role + partial).alias("role"), "position", F.array(part).alias("parts"))
         )
 
-    def _candidates(self, dealt: DataFrame, quota: int) -> DataFrame:
-        threshold = self._threshold
-
-        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_search_lists(entries, threshold, quota) for entries in whole_groups(batches, "part"))
-
-        parts = dealt.repartition(shuffle_width(dealt.sparkSession), "part").sortWithinPartitions("part")
-        return self._scratch.table(parts.mapInArrow(search, _FOUND).distinct())
+    def _first_pass(self) -> tuple[DataFrame, int]:
+        """Every line's entries, and their number. A rare token's list is short, and so is its only part."""
+        rare = F.filter("prefix", lambda token: token < self._least_frequent)
+        in_short_lists = self._lines.select("outline", F.lit(LISTED | ASKING), F.lit(0), rare)
+        count = self._lines.agg(F.zeroifnull(F.sum("entries"))).first()[0]
+        return self._dealt(self._frequent, LISTED | ASKING).union(in_short_lists), count
+
+    def _further_pass(self, unsettled: DataFrame, reach: int) -> tuple[DataFrame, int]:
+        """The entries of the ``unsettled`` lines and of the lists that they stand in, and their number."""
+        asking = lookup_join(self._lines, unsettled, PLACE, "left_semi", fits_broadcast(unsettled))
+        asking = self._scratch.table(_entries(asking))
+        tokens = asking.select("token").distinct()
+        listed = lookup_join(_entries(self._lines), tokens, ["token"], "left_semi", fits_broadcast(tokens))
+        dealt = self._scratch.table(self._dealt(listed, LISTED).union(self._dealt(asking, ASKING, reach)))
+        return dealt, dealt.count()
 
     def _verified(self, pairs: DataFrame, few: bool) -> DataFrame:
         """The places of the lines that really match one of their candidates."""
@@ -130,19 +79,19 @@ class _Join:
             words = ((set(line.as_py().split()) for line in folded(side).cast(pa.binary())) for side in (lines, others))
             return pa.array([len(x & y) * (above + below) >= (len(x) + len(y)) * above for x, y in zip(*words)])
 
-        wanted = pairs.select(*PLACE).union(pairs.select(*_EARLIER))
+        wanted = pairs.select(*PLACE).union(pairs.select(*EARLIER))
         wanted = wanted.groupBy(*DOCUMENT).agg(F.collect_set("line").alias("numbers"))
         holders = lookup_join(self._texts, wanted, DOCUMENT, small=few).withColumn("lines", F.split("text", "\n"))
         lines = holders.select(*DOCUMENT, "lines", F.explode("numbers").alias("line"))
         lines = self._scratch.table(lines.select(*PLACE, F.get("lines", "line").alias("words")).distinct())
-        both = pairs.join(lines.toDF(*_EARLIER, "earlier_words"), _EARLIER).join(lines, PLACE)
+        both = pairs.join(lines.toDF(*EARLIER, "earlier_words"), EARLIER).join(lines, PLACE)
         return self._scratch.table(both.where(similar("words", "earlier_words")).select(*PLACE))
 
     def later_matches(self) -> DataFrame:
         """The places of all lines that match an earlier one, some more than once."""
-        dealt, effort, matched = self._dealt(_entries(self._lines), _LISTED | _ASKING), 1, []
+        entries, effort, matched = self._first_pass(), 1, []
         while True:
-            found = self._candidates(dealt, _FIRST_CANDIDATES * effort)
+            found = self._scratch.table(candidates(*entries, self._threshold, _FIRST_CANDIDATES * effort))
             pairs = found.where(F.col("earlier_line").isNotNull())
             matched.append(self._verified(pairs, few=effort > 1 and fits_broadcast(pairs)))
             unfinished = found.where(F.col("earlier_line").isNull()).select(*PLACE)
@@ -150,11 +99,7 @@ class _Join:
             if not unsettled.count():
                 return union(matched)
             effort *= _EFFORT_GROWTH
-            asking = lookup_join(self._lines, unsettled, PLACE, "left_semi", fits_broadcast(unsettled))
-            asking = self._scratch.table(_entries(asking))
-            tokens = asking.select("token").distinct()
-            listed = lookup_join(_entries(self._lines), tokens, ["token"], "left_semi", fits_broadcast(tokens))
-            dealt = self._dealt(listed, _LISTED).union(self._dealt(asking, _ASKING, reach=effort))
+            entries = self._further_pass(unsettled, reach=effort)
 
 
 def _later_lines(texts: DataFrame, threshold: Fraction, part_rows: int, scratch: Scratch) -> DataFrame:
@@ -163,7 +108,7 @@ def _later_lines(texts: DataFrame, threshold: Fraction, part_rows: int, scratch:
     with Scratch(texts.sparkSession, "line-signatures") as brief:
         signatures = brief.table(line_signatures(texts, threshold))
         distinct = signatures.groupBy("content").agg(first, F.when(F.count("*") > 1, F.col("content")).alias("copied"))
-        distinct = scratch.table(distinct.select("first.*", "copied"))
+        distinct = scratch.table(distinct.select("first.*", "copied", F.size("first.prefix").alias("entries")))
         copies = signatures.join(distinct.select(F.col("copied").alias("content"), place.alias("original")), "content")
         copies = scratch.table(copies.where(place != F.col("original")).select(*PLACE))
     return copies.union(_Join(texts, distinct, threshold, part_rows, scratch).later_matches())
