@@ -11,7 +11,11 @@ from hazeline.session import new_work_folder, settings
 DOCUMENT = ["doc", "digest"]
 
 _LAST_ID = 2**63 - 1
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, on its way to Python and there.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Intermediate tables hold mostly hashes, on which dictionaries and thorough compression are wasted.
 _FOR_HASHES = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
 
@@ -66,7 +70,7 @@ class Scratch:
     def table(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once, and return it as read back."""
         path = f"{self._folder}/{next(self._numbers)}"
-        with settings(self._spark, _RELEASE_SHUFFLES):
+        with settings(self._spark, _WHILE_WRITING):
             frame.write.options(**_FOR_HASHES).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
