@@ -8,20 +8,20 @@ ranks prescribe. Nothing is trained, and nothing is normalised.
 import base64
 import struct
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import text_slices
 from hazeline.llm.frames import packed, unpacked
+from hazeline.llm.pre_tokens import splitter
 
 # The pre-token pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -118,9 +118,11 @@ class _PreTokenIds(dict):
         return ids
 
 
-def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+def _encoded(
+    batches: Iterator[pa.Array], vocabulary: Vocabulary, pre_tokens: Callable[[str], list[str]]
+) -> Iterator[pa.Array]:
     """The ids of all texts in order, in slices small enough that a task holds few at a time."""
-    pre_tokens, ids_of = regex.compile(vocabulary.pattern).findall, _PreTokenIds(vocabulary).__getitem__
+    ids_of = _PreTokenIds(vocabulary).__getitem__
     for batch in batches:
         for _, texts in text_slices(batch):
             ids, borders = bytearray(), [0]
@@ -135,13 +137,13 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Each match of the vocabulary's pattern is encoded on its own, and of equal merges the leftmost comes
     first. There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8
-    count as U+FFFD. Every row stays, repeated or not, and an empty table stays empty. Which characters
-    are letters or digits follows the Unicode version of the ``regex`` package.
+    count as U+FFFD. Every row stays, repeated or not, and an empty table stays empty.
     """
+    pre_tokens = splitter(vocabulary.pattern)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _encoded(batches, vocabulary)
+        return _encoded(batches, vocabulary, pre_tokens)
 
     return unpacked(packed(documents, ids=token_ids(F.col("text").cast("binary"))), token_ids=F.col("ids"))
 
@@ -170,11 +172,12 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`encode` and then :func:`decode`, with one Python process per task instead of two."""
+    pre_tokens = splitter(vocabulary.pattern)
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(vocabulary.tokens(), pa.binary())
-        for ids in _encoded(batches, vocabulary):
+        for ids in _encoded(batches, vocabulary, pre_tokens):
             yield pa.StructArray.from_arrays([ids, _joined_tokens(ids, tokens)], ["token_ids", "decoded"])
 
     both = packed(documents, both=there_and_back(F.col("text").cast("binary")))

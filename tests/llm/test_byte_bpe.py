@@ -5,9 +5,11 @@ import hashlib
 import os
 import random
 import struct
+import sys
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 
 from hazeline.llm import queries
@@ -47,6 +49,15 @@ def test_awkward_texts_encode_as_the_library_does_and_decode_to_their_bytes(spar
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_every_letter_and_digit_splits_as_in_the_library_however_new_it_is(spark):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe starts a contraction after a letter or digit, but joins any other character.
+    rows = [(n, "'s ".join(characters[n::50])) for n in range(50)]
+    expected = library_encoder(ranks_of("byte_bpe_50k.tiktoken"))
+    encoded = dicts(encode(texts(spark, rows), queries.standard_vocabulary()))
+    assert [row["doc_id"] for row in encoded if row["token_ids"] != expected(row["text"])] == []
+
+
 def test_lower_rank_merges_first_then_the_leftmost_and_a_listed_pre_token_stays_whole(spark):
     vocabulary = Vocabulary.from_ranks({**BYTES, b"bc": 256, b"ab": 257, b"aa": 258, b"xyz": 259})
     encoded = encode(texts(spark, list(enumerate(["abc", "aaa", "xyz", "xyzx"]))), vocabulary)
