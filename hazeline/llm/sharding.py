@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import mixed
 from hazeline.llm.frames import packed, unpacked
+from hazeline.operators.joins import fits_broadcast, lookup_join
+from hazeline.session import checkpointed
 
 _LEVELS = ("region", "rack", "number")
-_STRIPE_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -107,19 +108,22 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     """Add each row's ``shard``, and its ``slot`` there, gapless from 0 in the order of a hash of the row.
 
     Rows with equal or null keys share a shard, and every row gets a slot of its own, repeated or not
-    and whatever its text. An empty table stays empty. No task numbers a whole shard: each is cut into
-    stripes by that hash, and only the stripes' counts are added up. ``rows`` is read twice, so it must
-    be deterministic.
+    and whatever its text. An empty table stays empty. No task numbers a whole large shard: a range sort
+    cuts the shards into stripes, and only the stripes' counts are added up.
     """
-    hashed = packed(rows).withColumns(
-        {"shard": shard_of(F.col("row")[key], layout), "hash": F.xxhash64(F.col("row").cast("string"))}
-    )
-    striped = hashed.withColumn("stripe", F.shiftright("hash", 64 - _STRIPE_BITS))
+    # Identical rows are told apart by the task that read them, so that the sort can divide them as well.
+    order = {
+        "shard": shard_of(F.col("row")[key], layout),
+        "hash": F.xxhash64(F.col("row").cast("string")),
+        "reader": F.spark_partition_id(),
+    }
+    place = F.spark_partition_id().alias("stripe"), F.monotonically_increasing_id().alias("number")
+    striped = checkpointed(packed(rows).withColumns(order).orderBy(*order).select("row", "shard", *place))
+    stripes = striped.groupBy("shard", "stripe").agg(F.count("*").alias("count"), F.min("number").alias("first"))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")
-    offsets = striped.groupBy("shard", "stripe").count().select("shard", "stripe", before.alias("offset"))
-    within = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("hash")) - 1
-    numbered = striped.withColumn("within", within).join(offsets, ["shard", "stripe"])
-    return unpacked(numbered, shard=F.col("shard"), slot=F.col("offset") + F.col("within"))
+    offsets = checkpointed(stripes.select("shard", "stripe", (before - F.col("first")).alias("offset")))
+    numbered = lookup_join(striped, offsets, ["shard", "stripe"], small=fits_broadcast(offsets))
+    return unpacked(numbered, shard=F.col("shard"), slot=F.col("offset") + F.col("number"))
 
 
 def write_shards(placed: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:

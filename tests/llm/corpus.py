@@ -1,12 +1,14 @@
 """Small corpora for the tests. All words, texts and vectors are made up."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from hazeline.session import settings
 from tests.support import frame
 
 TEXTS = "doc_id bigint, text string"
@@ -37,6 +39,14 @@ def texts(spark, rows):
     return frame(spark, TEXTS, rows).repartition(3)
 
 
+def largest_task_share(spark, build):
+    """The greatest share of the rows of ``build()`` that one task gives, when shuffles have eight partitions."""
+    fixed = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, fixed):
+        tasks = Counter(row.task for row in build().withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def table_rows(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 

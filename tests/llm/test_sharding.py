@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm import queries
 from hazeline.llm.sharding import Shard, assign_shards, regular_layout, shard_of, write_shards
-from tests.llm.corpus import keeps_clashing_columns, table_rows, texts, with_clashing_columns
+from tests.llm.corpus import keeps_clashing_columns, largest_task_share, table_rows, texts, with_clashing_columns
 from tests.support import dicts, tuples
 
 
@@ -61,6 +61,12 @@ def test_odd_rows_get_gapless_slots_whatever_the_partitioning(spark):
     assert tuples(again, "shard", "slot", "doc_id") == tuples(placed, "shard", "slot", "doc_id")
 
 
+def test_wholly_identical_rows_are_numbered_by_many_tasks(spark):
+    rows = spark.range(0, 8000, 1, 8).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "'same' AS text")
+    assert largest_task_share(spark, lambda: assign_shards(rows, regular_layout(3))) <= 0.25
+    assert_gapless(dicts(assign_shards(rows, regular_layout(3))))
+
+
 def test_files_hold_consecutive_slots_of_one_shard(spark, tmp_path):
     write_shards(assign_shards(spark.range(200), regular_layout(3), key="id"), str(tmp_path / "out"), rows_per_file=25)
     files = spark.read.parquet(str(tmp_path / "out")).groupBy("_metadata.file_path")
