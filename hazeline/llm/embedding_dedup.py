@@ -3,14 +3,19 @@
 Close vectors see the same reference points, the pivots, in nearly the same order. Each vector is
 described by its nearest pivots and posted in the inverted lists of the first few. Two vectors of a
 list are compared if their descriptions share enough pivots. Tasks return link counts and a spanning
-forest, never the pairs, so a large group of near copies costs arithmetic but no pair rows.
+forest, never the pairs.
+
+A large group of near copies gets a pivot at its centre. The vectors within half the linking angle of
+a pivot are its core: their verified angles prove that all of them link, so they are counted and not
+paired. A core is compared only with its rim, the other vectors that are close enough to link with it.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import least_connected, matrix
@@ -21,17 +26,20 @@ from hazeline.session import checkpointed, shuffle_width
 
 # Pivots closer than this would split a group of near copies among themselves at random.
 _PIVOT_COSINE = 0.8
+# More than rounding can change a computed angle, in radians.
+_ANGLE_MARGIN = 1e-5
 _FEWEST_PIVOTS = 64
 _VECTORS_PER_PIVOT = 128
 _VECTORS_AT_ONCE = 256
+_LIST = ["label", "width", "pivot"]
 
 
 @dataclass(frozen=True)
 class PivotIndex:
     """How the index trades work for recall.
 
-    The pivots are a sample of at most ``max_pivots`` vectors. A vector is ``described`` by so many of
-    them and ``posted`` under so many, and a pair must have ``shared`` so many to be compared. Lists
+    The pivots come from a sample of at most ``max_pivots`` vectors. A vector is ``described`` by so many
+    of them and ``posted`` under so many, and a pair must have ``shared`` so many to be compared. Lists
     longer than ``block_rows`` are cut into blocks, and each two blocks meet as a group of their own.
     """
 
@@ -48,43 +56,85 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(np.finfo(float).tiny)
 
 
-def _choose_pivots(vectors: DataFrame, index: PivotIndex) -> np.ndarray:
+def _in_parts(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(vectors, len(vectors) // _VECTORS_AT_ONCE + 1)
+
+
+def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
+    """Sampled vectors, each moved to the centre of its near copies in the sample. The largest groups go first."""
     wanted = min(max(vectors.count() // _VECTORS_PER_PIVOT, _FEWEST_PIVOTS), index.max_pivots)
     sample = _unit(matrix(vectors.orderBy("content").limit(wanted).select("vector").toArrow()["vector"]))
-    chosen = 0
-    for vector in sample:
-        if (sample[:chosen] @ vector).max(initial=-1) < _PIVOT_COSINE:
-            sample[chosen] = vector
+    near = max(threshold, _PIVOT_COSINE)
+    sums = np.concatenate([part + (part @ sample.T >= near) @ sample for part in _in_parts(sample)])
+    centres, chosen = _unit(sums[np.argsort(-np.linalg.norm(sums, axis=1).round(), kind="stable")]), 0
+    for centre in centres:
+        if (centres[:chosen] @ centre).max(initial=-1) < _PIVOT_COSINE:
+            centres[chosen] = centre
             chosen += 1
-    return sample[:chosen]
+    return centres[:chosen]
+
+
+def _zones(cosine: Column, threshold: float) -> tuple[Column, Column]:
+    """Whether a vector at ``cosine`` from its nearest pivot is in that pivot's ``core``, and whether in its ``rim``.
+
+    The core is kept so small that its rim ends halfway to any other pivot. No link to it is thus missed.
+    """
+    angle, linking = F.acos(F.least(cosine, F.lit(1.0))), math.acos(threshold)
+    radius = min(linking / 2, math.acos(_PIVOT_COSINE) / 2 - linking)
+    core = angle <= radius - _ANGLE_MARGIN
+    return core.alias("core"), (~core & (angle <= radius + linking)).alias("rim")
+
 
+def _described(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Add ``pivots``, the numbers of each vector's nearest pivots, nearest first, and its :func:`_zones`."""
+    pivots = _choose_pivots(vectors, threshold, index)
 
-def _described(vectors: DataFrame, index: PivotIndex) -> DataFrame:
-    """Add ``pivots``, the numbers of each vector's nearest pivots, nearest first."""
-    pivots = _choose_pivots(vectors, index)
+    def describe(units: np.ndarray) -> pa.Array:
+        width = min(units.shape[1], pivots.shape[1])
+        cosines = units[:, :width] @ pivots[:, :width].T
+        order = np.argsort(-cosines)[:, : index.described].astype(np.int32)
+        lists = pa.ListArray.from_arrays(np.arange(len(order) + 1) * order.shape[1], order.ravel())
+        return pa.StructArray.from_arrays([lists, cosines.max(axis=1)], ["pivots", "cosine"])
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("pivots array<int>, cosine double")
     def nearest(batch: pa.Array) -> pa.Array:
-        units = _unit(matrix(batch, pivots.shape[1]))
-        parts = np.array_split(units, len(units) // _VECTORS_AT_ONCE + 1)
-        order = np.concatenate([np.argsort(-part @ pivots.T)[:, : index.described].astype(np.int32) for part in parts])
-        return pa.ListArray.from_arrays(np.arange(len(order) + 1) * order.shape[1], order.ravel())
+        return pa.concat_arrays([describe(part) for part in _in_parts(_unit(matrix(batch)))])
+
+    described = vectors.withColumn("nearest", nearest("vector"))
+    return described.select(*vectors.columns, "nearest.pivots", *_zones(F.col("nearest.cosine"), threshold))
 
-    return vectors.withColumn("pivots", nearest("vector"))
+
+def _core_links(described: DataFrame) -> DataFrame:
+    """For each ``node`` in a core: the core's least node as ``other``, and its ``links`` to the rest of the core."""
+    members = described.where("core").select("label", "width", F.col("pivots")[0].alias("pivot"), "node", "copies")
+    cores = members.groupBy(*_LIST).agg(F.min("node").alias("other"), F.sum("copies").alias("size"))
+    return lookup_join(members, cores, _LIST).select("node", "other", (F.col("size") - F.col("copies")).alias("links"))
 
 
 def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """The postings of each list, once for every block of it that their own block must meet."""
-    inverted_list = ["label", "width", "pivot"]
-    postings = described.drop("content", "least_id").withColumn("pivot", F.explode(F.slice("pivots", 1, index.posted)))
-    lengths = postings.groupBy(*inverted_list).count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / index.block_rows)
+    """The postings of each list, once for every block of it that their own block must meet.
+
+    The core fills blocks with negative numbers. They meet only the first few others, which hold the rim.
+    """
+    core, rim = F.col("core"), F.col("rim") & (F.col("pivot") == F.col("pivots")[0])
+    posted = F.slice("pivots", 1, F.when(core, 1).otherwise(index.posted))
+    postings = described.withColumn("pivot", F.explode(posted))
+    members = {"core_blocks": core, "rim_blocks": rim, "blocks": ~core}
+    lengths = [F.ceil(F.count_if(member) / index.block_rows).alias(name) for name, member in members.items()]
+    lists = postings.groupBy(*_LIST).agg(F.count("*").alias("count"), *lengths).where(F.col("count") > 1)
+
+    def one_of(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+    block = F.when(core, -1 - one_of("core_blocks")).when(rim, one_of("rim_blocks")).otherwise(one_of("blocks"))
+    first = F.when(rim, -F.col("core_blocks")).otherwise(0)
+    last = F.when(core, F.col("rim_blocks")).otherwise(F.col("blocks")) - 1
+    others = F.explode(F.when(first <= last, F.sequence(first, last)))
     return (
-        lookup_join(postings, lengths, inverted_list)
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        lookup_join(postings, lists, _LIST)
+        .select(*_LIST, "node", "copies", "vector", "pivots", block.alias("block"), others.alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("count", "other")
+        .drop("other")
     )
 
 
@@ -99,8 +149,8 @@ def _shared_counts(pivots: np.ndarray, counted: np.ndarray) -> np.ndarray:
 def _link_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
     pivots, blocks = matrix(tile["pivots"]), tile["block"].to_numpy()
     posted = pivots[:, : index.posted]
-    # A pair that meets in several lists belongs to that of the least pivot.
-    links = _shared_counts(posted, posted < tile["pivot"][0].as_py()) == 0
+    # A pair that meets in several lists belongs to that of the least pivot. A core stands in one list only.
+    links = _shared_counts(posted, (posted < tile["pivot"][0].as_py()) & (blocks[:, None] >= 0)) == 0
     links &= _shared_counts(pivots, np.True_) >= min(index.shared, pivots.shape[1])
     links &= ~np.eye(len(tile), dtype=bool) if tile["low"][0] == tile["high"][0] else blocks[:, None] != blocks
     compared = np.flatnonzero(links.any(axis=1))
@@ -114,14 +164,15 @@ def _link_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
 
 def _link_summary(vectors: DataFrame, threshold: float, index: PivotIndex, scratch: Scratch) -> DataFrame:
     """For each distinct vector, by ``content``: its ``n_links`` and its ``component_id``."""
-    tile = ["label", "width", "pivot", "low", "high"]
+    described, tile = scratch.table(_described(vectors, threshold, index)), [*_LIST, "low", "high"]
     linked = scratch.table(
-        _tiles(scratch.table(_described(vectors, index)), index)
+        _tiles(described, index)
         .repartition(shuffle_width(vectors.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(
             lambda rows: _link_tile(rows.sort_by("node"), threshold, index), "node long, other long, links long"
         )
+        .unionByName(_core_links(described))
     )
     nodes = scratch.table(
         vectors.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -142,13 +193,16 @@ def link_near_duplicates(rows: DataFrame, threshold: float = 0.98, index: PivotI
 
     Adds ``n_links``, the other rows linked directly; ``component_id``, the least id that links lead
     to, the row's own included; and ``kept``, whether that is its own. Every link is verified in double
-    precision. The index may miss a few, but never one between equal vectors.
+    precision, by its own cosine or by those of both ends with one pivot. The index may miss a few, but
+    never one between equal vectors.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or holds null or
     non-finite components. Vectors of different lengths are not compared. Repeated rows link with each
     other and get the same result. A row without an id links like any other and is never kept. An empty
     table stays empty.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError("threshold must be a cosine")
     vector = F.col("row.embedding").cast("array<double>")
     usable = F.col("row.label").isNotNull() & all_finite(vector) & F.exists(vector, lambda x: x != 0)
     # Rows that take no part get a content of their own, so that they do not meet in one partition.

@@ -3,8 +3,9 @@
 import math
 
 import numpy as np
+import pytest
 
-from hazeline.llm import queries
+from hazeline.llm import embedding_dedup, queries
 from hazeline.llm.embedding_dedup import PivotIndex, link_near_duplicates
 from tests.llm.corpus import VECTORS, components, keeps_clashing_columns, table_rows, with_clashing_columns
 from tests.support import dicts, frame, tuples
@@ -23,10 +24,16 @@ def units(count, chance):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def true_links(vectors, labels):
+def true_links(vectors, labels, threshold=0.98):
     vectors = np.array(vectors, np.float32).astype(float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    return (vectors @ vectors.T >= 0.98) & np.equal.outer(labels, labels) & ~np.eye(len(vectors), dtype=bool)
+    return (vectors @ vectors.T >= threshold) & np.equal.outer(labels, labels) & ~np.eye(len(vectors), dtype=bool)
+
+
+def true_groups(vectors, labels, threshold=0.98):
+    links = true_links(vectors, labels, threshold)
+    roots = components(range(len(vectors)), lambda a, b: links[a, b])
+    return [(row, links[row].sum(), roots[row], roots[row] == row) for row in range(len(vectors))]
 
 
 def linked(spark, vectors, labels, **options):
@@ -48,10 +55,32 @@ def test_a_large_group_of_near_and_exact_copies_is_counted_once_across_blocks(sp
     group = turned(units(1, chance).repeat(150, axis=0), chance.uniform(0.985, 1, 150), chance)
     vectors = np.concatenate([units(200, chance), group, group[:5].repeat(4, axis=0), 3 * group[:2]])
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int).tolist()
-    links = true_links(vectors, labels)
-    roots = components(range(len(vectors)), lambda a, b: links[a, b])
-    expected = [(row, links[row].sum(), roots[row], roots[row] == row) for row in range(len(vectors))]
-    assert linked(spark, vectors, labels, index=PivotIndex(block_rows=32)) == expected
+    assert linked(spark, vectors, labels, index=PivotIndex(block_rows=32)) == true_groups(vectors, labels)
+
+
+@pytest.mark.parametrize("threshold", [0.98, 0.96])
+def test_cores_and_rims_lose_no_link_where_the_triangle_inequality_is_tight(spark, threshold):
+    chance = np.random.default_rng(3)
+    angles = np.concatenate([chance.normal(0, 0.15, 300), chance.uniform(-math.pi, math.pi, 100)])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])[[*range(400), *range(30)]]
+    labels = chance.integers(0, 2, len(vectors)).tolist()
+    found = linked(spark, vectors, labels, threshold=threshold, index=PivotIndex(block_rows=32))
+    assert found == true_groups(vectors, labels, threshold)
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared, link_tile = spark.sparkContext.accumulator(0), embedding_dedup._link_tile
+
+    def counted(tile, *options):
+        compared.add(len(tile) ** 2)
+        return link_tile(tile, *options)
+
+    monkeypatch.setattr(embedding_dedup, "_link_tile", counted)
+    chance = np.random.default_rng(4)
+    group = turned(units(1, chance).repeat(3000, axis=0), np.full(3000, 0.997), chance)
+    found = linked(spark, np.concatenate([group, units(100, chance)]), [0] * 3100)
+    assert [row[1:3] for row in found] == [(2999, 0)] * 3000 + [(0, row) for row in range(3000, 3100)]
+    assert 0 < compared.value < 100_000
 
 
 def test_odd_rows(spark):
