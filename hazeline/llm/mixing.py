@@ -70,10 +70,11 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     and after any retry. Null ids and texts are drawn like any other, and repeated rows each draw the
     same count. Documents of a source that has no rate are left out. An empty table gives an empty mix.
     """
-    origin, rate, last, first = working = spare_names(documents, "origin", "rate", "last", "first")
+    origin, reader, rate, last, first = working = spare_names(documents, "origin", "reader", "rate", "last", "first")
     lookup = rates.select(F.struct("source").alias(origin), F.col("rate").alias(rate))
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    drawn = documents.withColumns({origin: F.struct("source"), "shuffle_key": draw})
+    # Repeated rows draw equal keys. The task that read them tells them apart, so that shuffles can divide them.
+    drawn = documents.withColumns({origin: F.struct("source"), "shuffle_key": draw, reader: F.spark_partition_id()})
     uniform = F.shiftrightunsigned("shuffle_key", 11) / float(2**53)
     blocks = (
         lookup_join(drawn, lookup, [origin], small=fits_broadcast(lookup))
@@ -82,10 +83,10 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     )
     if not rates.where(F.col("rate") > _COPIES_PER_BLOCK).isEmpty():
         # A small source that is repeated very often would otherwise be multiplied in the few tasks that read it.
-        blocks = blocks.repartition(shuffle_width(documents.sparkSession), "shuffle_key", first)
+        blocks = blocks.repartition(shuffle_width(documents.sparkSession), "shuffle_key", reader, first)
     return (
         blocks.withColumn("copy", F.explode(F.sequence(first, F.least(F.col(first) + _COPIES_PER_BLOCK - 1, last))))
         .withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy"))
+        .orderBy("shuffle_key", reader)
         .drop(*working)
-        .orderBy("shuffle_key")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm import queries
 from hazeline.llm.mixing import mix_sources, poisson_quantile, source_rates
-from tests.llm.corpus import keeps_clashing_columns, table_rows, with_clashing_columns
+from tests.llm.corpus import keeps_clashing_columns, largest_task_share, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, dicts, frame, tuples
 
 SOURCED = "doc_id bigint, text string, source string"
@@ -60,6 +60,14 @@ def test_odd_rows(spark):
     assert firsts == Counter(rows) and keeps_clashing_columns(mixed)
 
 
+@pytest.mark.parametrize("other_rate", [0.0, 100.0])
+def test_wholly_identical_rows_are_shuffled_by_many_tasks(spark, other_rate):
+    rows = spark.range(0, 800, 1, 8).selectExpr("1L AS doc_id", "'same' AS text", "'a' AS source")
+    rates = frame(spark, "source string, rate double", [("a", 3.0), ("other", other_rate)])
+    assert 0 < mix_sources(rows.limit(1), rates).count() < 4
+    assert largest_task_share(spark, lambda: mix_sources(rows, rates)) <= 0.25
+
+
 def test_empty_table_and_invalid_weights(spark):
     none = frame(spark, SOURCED, [])
     assert dicts(mix_sources(none, source_rates(none))) == []
