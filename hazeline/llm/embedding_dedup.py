@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.arrays import least_connected, matrix
 from hazeline.llm.frames import Scratch, all_finite, packed, unpacked
 from hazeline.operators.graph import component_roots
-from hazeline.operators.joins import lookup_join
+from hazeline.operators.joins import fits_broadcast, lookup_join
 from hazeline.session import checkpointed, shuffle_width
 
 # Pivots closer than this would split a group of near copies among themselves at random.
@@ -52,7 +52,7 @@ class PivotIndex:
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     # Scaling by a power of two is exact, and keeps the squares of extreme doubles in range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, initial=0, keepdims=True))[1])
+    vectors = np.ldexp(vectors.astype(float), -np.frexp(np.abs(vectors).max(axis=1, initial=0, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(np.finfo(float).tiny)
 
 
@@ -111,7 +111,7 @@ def _core_links(described: DataFrame) -> DataFrame:
     return lookup_join(members, cores, _LIST).select("node", "other", (F.col("size") - F.col("copies")).alias("links"))
 
 
-def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
+def _tiles(described: DataFrame, index: PivotIndex, scratch: Scratch) -> DataFrame:
     """The postings of each list, once for every block of it that their own block must meet.
 
     The core fills blocks with negative numbers. They meet only the first few others, which hold the rim.
@@ -121,7 +121,8 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     postings = described.withColumn("pivot", F.explode(posted))
     members = {"core_blocks": core, "rim_blocks": rim, "blocks": ~core}
     lengths = [F.ceil(F.count_if(member) / index.block_rows).alias(name) for name, member in members.items()]
-    lists = postings.groupBy(*_LIST).agg(F.count("*").alias("count"), *lengths).where(F.col("count") > 1)
+    lists = postings.groupBy(*_LIST).agg(F.count("*").alias("count"), *lengths)
+    lists = scratch.table(lists.where(F.col("count") > 1))
 
     def one_of(blocks: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(blocks))
@@ -131,7 +132,7 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     last = F.when(core, F.col("rim_blocks")).otherwise(F.col("blocks")) - 1
     others = F.explode(F.when(first <= last, F.sequence(first, last)))
     return (
-        lookup_join(postings, lists, _LIST)
+        lookup_join(postings, lists, _LIST, small=fits_broadcast(lists))
         .select(*_LIST, "node", "copies", "vector", "pivots", block.alias("block"), others.alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other")
@@ -166,7 +167,7 @@ def _link_summary(vectors: DataFrame, threshold: float, index: PivotIndex, scrat
     """For each distinct vector, by ``content``: its ``n_links`` and its ``component_id``."""
     described, tile = scratch.table(_described(vectors, threshold, index)), [*_LIST, "low", "high"]
     linked = scratch.table(
-        _tiles(described, index)
+        _tiles(described, index, scratch)
         .repartition(shuffle_width(vectors.sparkSession), *tile)
         .groupBy(*tile)
         .applyInArrow(
@@ -203,7 +204,9 @@ def link_near_duplicates(rows: DataFrame, threshold: float = 0.98, index: PivotI
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
-    vector = F.col("row.embedding").cast("array<double>")
+    # Single precision travels as it is, and is widened only where cosines are computed.
+    single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("row.embedding").cast("array<float>" if single else "array<double>")
     usable = F.col("row.label").isNotNull() & all_finite(vector) & F.exists(vector, lambda x: x != 0)
     # Rows that take no part get a content of their own, so that they do not meet in one partition.
     content = [F.col("row.label"), vector, usable, F.when(~usable, F.col("row.vec_id"))]
