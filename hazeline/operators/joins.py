@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import HOUR, MINUTE, period_no, shifted
-from hazeline.session import shuffle_width
+from hazeline.session import checkpointed, shuffle_width
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -33,6 +33,23 @@ def lookup_join(
     return rows.join(lookup.hint("broadcast" if small else "rebalance"), list(keys), how)
 
 
+def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
+    """An inner join that deals a hot key's ``rows`` over tasks by their ``identity``, and copies its ``others`` there.
+
+    It is for joins that multiply rows, which adaptive execution cannot foresee. A key is hot if it has
+    more than a task's even share of ``rows``, so there are fewer hot keys than tasks.
+    """
+    rows = checkpointed(rows)
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    share = rows.count() // shuffle_width(rows.sparkSession) + 1
+    hot = rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias("shards")).where(F.col("shards") > 1).collect()
+    listed = F.create_map(*(F.lit(number) for pair in hot for number in pair)).cast("map<bigint, bigint>")
+    shards = F.coalesce(F.try_element_at(listed, key), F.lit(1))
+    dealt = rows.withColumn("_shard", F.pmod(F.xxhash64(identity), shards))
+    copied = others.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return dealt.join(copied, [*keys, "_shard"]).drop("_shard")
+
+
 def period_join(requests: DataFrame, rows: DataFrame, key: str, time: str) -> DataFrame:
     """Pair each request with the rows of its ``key`` whose ``time`` is in ``(after, until]``.
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,16 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         assert "skew=true" in physical_plan(joined)
 
 
+def test_salting_divides_a_hot_key_without_adaptive_execution(spark, static_plans):
+    rows = spark.range(6000).withColumn("key", F.col("id") * (F.col("id") % 2))
+    others = spark.range(12_000).select((F.col("id") % 6000).cast("int").alias("key"), F.col("id").alias("other"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}):
+        joined = joins.salted_join(rows, others, ["key"], "id").withColumn("task", F.spark_partition_id()).collect()
+    expected = [(number, number * (number % 2) + step) for number in range(6000) for step in (0, 6000)]
+    assert sorted((row.id, row.other) for row in joined) == expected
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 6
+
+
 def test_broadcast_is_decided_by_measured_bytes(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     assert joins.fits_broadcast(spark.range(10))

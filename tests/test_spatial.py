@@ -85,13 +85,24 @@ def test_nearest_sites_when_nothing_is_small_enough_to_broadcast(spark, points,
         assert tuples(found) == brute_nearest(points, sites, 3, math.inf)
 
 
-def test_cells_without_a_live_station_do_not_end_the_search(spark, awkward_data, monkeypatch):
+def test_points_are_shuffled_once_when_the_sites_fit_a_broadcast(spark, points, sites):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(search(spark, points, sites, 3, math.inf))
+    assert plan.count("Exchange hashpartitioning(_point") == 1 and "SortMergeJoin" not in plan
+
+
+@pytest.fixture(params=[spatial.BROADCAST_CELLS, 0], ids=["broadcast", "salted"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(spatial, "BROADCAST_CELLS", request.param)
+
+
+def test_cells_without_a_live_station_do_not_end_the_search(spark, awkward_data, monkeypatch, either_join):
     monkeypatch.setattr(spatial, "LEAF_SITES", 4)
     answers = places.nearest_at_request_time(spark, awkward_data)
     assert_matches_sql(answers, statement("nearest_at_request_time"), awkward_data)
 
 
-def test_weight_within_counts_whole_cells_and_rim_sites_once(spark, points, sites):
+def test_weight_within_counts_whole_cells_and_rim_sites_once(spark, points, sites, either_join):
     weighted = [(*position, number % 7, None if number % 3 else 1) for number, position in enumerate(sites.values())]
     expected = Counter()
     for point in points:
