@@ -11,10 +11,11 @@ import re
 import threading
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property, reduce, wraps
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ from hazeline.sources.files import Folder
 # Every this many commits are folded into one, and so are every this many folds.
 FOLD_FACTOR = 8
 MAX_LISTED_HOURS = 5000
+MERGE_ATTEMPTS = 5
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(\d+)-(\d+)-(?:rows|fold)")
 _DAY_FOLDER = re.compile(r"day=(\d{4}-\d\d-\d\d)")
@@ -38,6 +40,19 @@ class ConcurrentWrite(RuntimeError):
     """Another writer got in the way. Nothing was added, and the write can be tried again."""
 
 
+def repeated_if_overtaken(merge: Callable) -> Callable:
+    """Let a function that reads a table and then writes to it start over after a :class:`ConcurrentWrite`."""
+
+    @wraps(merge)
+    def repeating(*args, **kwargs):
+        for _ in range(MERGE_ATTEMPTS - 1):
+            with suppress(ConcurrentWrite):
+                return merge(*args, **kwargs)
+        return merge(*args, **kwargs)
+
+    return repeating
+
+
 @dataclass(frozen=True)
 class Layout:
     """The columns and key of a table.
@@ -106,6 +121,10 @@ class KeyedTable:
         """Whether any write to the table has finished."""
         return bool(self._live())
 
+    def version(self) -> int:
+        """A number that is 0 before the first write and rises with each. Folding leaves it as it is."""
+        return self._next_number()
+
     def read(self) -> DataFrame:
         """The current rows, one per key."""
         return self._current(self._live())
@@ -174,14 +193,17 @@ class KeyedTable:
         commit = F.regexp_extract("_metadata.file_path", _COMMIT_FOLDER.pattern, 0)
         return rows.where(~commit.isin(unfinished)) if unfinished else rows
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, based_on: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which must be unique by key. Returns them as written.
 
-        Of writes that overlap in time, the one that ends last wins the keys they share. In an
-        ``insert_only`` table it raises :class:`ConcurrentWrite` instead, since a key could be doubled.
+        Of writes that overlap in time, the one that ends last wins the keys they share. Rows that were
+        derived from the table are ``based_on`` its :meth:`version` before that reading. If it has moved
+        on they could undo another write, so :class:`ConcurrentWrite` is raised instead. In an
+        ``insert_only`` table any overlap raises it, since a key could be doubled.
         """
-        expected = self._next_number() if self.layout.insert_only else None
-        commit = self._commit(self._stage(rows), expected=expected)
+        if based_on is None and self.layout.insert_only:
+            based_on = self.version()
+        commit = self._commit(self._stage(rows), expected=based_on)
         self._fold_after(commit.last)
         return self._current([commit])
 
@@ -193,7 +215,8 @@ class KeyedTable:
 
     def insert_if_absent(self, rows: DataFrame) -> DataFrame:
         """Add those ``rows``, unique by key, whose key is not stored. Returns the added ones."""
-        return self.upsert(self.absent(rows))
+        version = self.version()
+        return self.upsert(self.absent(rows), based_on=version)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table in one step. Returns them as written."""

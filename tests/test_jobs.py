@@ -84,10 +84,10 @@ def test_an_interrupted_repair_can_be_run_again_and_equals_a_rebuild(spark, lake
     backfill.rebuild_sensor_checks(frame(spark, READINGS, old), lake)
     upsert = KeyedTable.upsert
 
-    def fail_on_stuck(table, rows):
+    def fail_on_stuck(table, rows, **options):
         if table.path.endswith(STUCK):
             raise OSError("store unavailable")
-        return upsert(table, rows)
+        return upsert(table, rows, **options)
 
     with monkeypatch.context() as outage, pytest.raises(OSError):
         outage.setattr(KeyedTable, "upsert", fail_on_stuck)

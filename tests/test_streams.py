@@ -122,10 +122,10 @@ def test_a_running_and_a_restarted_job_drop_the_same_late_readings(spark, lake,
     await_jobs(gold.start_stuck_sensors(readings_stream(lake, tmp_path), restarted))
     later = [[archived(at(5), 1), archived(at(20), 1)], [archived(at(15), 1), tick(at(21))]]
 
-    def land_during_the_first_batch(table, rows):
+    def land_during_the_first_batch(table, rows, **options):
         while later:
             land(tmp_path, "readings_raw", later.pop(0))
-        return upsert(table, rows)
+        return upsert(table, rows, **options)
 
     monkeypatch.setattr(KeyedTable, "upsert", land_during_the_first_batch)
     running = gold.start_stuck_sensors(readings_stream(lake, tmp_path, files_per_batch=1), lake, every_seconds=0)
