@@ -12,6 +12,7 @@ from hazeline.jobs import backfill, repair
 from hazeline.operators import joins
 from hazeline.plans import common
 from hazeline.sources.gold import DerivedGold, StoredGold
+from hazeline.streaming.gold import start_expiring_station_aqi
 from tests.support import READINGS, at, frame, physical_plan, reading, tuples
 
 
@@ -79,3 +80,9 @@ def test_a_repair_too_large_to_broadcast_equals_a_rebuild(spark, lake, monkeypat
     rebuilt, repaired = DerivedGold(frame(spark, READINGS, old + new)), StoredGold(lake)
     assert tuples(repaired.jumps()) == tuples(rebuilt.jumps())
     assert tuples(repaired.stuck()) == tuples(rebuilt.stuck())
+
+
+def test_the_expiring_aqi_job_shuffles_only_tallies(spark, small_data, lake, written):
+    start_expiring_station_aqi(common.archived_readings(spark, small_data, streaming=True), lake)
+    shuffles = [keys for plan in written.values() for keys in shuffle_keys(plan)]
+    assert len(shuffles) == 2 and not any("pollutant" in keys for keys in shuffles)
