@@ -72,7 +72,7 @@ def late_data_repair(spark: SparkSession, data_dir: str, lake: Lake | None = Non
         rebuild_sensor_checks(archived_readings(spark, data_dir), lake)
     changed = repair_sensor_checks(logged_readings(spark, data_dir), lake)
     return (
-        changed.join(lake.table(JUMPS).read_alongside(changed), list(VALUE_KEY))
-        .join(lake.table(STUCK).read_alongside(changed).drop("idx"), list(VALUE_KEY))
+        changed.join(lake.table(JUMPS).read_matching(changed).hint("merge"), list(VALUE_KEY))
+        .join(lake.table(STUCK).read_matching(changed).drop("idx").hint("merge"), list(VALUE_KEY))
         .select(*JUMP_COLUMNS, "readings_6h", "stuck", _outcome(F.col("inserted")))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeline import session
 from hazeline.jobs import backfill, repair
 from hazeline.operators import joins
-from hazeline.plans import common
+from hazeline.plans import common, gold
 from hazeline.sources.gold import DerivedGold, StoredGold
 from hazeline.streaming.gold import start_expiring_station_aqi
 from tests.support import READINGS, at, frame, physical_plan, reading, tuples
@@ -86,3 +86,10 @@ def test_the_expiring_aqi_job_shuffles_only_tallies(spark, small_data, lake, wri
     start_expiring_station_aqi(common.archived_readings(spark, small_data, streaming=True), lake)
     shuffles = [keys for plan in written.values() for keys in shuffle_keys(plan)]
     assert len(shuffles) == 2 and not any("pollutant" in keys for keys in shuffles)
+
+
+def test_repaired_rows_are_looked_up_among_sifted_rows(spark, awkward_data):
+    plan = physical_plan(gold.late_data_repair(spark, awkward_data))
+    filters = re.findall(r"BroadcastHashJoin .*_word.*LeftSemi", plan)
+    # Each table needs one filter to merge its commits. The others stand before the look-up.
+    assert len(filters) > 2
