@@ -7,7 +7,7 @@ from hazeline.functions.columns import evaluated_once
 from hazeline.functions.scale import on_scale
 from hazeline.functions.text import to_number
 from hazeline.functions.times import parse_utc_seconds
-from hazeline.operators.keyed import arrival_rank, first_arrivals, first_per_key
+from hazeline.operators.keyed import arrival_rank, first_arrivals
 from hazeline.rules import ARRIVAL_ORDER, SENSOR
 
 READING_KEY = (*SENSOR, "ts")
@@ -37,7 +37,7 @@ def clean_readings(messages: DataFrame) -> DataFrame:
 
 def dedup_readings(readings: DataFrame) -> DataFrame:
     """The first message of each sensor and time, even if only a later one has a value."""
-    return first_per_key(readings, READING_KEY, readings.columns, arrival_rank())
+    return first_arrivals(readings, READING_KEY, readings.columns)
 
 
 def first_values(readings: DataFrame) -> DataFrame:
