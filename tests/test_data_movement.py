@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline import session
 from hazeline.jobs import backfill, repair
-from hazeline.operators import joins
+from hazeline.operators import joins, nearest, spatial
 from hazeline.plans import common, gold
 from hazeline.sources.gold import DerivedGold, StoredGold
 from hazeline.streaming.gold import start_expiring_station_aqi
@@ -93,3 +93,17 @@ def test_repaired_rows_are_looked_up_among_sifted_rows(spark, awkward_data):
     filters = re.findall(r"BroadcastHashJoin .*_word.*LeftSemi", plan)
     # Each table needs one filter to merge its commits. The others stand before the look-up.
     assert len(filters) > 2
+
+
+def test_station_hours_are_copied_to_their_slots_after_the_shuffle(spark, small_data):
+    reigns = nearest._reigns(gold.station_aqi_hourly(spark, small_data))
+    assert shuffle_keys(physical_plan(reigns))[0] == ["station", "day"]
+
+
+def test_cells_ruled_out_by_a_sibling_are_dropped_without_a_shuffle(spark):
+    cell = "struct<_cell long, _sx double, _sy double, _sz double, _radius double, live int>"
+    cells = [(number, km, 0.0, 0.0, 1.0, live) for number, km, live in [(1, 3, 0), (2, 10, 1), (3, 11, 1), (4, 50, 1)]]
+    schema = f"_px double, _py double, _pz double, _reach double, _cells array<{cell}>"
+    walk = frame(spark, schema, [(0, 0, 0, 100, cells)])
+    kept = spatial._promising_cells(walk, lambda summary: summary["live"], F.lit(1))
+    assert tuples(kept, "_cell") == [(1,), (2,), (3,)] and not shuffle_keys(physical_plan(kept))
