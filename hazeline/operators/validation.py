@@ -11,7 +11,7 @@ from hazeline.functions.geo import on_globe
 from hazeline.functions.scale import on_scale
 from hazeline.functions.text import has_text, is_placeholder, strip, to_number
 from hazeline.functions.times import hour_start, parse_iso
-from hazeline.operators.keyed import arrival_rank, first_per_key
+from hazeline.operators.keyed import first_arrivals
 from hazeline.operators.messages import archive_messages, decode_log, envelope_json
 
 SILVER_KEY = (*rules.SENSOR, "event_time")
@@ -114,7 +114,7 @@ def refused(screened: DataFrame) -> DataFrame:
 
 def silver_readings(screened: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """The first accepted message of each station, pollutant and instant. Only ``columns`` are shuffled."""
-    return first_per_key(accepted(screened), SILVER_KEY, columns, arrival_rank())
+    return first_arrivals(accepted(screened), SILVER_KEY, columns)
 
 
 def message_counters() -> list[Column]:

@@ -228,7 +228,7 @@ class KeyedTable:
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` whose key is not stored. Null keys equal each other."""
-        stored = self.read_alongside(rows).select(*(F.col(key).alias(f"stored_{key}") for key in self.layout.keys))
+        stored = self.read_matching(rows).select(*(F.col(key).alias(f"stored_{key}") for key in self.layout.keys))
         same_key = [F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in self.layout.keys]
         return rows.join(stored, same_key, "left_anti")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeline import session
 from hazeline.jobs import backfill, repair
 from hazeline.operators import joins, nearest, spatial
-from hazeline.plans import common, gold
+from hazeline.plans import common, gold, silver
 from hazeline.sources.gold import DerivedGold, StoredGold
 from hazeline.streaming.gold import start_expiring_station_aqi
 from tests.support import READINGS, at, frame, physical_plan, reading, tuples
@@ -107,3 +107,8 @@ def test_cells_ruled_out_by_a_sibling_are_dropped_without_a_shuffle(spark):
     walk = frame(spark, schema, [(0, 0, 0, 100, cells)])
     kept = spatial._promising_cells(walk, lambda summary: summary["live"], F.lit(1))
     assert tuples(kept, "_cell") == [(1,), (2,), (3,)] and not shuffle_keys(physical_plan(kept))
+
+
+def test_stored_silver_keys_are_sifted_before_they_meet_a_batch(spark, awkward_data, lake, written):
+    silver.silver_insert_if_absent(spark, awkward_data, lake)
+    assert re.search(r"BroadcastHashJoin .*_word.*LeftSemi", list(written.values())[-1])
