@@ -112,3 +112,8 @@ def test_cells_ruled_out_by_a_sibling_are_dropped_without_a_shuffle(spark):
 def test_stored_silver_keys_are_sifted_before_they_meet_a_batch(spark, awkward_data, lake, written):
     silver.silver_insert_if_absent(spark, awkward_data, lake)
     assert re.search(r"BroadcastHashJoin .*_word.*LeftSemi", list(written.values())[-1])
+
+
+def test_the_silver_table_is_rebuilt_with_one_shuffle(spark, small_data, lake, written):
+    silver.silver_readings(spark, small_data, lake)
+    assert shuffle_keys(first_write(written, backfill.SILVER)) == [["station", "_block"]]
