@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeline import session
 from hazeline.jobs import backfill, repair
 from hazeline.operators import joins, nearest, spatial
-from hazeline.plans import common, gold, silver
+from hazeline.plans import common, gold, silver, streams
 from hazeline.sources.gold import DerivedGold, StoredGold
 from hazeline.streaming.gold import start_expiring_station_aqi
 from tests.support import READINGS, at, frame, physical_plan, reading, tuples
@@ -117,3 +117,10 @@ def test_stored_silver_keys_are_sifted_before_they_meet_a_batch(spark, awkward_d
 def test_the_silver_table_is_rebuilt_with_one_shuffle(spark, small_data, lake, written):
     silver.silver_readings(spark, small_data, lake)
     assert shuffle_keys(first_write(written, backfill.SILVER)) == [["station", "_block"]]
+
+
+def test_the_jump_stream_shuffles_its_settled_backlog_once(spark, small_data, lake, written):
+    streams.pollutant_jumps_stream(spark, small_data, lake)
+    plan = first_write(written, backfill.JUMPS)
+    # Spark shares no shuffle that starts from a cache.
+    assert "InMemoryTableScan" not in plan and ["day"] not in shuffle_keys(plan)
