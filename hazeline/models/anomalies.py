@@ -15,7 +15,7 @@ from hazeline.operators.joins import lookup_join
 from hazeline.operators.neighbours import MIN_WITNESSES, with_neighbour_median
 from hazeline.operators.statistics import QUANTILE_ACCURACY
 from hazeline.rules import SENSOR
-from hazeline.session import checkpointed
+from hazeline.session import checkpointed, dealt
 
 ALARM_SCORE = 4.0
 MIN_HOURS = 12
@@ -39,7 +39,8 @@ def _sensor_days(faults: DataFrame) -> DataFrame:
     in_day = Window.partitionBy(*_SENSOR_DAY).orderBy("hour")
     sound = F.avg(F.when(~F.col("stuck") & ~F.col("implausible"), F.col("idx")))
     return (
-        faults.groupBy(*SENSOR, local_day("hour_ts").alias("local_day"), period_no("hour_ts", HOUR).alias("hour"))
+        dealt(faults.withColumn("local_day", local_day("hour_ts")), *_SENSOR_DAY)
+        .groupBy(*_SENSOR_DAY, period_no("hour_ts", HOUR).alias("hour"))
         .agg(sound.alias("idx"), F.log(sound + _LEVEL_OFFSET).alias("level"))
         .withColumn("step", F.abs(F.col("level") - F.expr("lag(level) IGNORE NULLS").over(in_day)))
         .groupBy(*_SENSOR_DAY)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline import session
 from hazeline.jobs import backfill, repair
+from hazeline.models import anomalies
 from hazeline.operators import joins, nearest, spatial
 from hazeline.plans import common, gold, silver, streams
 from hazeline.sources.gold import DerivedGold, StoredGold
@@ -124,3 +125,9 @@ def test_the_jump_stream_shuffles_its_settled_backlog_once(spark, small_data, la
     plan = first_write(written, backfill.JUMPS)
     # Spark shares no shuffle that starts from a cache.
     assert "InMemoryTableScan" not in plan and ["day"] not in shuffle_keys(plan)
+
+
+def test_sensor_days_are_summed_up_with_one_shuffle(spark):
+    schema = "station string, pollutant string, hour_ts timestamp, idx double, stuck boolean, implausible boolean"
+    days = anomalies._sensor_days(frame(spark, schema, [("Alder", "NO2", at(0), 40.0, False, False)]))
+    assert shuffle_keys(physical_plan(days)) == [["station", "pollutant", "local_day"]]
