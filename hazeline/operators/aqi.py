@@ -62,13 +62,16 @@ def tally_readings(readings: DataFrame) -> DataFrame:
     unnamed = F.array(F.lit(None).cast("string"))
     entries = F.when(_other_pollutant().isNull(), unnamed).otherwise(F.array(F.lit(None), "pollutant"))
     labels = [F.when(F.col("other").isNull(), F.col(name)).alias(name) for name in LABELS]
+    # Asked for labels alone, Spark would drop the first aggregation as redundant and sort all readings.
+    greatest_labels = [F.max(F.when(F.col("readings") > 0, F.col(name))).alias(name) for name in LABELS]
     return (
         readings.withColumn("other", F.explode(entries))
         .groupBy("station", F.col("ts").alias("hour_ts"), *labels, "other")
-        .agg(*_maxima(*POSITION), *sub_index_maxima())
+        .agg(*_maxima(*POSITION), *sub_index_maxima(), F.count("*").alias("readings"))
         .groupBy(*STATION_HOUR)
         .agg(
-            *_maxima(*LABELS, *POSITION, *rules.SUB_INDEX_COLUMNS),
+            *greatest_labels,
+            *_maxima(*POSITION, *rules.SUB_INDEX_COLUMNS),
             *_others(F.collect_list("other"), F.count("other")),
         )
     )

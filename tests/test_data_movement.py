@@ -11,6 +11,7 @@ from hazeline import session
 from hazeline.jobs import backfill, repair
 from hazeline.models import anomalies
 from hazeline.operators import joins, nearest, spatial
+from hazeline.operators.health import last_sightings
 from hazeline.plans import common, gold, silver, streams
 from hazeline.sources.gold import DerivedGold, StoredGold
 from hazeline.streaming.gold import start_expiring_station_aqi
@@ -131,3 +132,12 @@ def test_sensor_days_are_summed_up_with_one_shuffle(spark):
     schema = "station string, pollutant string, hour_ts timestamp, idx double, stuck boolean, implausible boolean"
     days = anomalies._sensor_days(frame(spark, schema, [("Alder", "NO2", at(0), 40.0, False, False)]))
     assert shuffle_keys(physical_plan(days)) == [["station", "pollutant", "local_day"]]
+
+
+def first_reduction(result):
+    """The sort or aggregation that is nearest to the scan."""
+    return re.findall(r" (Sort|\w+Aggregate)\b", physical_plan(result))[-1]
+
+
+def test_last_sightings_reduce_the_readings_before_any_sort(spark, small_data):
+    assert first_reduction(last_sightings(gold.station_aqi_hourly(spark, small_data))) == "HashAggregate"
