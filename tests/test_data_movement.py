@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazeline import session
-from hazeline.jobs import backfill, repair
+from hazeline.jobs import backfill, health_report, repair
 from hazeline.models import anomalies
 from hazeline.operators import joins, nearest, spatial
 from hazeline.operators.health import last_sightings
@@ -141,3 +141,15 @@ def first_reduction(result):
 
 def test_last_sightings_reduce_the_readings_before_any_sort(spark, small_data):
     assert first_reduction(last_sightings(gold.station_aqi_hourly(spark, small_data))) == "HashAggregate"
+
+
+def test_the_health_report_never_sorts_all_readings(spark, awkward_data, tmp_path, monkeypatch):
+    reductions = []
+
+    def recording(result):
+        reductions.append(first_reduction(result))
+        return session.checkpointed(result)
+
+    monkeypatch.setattr(health_report, "checkpointed", recording)
+    health_report.write_health_report(common.open_gold(spark, awkward_data), str(tmp_path / "report"))
+    assert reductions == ["HashAggregate"]
