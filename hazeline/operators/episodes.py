@@ -40,7 +40,9 @@ def pollution_episodes(
 def stuck_episodes(stuck: DataFrame, hourly: DataFrame) -> DataFrame:
     """One repair case per run of stuck readings, with how often the frozen value set the AQI."""
     dominant = hourly.select(*STATION_HOUR, F.col("dominant").alias("pollutant"), F.lit(1).alias("sets_aqi"))
-    rows = stuck.join(dominant, [*rules.SENSOR, "hour_ts"], "left")
+    # The other readings only end episodes, so they stay out of the join.
+    flagged = stuck.where("stuck").join(dominant, [*rules.SENSOR, "hour_ts"], "left")
+    rows = flagged.unionByName(stuck.where("stuck IS NOT TRUE"), allowMissingColumns=True)
     return (
         collapse_runs(rows, rules.SENSOR, "hour_ts", ["stuck"], {"idx": F.max, "sets_aqi": F.sum})
         .where("stuck")

@@ -136,9 +136,8 @@ def collapse_runs(
             )
         )
 
-    single_rows = frame.withColumns(
+    single_rows = dealt(frame.withColumn("_lane", period_no(time, DAY)), *keys, "_lane").withColumns(
         {
-            "_lane": period_no(time, DAY),
             "run_start": F.col(time),
             "run_end": F.col(time),
             "run_rows": F.lit(1),

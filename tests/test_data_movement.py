@@ -12,7 +12,7 @@ from hazeline.jobs import backfill, health_report, repair
 from hazeline.models import anomalies
 from hazeline.operators import joins, nearest, spatial
 from hazeline.operators.health import last_sightings
-from hazeline.plans import common, gold, silver, streams
+from hazeline.plans import common, gold, health, silver, streams
 from hazeline.sources.gold import DerivedGold, StoredGold
 from hazeline.streaming.gold import start_expiring_station_aqi
 from tests.support import READINGS, at, frame, physical_plan, reading, tuples
@@ -153,3 +153,8 @@ def test_the_health_report_never_sorts_all_readings(spark, awkward_data, tmp_pat
     monkeypatch.setattr(health_report, "checkpointed", recording)
     health_report.write_health_report(common.open_gold(spark, awkward_data), str(tmp_path / "report"))
     assert reductions == ["HashAggregate"]
+
+
+def test_only_stuck_readings_are_joined_to_the_hourly_aqi(spark, small_data):
+    plan = physical_plan(health.stuck_episodes(spark, small_data))
+    assert "readings_6h" in re.search(r"SortMergeJoin(?s:.*?) Filter (.*)", plan)[1]
