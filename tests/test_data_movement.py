@@ -158,3 +158,10 @@ def test_the_health_report_never_sorts_all_readings(spark, awkward_data, tmp_pat
 def test_only_stuck_readings_are_joined_to_the_hourly_aqi(spark, small_data):
     plan = physical_plan(health.stuck_episodes(spark, small_data))
     assert "readings_6h" in re.search(r"SortMergeJoin(?s:.*?) Filter (.*)", plan)[1]
+
+
+def test_a_larger_backlog_is_checked_for_stuck_sensors_by_more_tasks(spark, small_data, lake, written, monkeypatch):
+    monkeypatch.setattr(session, "TASK_INPUT_BYTES", 8000)
+    streams.stuck_sensors_stream(spark, small_data, lake)
+    tasks = re.search(r"hashpartitioning.*_slice#\w+, (\d+)", first_write(written, backfill.STUCK))[1]
+    assert int(tasks) > session.shuffle_width(spark)
