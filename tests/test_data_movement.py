@@ -12,7 +12,7 @@ from hazeline.jobs import backfill, health_report, repair
 from hazeline.models import anomalies
 from hazeline.operators import joins, nearest, spatial
 from hazeline.operators.health import last_sightings
-from hazeline.plans import common, gold, health, silver, streams
+from hazeline.plans import common, dashboard, gold, health, silver, streams
 from hazeline.sources.gold import DerivedGold, StoredGold
 from hazeline.streaming.gold import start_expiring_station_aqi
 from tests.support import READINGS, at, frame, physical_plan, reading, tuples
@@ -165,3 +165,7 @@ def test_a_larger_backlog_is_checked_for_stuck_sensors_by_more_tasks(spark, smal
     streams.stuck_sensors_stream(spark, small_data, lake)
     tasks = re.search(r"hashpartitioning.*_slice#\w+, (\d+)", first_write(written, backfill.STUCK))[1]
     assert int(tasks) > session.shuffle_width(spark)
+
+
+def test_history_that_nobody_asked_for_is_dropped_before_the_join(spark, small_data):
+    assert re.search(r"BroadcastHashJoin .*_word.*LeftSemi", physical_plan(dashboard.jump_history(spark, small_data)))
