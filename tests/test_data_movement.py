@@ -169,3 +169,10 @@ def test_a_larger_backlog_is_checked_for_stuck_sensors_by_more_tasks(spark, smal
 
 def test_history_that_nobody_asked_for_is_dropped_before_the_join(spark, small_data):
     assert re.search(r"BroadcastHashJoin .*_word.*LeftSemi", physical_plan(dashboard.jump_history(spark, small_data)))
+
+
+def test_deduplication_sorts_only_after_a_shuffle_as_wide_as_its_input_needs(spark, small_data, monkeypatch):
+    monkeypatch.setattr(session, "TASK_INPUT_BYTES", 8000)
+    firsts = gold.dedup_readings(spark, small_data)
+    assert not re.search("Sort|Aggregate", physical_plan(firsts).partition("Exchange")[2])
+    assert firsts.rdd.getNumPartitions() > session.shuffle_width(spark)
