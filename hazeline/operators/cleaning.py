@@ -7,7 +7,7 @@ from hazeline.functions.columns import evaluated_once
 from hazeline.functions.scale import on_scale
 from hazeline.functions.text import to_number
 from hazeline.functions.times import parse_utc_seconds
-from hazeline.operators.keyed import arrival_rank, first_arrivals
+from hazeline.operators.keyed import arrival_rank, first_arrivals, series_blocks
 from hazeline.rules import ARRIVAL_ORDER, SENSOR
 
 READING_KEY = (*SENSOR, "ts")
@@ -54,8 +54,10 @@ def conflicting_repeats(readings: DataFrame) -> DataFrame:
     """Readings that were sent with more than one value, a missing value counting as one."""
     arrival = arrival_rank()
     comparable = F.coalesce("idx", F.lit(float("-inf")))
+    messages, per_reading = series_blocks(readings.select(*READING_KEY, *ARRIVAL_ORDER, "idx"), READING_KEY)
     return (
-        readings.select(*READING_KEY, *ARRIVAL_ORDER, "idx")
+        messages.withColumn("conflicting", F.min(comparable).over(per_reading) != F.max(comparable).over(per_reading))
+        .where("conflicting")
         .distinct()
         .groupBy(*READING_KEY)
         .agg(
@@ -65,8 +67,5 @@ def conflicting_repeats(readings: DataFrame) -> DataFrame:
             F.max("idx").alias("max_idx"),
             F.min("arrived_at").alias("first_arrived_at"),
             F.max("arrived_at").alias("last_arrived_at"),
-            (F.min(comparable) != F.max(comparable)).alias("conflicting"),
         )
-        .where("conflicting")
-        .drop("conflicting")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeline import session
 from hazeline.jobs import backfill, health_report, repair
 from hazeline.models import anomalies
-from hazeline.operators import joins, nearest, spatial
+from hazeline.operators import cleaning, joins, nearest, spatial
 from hazeline.operators.health import last_sightings
 from hazeline.plans import common, dashboard, gold, health, silver, streams
 from hazeline.sources.gold import DerivedGold, StoredGold
@@ -176,3 +176,9 @@ def test_deduplication_sorts_only_after_a_shuffle_as_wide_as_its_input_needs(spa
     firsts = gold.dedup_readings(spark, small_data)
     assert not re.search("Sort|Aggregate", physical_plan(firsts).partition("Exchange")[2])
     assert firsts.rdd.getNumPartitions() > session.shuffle_width(spark)
+
+
+def test_only_conflicting_messages_go_beyond_the_first_shuffle(spark, small_data):
+    plan = physical_plan(cleaning.conflicting_repeats(common.archived_readings(spark, small_data)))
+    before_the_filter = plan.partition(" Filter ")[2]
+    assert shuffle_keys(before_the_filter) == [["station", "_block"]] and "Aggregate" not in before_the_filter
