@@ -47,11 +47,16 @@ def first_write(written, table):
     return next(plan for path, plan in written.items() if f"/{table}/" in path)
 
 
-def test_a_backfill_shuffles_each_check_once_and_leaves_no_copy_of_the_readings(spark, small_data, lake, written):
-    shared = Path(session.shared_folder(spark).removeprefix("file:"))
-    before = set(shared.rglob("part-*"))
+def test_a_backfill_shuffles_each_check_once_and_leaves_no_copy_of_the_readings(
+    spark, small_data, lake, written, tmp_path, monkeypatch
+):
+    # Other sessions may write to the shared folder meanwhile, so only this one's places are watched.
+    session.shared_folder(spark)
+    places = tmp_path / "shared", Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(places[0]))
+    before = {file for place in places for file in place.rglob("part-*")}
     backfill.rebuild_sensor_checks(common.archived_readings(spark, small_data), lake)
-    assert set(shared.rglob("part-*")) <= before
+    assert {file for place in places for file in place.rglob("part-*")} <= before
     assert shuffle_keys(first_write(written, backfill.STUCK)) == [["station", "pollutant", "_slice"]]
 
 
