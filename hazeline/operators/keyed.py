@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import HOUR, period_no
+from hazeline.functions.times import HOUR, MINUTE, period_no
 from hazeline.rules import ARRIVAL_ORDER
 from hazeline.session import dealt
 
 _SERIES_BLOCK = 12 * HOUR
+_MINUTES_PER_HOUR = HOUR // MINUTE
 
 
 def arrival_rank() -> Column:
@@ -36,13 +37,16 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], columns: Sequence[str],
 
 
 def series_blocks(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
-    """``frame`` with a ``_block`` of half a day, and the window over each key, which needs no further shuffle.
+    """``frame`` with a ``_block`` of time, and the window over each key, which needs no further shuffle.
 
     The first of the ``keys`` is a station and the last a time. A station's rows of one block travel
     together, and leave the window as sorted series. That makes this shuffle and all that follow
-    compress well, while a busy station is still divided over tasks.
+    compress well. A block is the same minute of every hour in half a day, so an hourly series stays in
+    one piece, while a station that reports all the time is cut into pieces of 720 seconds at most.
     """
-    blocks = dealt(frame.withColumn("_block", period_no(keys[-1], _SERIES_BLOCK)), keys[0], "_block")
+    minute = F.pmod(period_no(keys[-1], MINUTE), F.lit(_MINUTES_PER_HOUR))
+    block = period_no(keys[-1], _SERIES_BLOCK) * _MINUTES_PER_HOUR + minute
+    blocks = dealt(frame.withColumn("_block", block), keys[0], "_block")
     return blocks, Window.partitionBy(keys[0], "_block", *keys[1:])
 
 

@@ -187,3 +187,17 @@ def test_only_conflicting_messages_go_beyond_the_first_shuffle(spark, small_data
     plan = physical_plan(cleaning.conflicting_repeats(common.archived_readings(spark, small_data)))
     before_the_filter = plan.partition(" Filter ")[2]
     assert shuffle_keys(before_the_filter) == [["station", "_block"]] and "Aggregate" not in before_the_filter
+
+
+def rows_by_task(result):
+    return [count for _, count in tuples(result.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+
+
+def test_deduplication_divides_a_busy_half_day_but_keeps_an_hourly_series_together(spark):
+    busy = [reading(at(seconds=second), idx) for idx in (40, 90) for second in range(0, 43_200, 60)]
+    hourly = [reading(at(hour, 30), 40) for hour in range(12)]
+    with session.settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        firsts = cleaning.dedup_readings(frame(spark, READINGS, busy))
+        assert tuples(firsts, "ts", "idx") == [(at(minutes=minute), 40) for minute in range(720)]
+        assert max(rows_by_task(firsts)) < 720 / 3
+        assert rows_by_task(cleaning.dedup_readings(frame(spark, READINGS, hourly))) == [12]
