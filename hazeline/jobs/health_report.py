@@ -47,7 +47,7 @@ def _deliver(frame: DataFrame, path: str) -> DataFrame:
 def write_health_report(gold: Gold, folder: str, hours: int = LOOKBACK_HOURS) -> HealthReport:
     """Write the four parts of the report into a new ``folder``, all as of one reading of the feed clock."""
     # Only this needs all history, and of it only names and times.
-    sightings = checkpointed(health.last_sightings(gold.hourly()))
+    sightings = checkpointed(gold.sightings())
     clock = newest(sightings, "last_seen")
 
     lists = {

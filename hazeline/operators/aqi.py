@@ -52,12 +52,15 @@ def tally_aggregates() -> list[Column]:
     return [*_maxima(*LABELS, *POSITION), *sub_index_maxima(), *_others(F.collect_set(_other_pollutant()))]
 
 
-def tally_readings(readings: DataFrame) -> DataFrame:
+def tally_readings(readings: DataFrame, *dealt_by: str) -> DataFrame:
     """One tally per station and time.
 
     The first aggregation keeps all text in its key. That leaves it only numbers to update, so the
     bulk of the rows is reduced by generated code, without sorting. A reading of an unknown pollutant
     enters it a second time, under that name and without labels, so each name comes out just once.
+
+    Readings already ``dealt_by`` their station and these columns, which must follow from the time, are
+    not shuffled again.
     """
     unnamed = F.array(F.lit(None).cast("string"))
     entries = F.when(_other_pollutant().isNull(), unnamed).otherwise(F.array(F.lit(None), "pollutant"))
@@ -66,14 +69,15 @@ def tally_readings(readings: DataFrame) -> DataFrame:
     greatest_labels = [F.max(F.when(F.col("readings") > 0, F.col(name))).alias(name) for name in LABELS]
     return (
         readings.withColumn("other", F.explode(entries))
-        .groupBy("station", F.col("ts").alias("hour_ts"), *labels, "other")
+        .groupBy("station", F.col("ts").alias("hour_ts"), *dealt_by, *labels, "other")
         .agg(*_maxima(*POSITION), *sub_index_maxima(), F.count("*").alias("readings"))
-        .groupBy(*STATION_HOUR)
+        .groupBy(*STATION_HOUR, *dealt_by)
         .agg(
             *greatest_labels,
             *_maxima(*POSITION, *rules.SUB_INDEX_COLUMNS),
             *_others(F.collect_list("other"), F.count("other")),
         )
+        .drop(*dealt_by)
     )
 
 
@@ -115,6 +119,6 @@ def with_verdict(tallies: DataFrame) -> DataFrame:
     return with_index(tallies.withColumn("pollutants_reporting", reduce(add, known, F.col("others_reporting"))))
 
 
-def station_aqi(readings: DataFrame) -> DataFrame:
+def station_aqi(readings: DataFrame, *dealt_by: str) -> DataFrame:
     """The AQI of every station and time at which it reported. Repeats change nothing."""
-    return with_verdict(tally_readings(readings)).select(*AQI_COLUMNS)
+    return with_verdict(tally_readings(readings, *dealt_by)).select(*AQI_COLUMNS)

@@ -34,7 +34,7 @@ def quality_summary(
 
 def dark_stations(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The stations silent for six hours or more by the feed's own clock."""
-    sightings = checkpointed(health.last_sightings(open_gold(spark, data_dir, lake).hourly()))
+    sightings = checkpointed(open_gold(spark, data_dir, lake).sightings())
     return health.dark_stations(sightings, sightings.agg(F.max("last_seen")).scalar())
 
 

@@ -201,3 +201,22 @@ def test_deduplication_divides_a_busy_half_day_but_keeps_an_hourly_series_togeth
         assert tuples(firsts, "ts", "idx") == [(at(minutes=minute), 40) for minute in range(720)]
         assert max(rows_by_task(firsts)) < 720 / 3
         assert rows_by_task(cleaning.dedup_readings(frame(spark, READINGS, hourly))) == [12]
+
+
+def test_the_health_report_tallies_station_hours_in_as_many_tasks_as_its_input_needs(
+    spark, awkward_data, tmp_path, monkeypatch
+):
+    kept = []
+
+    def recording(result):
+        kept.append(result)
+        return session.checkpointed(result)
+
+    monkeypatch.setattr(session, "TASK_INPUT_BYTES", 8000)
+    monkeypatch.setattr(health_report, "checkpointed", recording)
+    tables = common.open_gold(spark, awkward_data)
+    health_report.write_health_report(tables, str(tmp_path / "report"))
+    plan = physical_plan(*kept)
+    assert shuffle_keys(plan) == [["station", "city", "state"], ["station", "_block"]]
+    assert int(re.search(r"hashpartitioning.*_block#\w+, (\d+)", plan)[1]) > session.shuffle_width(spark)
+    assert tuples(*kept) == tuples(last_sightings(tables.hourly()))
