@@ -15,7 +15,7 @@ from hazeline.operators.health import last_sightings
 from hazeline.plans import common, dashboard, gold, health, silver, streams
 from hazeline.sources.gold import DerivedGold, StoredGold
 from hazeline.streaming.gold import start_expiring_station_aqi
-from tests.support import READINGS, at, frame, physical_plan, reading, tuples
+from tests.support import READINGS, archived, at, frame, land, physical_plan, reading, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -220,3 +220,20 @@ def test_the_health_report_tallies_station_hours_in_as_many_tasks_as_its_input_n
     assert shuffle_keys(plan) == [["station", "city", "state"], ["station", "_block"]]
     assert int(re.search(r"hashpartitioning.*_block#\w+, (\d+)", plan)[1]) > session.shuffle_width(spark)
     assert tuples(*kept) == tuples(last_sightings(tables.hourly()))
+
+
+def test_the_stuck_stream_divides_the_backlog_of_a_busy_station_over_tasks(spark, tmp_path, lake, monkeypatch):
+    shares, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        if "-scratch-" in path:
+            shares.extend(rows_by_task(writer._df))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    land(tmp_path, "readings_raw", [archived(at(minutes=minute), 40) for minute in range(720)])
+    with session.settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        stored = streams.stuck_sensors_stream(spark, str(tmp_path), lake)
+    expected = [(at(minutes=minute), min(minute, 360) + 1, minute >= 4) for minute in range(690)]
+    assert tuples(stored, "hour_ts", "readings_6h", "stuck") == expected
+    assert sum(shares) == 720 and max(shares) < 720 / 3
