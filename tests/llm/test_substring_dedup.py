@@ -101,3 +101,18 @@ def test_query_digests(spark, small_data):
         (spans, kept), size = results[row["text"]], len(row["text"].encode())
         expected.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert tuples(queries.suffix_array_dedup(spark, small_data)) == sorted(expected)
+
+
+def test_query_cuts_a_shared_passage_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    # The texts are made up for the test. Both passages have 80 words, one in 399 bytes and one in 400.
+    short = " ".join(f"s{n:03}" for n in range(80))
+    long = " ".join(f"l{n:03}" for n in range(80)) + "."
+    middles = [(f"[{long}]", "[]"), (f"({long})", "()"), (f"[{short}]",) * 2, (f"({short})",) * 2, (" ", " ")]
+    rows, expected = [], []
+    for doc_id, middle in enumerate(middles):
+        text, kept = (f"{prose(doc_id, 100)}{part}{prose(10 + doc_id, 100)}" for part in middle)
+        removed = (400, 1) if long in text else (0, 0)
+        rows.append((doc_id, text))
+        expected.append((doc_id, len(text.encode()), *removed, hashlib.sha256(kept.encode()).hexdigest()))
+    texts(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(queries.suffix_array_dedup(spark, str(tmp_path))) == expected
